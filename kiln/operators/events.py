@@ -5,11 +5,19 @@ The input is a log of ``(user, type, time)`` rows: type 1 opens the app,
 Rows that are exact copies count as separate events. Within a user the order
 is ``(time, type)``; ``pos`` is the 1-based rank.
 
-``sequence`` runs the skew-safe ordering once; every feature below takes its
-result and ends in one grouped aggregate per user (partial aggregation on the
-map side), so a heavy user never lands whole in one task. Features defined
-per ``(user, type)`` are computed wide in that single aggregate and then
-unpivoted with ``stack``.
+Two kinds of input are used:
+
+* ``actions`` - the raw log. Features that only need per-user extremes or
+  counts (first/last times per type, calendar parts, type profile) are a
+  single grouped aggregate with map-side partial aggregation: a heavy user is
+  reduced inside every map task before anything is shuffled.
+* ``seq`` - the result of :func:`sequence`, which adds ``pos``, ``n`` and
+  ``gap`` with the skew-safe :func:`kiln.operators.sequence.ordered`.
+  Features that depend on rank or on the previous event take it.
+
+Features defined per ``(user, type)`` are computed wide in one aggregate and
+then unpivoted with ``stack``, so every type costs one more aggregate buffer
+slot rather than another pass.
 """
 
 from __future__ import annotations
@@ -40,8 +48,9 @@ def with_user_values(seq: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     return attach(seq, vals, [USER])
 
 
-def _long(wide: DataFrame, keys: list[str], label: str, values: list, cols: dict[str, str], label_type: str = "int") -> DataFrame:
-    """Unpivot ``wide`` into one row per key and label value.
+def unpivot(wide: DataFrame, keys: list[str], label: str, values: list, cols: dict[str, str],
+            label_type: str = "int") -> DataFrame:
+    """Turn ``wide`` into one row per key and label value.
 
     ``cols`` maps an output column to a template with ``{v}`` for the label value.
     """
@@ -58,7 +67,10 @@ def _at(pos_expr: Column, value: str) -> Column:
     return F.max(F.when(F.col("pos") == pos_expr, F.col(value)))
 
 
+# --- features over the ordered sequence -------------------------------------------------------
+
 def event_gaps(seq: DataFrame) -> DataFrame:
+    """Every event with its rank and the seconds since the user's previous event."""
     return seq.select(
         USER, F.col("pos").cast("int").alias("pos"), TYPE, TIME, "gap",
         F.pmod(F.col("gap"), F.lit(86400)).cast("long").alias("gap_wrapped"),
@@ -66,6 +78,7 @@ def event_gaps(seq: DataFrame) -> DataFrame:
 
 
 def gap_stats(seq: DataFrame) -> DataFrame:
+    """Mean, sample variance, min, max and population std of a user's gaps."""
     g = F.col("gap")
     return seq.groupBy(USER).agg(
         F.avg(g).alias("gap_mean"), F.var_samp(g).alias("gap_var"),
@@ -75,6 +88,10 @@ def gap_stats(seq: DataFrame) -> DataFrame:
 
 
 def edge_gaps(seq: DataFrame) -> DataFrame:
+    """The first real gap, the last four gaps and mean / population variance of the last three.
+
+    Users with at most four events repeat their last gap; a single event gives zeros.
+    """
     n = F.col("n")
     agg = seq.groupBy(USER).agg(
         F.max("n").alias("n"),
@@ -90,22 +107,26 @@ def edge_gaps(seq: DataFrame) -> DataFrame:
     out = agg.select(USER, first.alias("first_gap"), *[last[k].alias(f"last_gap_{k}") for k in range(1, 5)])
     l1, l2, l3 = (F.col(f"last_gap_{k}").cast("double") for k in (1, 2, 3))
     mean = (l1 + l2 + l3) / 3
-    var = ((l1 - mean) ** 2 + (l2 - mean) ** 2 + (l3 - mean) ** 2) / 3
+    var = ((l1 - mean) * (l1 - mean) + (l2 - mean) * (l2 - mean) + (l3 - mean) * (l3 - mean)) / 3
     return out.withColumn("last3_mean", mean).withColumn("last3_var_pop", var)
 
 
-def nth_events(seq: DataFrame, head: int = 4, tail: int = 7) -> DataFrame:
+def nth_events(seq: DataFrame, head: int = 4, tail: int = 7, span: bool = False) -> DataFrame:
+    """Type and time of the first ``head`` and last ``tail`` events; NULL where absent."""
     n = F.col("n")
     cols = []
     for k in range(1, head + 1):
         cols += [_at(F.lit(k), TYPE).alias(f"first_{k}_type"), _at(F.lit(k), TIME).alias(f"first_{k}_time")]
     for k in range(1, tail + 1):
         cols += [_at(n - k + 1, TYPE).alias(f"last_{k}_type"), _at(n - k + 1, TIME).alias(f"last_{k}_time")]
-    return seq.groupBy(USER).agg(*cols, (F.max(TIME) - F.min(TIME)).alias("_span"))
+    if span:
+        cols.append((F.max(TIME) - F.min(TIME)).alias("_span"))
+    return seq.groupBy(USER).agg(*cols)
 
 
 def nth_event_deltas(seq: DataFrame, eps: float = 1e-4) -> DataFrame:
-    nth = nth_events(seq)
+    """Differences between adjacent edge events (plus ``eps``), also divided by the activity span."""
+    nth = nth_events(seq, span=True)
     d = {}
     for k in range(1, 7):
         d[f"tail_d_{k}"] = F.col(f"last_{k}_time") - F.col(f"last_{k + 1}_time") + eps
@@ -122,6 +143,7 @@ def nth_event_deltas(seq: DataFrame, eps: float = 1e-4) -> DataFrame:
 
 
 def recent_gap_parts(seq: DataFrame) -> DataFrame:
+    """The last two gaps as whole days and leftover seconds."""
     n = F.col("n")
     agg = seq.groupBy(USER).agg(_at(n, "gap").alias("g1"), _at(n - 1, "gap").alias("g2"))
     out = [USER]
@@ -133,6 +155,8 @@ def recent_gap_parts(seq: DataFrame) -> DataFrame:
 
 
 def time_to_first_target(seq: DataFrame, targets=(5, 6)) -> DataFrame:
+    """Seconds and steps from the first event to the first event of each target type
+    (or to the last event when the target never occurs)."""
     ev = F.struct(F.col("pos"), F.col(TIME).alias("t"), F.col(TYPE).alias("k"))
     aggs = [F.min(F.when(F.col("pos") == 1, ev)).alias("first"), F.max(ev).alias("last")]
     aggs += [F.min(F.when(F.col(TYPE) == t, ev)).alias(f"hit{t}") for t in targets]
@@ -151,40 +175,26 @@ def time_to_first_target(seq: DataFrame, targets=(5, 6)) -> DataFrame:
     return agg.select(USER, F.explode(F.array(*rows)).alias("r")).select(USER, "r.*")
 
 
-def last_touch_deltas(seq: DataFrame, pairs=((1, 5), (5, 6), (5, 7), (6, 7), (7, 8), (4, 6))) -> DataFrame:
-    agg = seq.groupBy(USER).agg(*[F.max(F.when(F.col(TYPE) == k, F.col(TIME))).alias(f"last_t_{k}") for k in ALL_TYPES])
-    return agg.select("*", *[(F.col(f"last_t_{a}") - F.col(f"last_t_{b}")).alias(f"d_{a}_{b}") for a, b in pairs])
-
-
-def first_touch_deltas(seq: DataFrame, pairs=((1, 5), (5, 6), (4, 6), (6, 7), (7, 8))) -> DataFrame:
-    agg = seq.groupBy(USER).agg(*[F.min(F.when(F.col(TYPE) == k, F.col(TIME))).alias(f"first_t_{k}") for k in ALL_TYPES])
-    return agg.select("*", *[(F.col(f"first_t_{b}") - F.col(f"first_t_{a}")).alias(f"f_{a}_{b}") for a, b in pairs])
-
-
-def type_spans(seq: DataFrame) -> DataFrame:
-    t, k = F.col(TIME), F.col(TYPE)
-    agg = seq.groupBy(USER).agg(
-        *[(F.max(F.when(k == v, t)) - F.min(F.when(k == v, t))).alias(f"span{v}") for v in ALL_TYPES],
-        (F.max(t) - F.min(t)).alias("whole_span"),
-    )
-    return _long(agg, [USER, "whole_span"], TYPE, list(ALL_TYPES), {"span": "span{v}"}).select(
-        USER, TYPE, "span", "whole_span")
-
-
 def steps_since_last(seq: DataFrame) -> DataFrame:
+    """Events after the last one of each type, and steps from the last type 5 to the last type 6."""
     k = F.col(TYPE)
-    agg = seq.groupBy(USER).agg(F.max("n").alias("n"), *[F.max(F.when(k == v, F.col("pos"))).alias(f"p{v}") for v in ALL_TYPES])
+    agg = seq.groupBy(USER).agg(F.max("n").alias("n"),
+                                *[F.max(F.when(k == v, F.col("pos"))).alias(f"p{v}") for v in ALL_TYPES])
     wide = agg.select(
         USER,
         *[(F.col("n") - F.col(f"p{v}")).cast("int").alias(f"s{v}") for v in ALL_TYPES],
         *[F.coalesce(F.col("n") - F.col(f"p{v}") + 1, F.lit(0)).cast("int").alias(f"i{v}") for v in ALL_TYPES],
         (F.col("p6") - F.col("p5")).cast("int").alias("steps_5_to_6"),
     )
-    return _long(wide, [USER, "steps_5_to_6"], TYPE, list(ALL_TYPES), {"steps": "s{v}", "steps_incl": "i{v}"}).select(
+    return unpivot(wide, [USER, "steps_5_to_6"], TYPE, list(ALL_TYPES), {"steps": "s{v}", "steps_incl": "i{v}"}).select(
         USER, TYPE, "steps", "steps_incl", "steps_5_to_6")
 
 
 def time_since_last(seq: DataFrame) -> DataFrame:
+    """Seconds from the last event of each type to the user's last event.
+
+    ``secs_skip_final`` first drops the final event when it has that type.
+    """
     k, t = F.col(TYPE), F.col(TIME)
     agg = seq.groupBy(USER).agg(
         F.max(t).alias("tmax"),
@@ -196,11 +206,11 @@ def time_since_last(seq: DataFrame) -> DataFrame:
         *[F.coalesce(F.col("tmax") - F.col(f"a{v}"), F.lit(0)).cast("long").alias(f"s{v}") for v in ALL_TYPES],
         *[(F.col("tmax") - F.col(f"b{v}")).cast("long").alias(f"f{v}") for v in ALL_TYPES],
     )
-    return _long(wide, [USER], TYPE, list(ALL_TYPES), {"secs": "s{v}", "secs_skip_final": "f{v}"})
+    return unpivot(wide, [USER], TYPE, list(ALL_TYPES), {"secs": "s{v}", "secs_skip_final": "f{v}"})
 
 
 def recurrence_stats(seq: DataFrame, types=(1, 5, 6, 7, 8), rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Steps between consecutive events of the same type; per (user, type)."""
+    """Steps between consecutive events of the same type, per (user, type)."""
     sub = seq.filter(F.col(TYPE).isin(list(types))).select(USER, TYPE, "pos")
     rep = ordered(sub, keys=[USER, TYPE], order=["pos"], spread="pos", lags=["pos"],
                   rows_per_task=rows_per_task, pos="_rpos", n="_rn")
@@ -212,6 +222,7 @@ def recurrence_stats(seq: DataFrame, types=(1, 5, 6, 7, 8), rows_per_task: int =
 
 
 def gaps_since_last(seq: DataFrame, types=tuple(range(2, 10))) -> DataFrame:
+    """Statistics of the gaps from the last event of each type (its own gap included) to the end."""
     k = F.col(TYPE)
     anchored = with_user_values(seq, {f"anc{v}": F.max(F.when(k == v, F.col("pos"))) for v in types})
     g = F.col("gap").cast("double")
@@ -231,14 +242,16 @@ def gaps_since_last(seq: DataFrame, types=tuple(range(2, 10))) -> DataFrame:
                  mean.alias(f"g_mean{v}"), var.alias(f"g_var{v}"),
                  (mean * var if v == 9 else F.lit(None).cast("double")).alias(f"mxv{v}")]
     wide = agg.select(*cols)
-    return _long(wide, [USER], TYPE, list(types), {
+    return unpivot(wide, [USER], TYPE, list(types), {
         "g_min": "g_min{v}", "g_max": "g_max{v}", "g_mean": "g_mean{v}", "g_var": "g_var{v}", "mean_x_var": "mxv{v}"})
 
 
 def mean_gap_by_type(seq: DataFrame) -> DataFrame:
+    """Mean gap leading into events of each type; 0 where the user has none."""
     k = F.col(TYPE)
-    agg = seq.groupBy(USER).agg(*[F.coalesce(F.avg(F.when(k == v, F.col("gap"))), F.lit(0.0)).alias(f"m{v}") for v in ALL_TYPES])
-    return _long(agg, [USER], TYPE, list(ALL_TYPES), {"mean_gap": "m{v}"})
+    agg = seq.groupBy(USER).agg(*[F.coalesce(F.avg(F.when(k == v, F.col("gap"))), F.lit(0.0)).alias(f"m{v}")
+                                  for v in ALL_TYPES])
+    return unpivot(agg, [USER], TYPE, list(ALL_TYPES), {"mean_gap": "m{v}"})
 
 
 def _days_back() -> Column:
@@ -246,6 +259,7 @@ def _days_back() -> Column:
 
 
 def decayed_sums(seq: DataFrame) -> DataFrame:
+    """Type codes summed with weights 1/d and 1/(e^d - 1), d = whole days before the last event + 1."""
     ev = with_user_values(seq, {"_tmax": F.max(TIME)})
     d = _days_back().cast("double")
     k = F.col(TYPE).cast("double")
@@ -253,6 +267,7 @@ def decayed_sums(seq: DataFrame) -> DataFrame:
 
 
 def trailing_counts(seq: DataFrame, days=(1, 2, 3, 5, 7, 15), types=tuple(range(1, 9))) -> DataFrame:
+    """Count of each type within the last D days of the user's own activity, for every D."""
     ev = with_user_values(seq, {"_tmax": F.max(TIME)})
     d = _days_back()
     k = F.col(TYPE)
@@ -267,15 +282,69 @@ def trailing_counts(seq: DataFrame, days=(1, 2, 3, 5, 7, 15), types=tuple(range(
         USER, F.col(TYPE).cast("int"), F.col("days").cast("int"), F.col("cnt").cast("long"))
 
 
-def last_day_count(seq: DataFrame) -> DataFrame:
-    ev = with_user_values(seq, {"_tmax": F.max(TIME)})
-    day_start = F.floor(F.col("_tmax") / 86400) * 86400
-    return ev.groupBy(USER).agg(
-        F.to_date(F.timestamp_seconds(F.max(TIME))).alias("last_date"),
-        F.count_if(F.col(TIME) >= day_start).alias("last_day_events"))
+def padded_sequences(seq: DataFrame, length: int = 50) -> DataFrame:
+    """The last ``length`` event types, left-padded with zeros. Only those events are collected,
+    so the per-user list is bounded whatever the user's history."""
+    tail = seq.filter(F.col("pos") > F.col("n") - length)
+    agg = tail.groupBy(USER).agg(F.array_sort(F.collect_list(F.struct("pos", F.col(TYPE).alias("k")))).alias("s"))
+    types = F.transform(F.col("s"), lambda x: x.k)
+    pad = F.array_repeat(F.lit(0), F.lit(length) - F.size(types))
+    return agg.select(USER, F.concat(pad, types).alias("seq"))
+
+
+def event_sequence(seq: DataFrame) -> DataFrame:
+    """The user's whole ordered type list, its concatenation and length.
+
+    The output row holds every event of the user, so its size grows with the
+    heaviest user's history; use :func:`padded_sequences` for a bounded view.
+    """
+    agg = seq.groupBy(USER).agg(
+        F.array_sort(F.collect_list(F.struct("pos", F.col(TYPE).cast("string").alias("k")))).alias("s"))
+    types = F.transform(F.col("s"), lambda x: x.k)
+    return agg.select(USER, types.alias("types")).select(
+        USER, "types", F.array_join("types", "").alias("joined"), F.size("types").alias("length"))
+
+
+# --- features over the raw log (one grouped aggregate each) ---------------------------------
+
+def last_touch_deltas(actions: DataFrame, pairs=((1, 5), (5, 6), (5, 7), (6, 7), (7, 8), (4, 6))) -> DataFrame:
+    """Last time of each type and ``last(a) - last(b)`` for type pairs; each type judged alone."""
+    agg = actions.groupBy(USER).agg(
+        *[F.max(F.when(F.col(TYPE) == k, F.col(TIME))).alias(f"last_t_{k}") for k in ALL_TYPES])
+    return agg.select("*", *[(F.col(f"last_t_{a}") - F.col(f"last_t_{b}")).alias(f"d_{a}_{b}") for a, b in pairs])
+
+
+def first_touch_deltas(actions: DataFrame, pairs=((1, 5), (5, 6), (4, 6), (6, 7), (7, 8))) -> DataFrame:
+    """First time of each type and ``first(b) - first(a)`` for type pairs."""
+    agg = actions.groupBy(USER).agg(
+        *[F.min(F.when(F.col(TYPE) == k, F.col(TIME))).alias(f"first_t_{k}") for k in ALL_TYPES])
+    return agg.select("*", *[(F.col(f"first_t_{b}") - F.col(f"first_t_{a}")).alias(f"f_{a}_{b}") for a, b in pairs])
+
+
+def type_spans(actions: DataFrame) -> DataFrame:
+    """Last minus first time of each type, and of the whole history."""
+    t, k = F.col(TIME), F.col(TYPE)
+    agg = actions.groupBy(USER).agg(
+        *[(F.max(F.when(k == v, t)) - F.min(F.when(k == v, t))).alias(f"span{v}") for v in ALL_TYPES],
+        (F.max(t) - F.min(t)).alias("whole_span"),
+    )
+    return unpivot(agg, [USER, "whole_span"], TYPE, list(ALL_TYPES), {"span": "span{v}"}).select(
+        USER, TYPE, "span", "whole_span")
+
+
+def last_day_count(actions: DataFrame) -> DataFrame:
+    """Events on the user's last active UTC calendar day.
+
+    Counts per (user, day) are reduced map-side first; the second aggregate
+    picks the latest day, so no per-user value is joined back to the events.
+    """
+    per_day = actions.groupBy(USER, F.to_date(F.timestamp_seconds(F.col(TIME))).alias("d")).agg(
+        F.count(F.lit(1)).alias("c"))
+    return per_day.groupBy(USER).agg(F.max("d").alias("last_date"), F.max_by("c", "d").alias("last_day_events"))
 
 
 def boundary_calendar(actions: DataFrame) -> DataFrame:
+    """Month, ISO week, weekday and hour band of the first and last events (UTC)."""
     agg = actions.groupBy(USER).agg(F.min(TIME).alias("t0"), F.max(TIME).alias("t1"))
     cols = [USER]
     for name, c in (("first", "t0"), ("last", "t1")):
@@ -288,35 +357,19 @@ def boundary_calendar(actions: DataFrame) -> DataFrame:
 
 
 def type_profile(actions: DataFrame) -> DataFrame:
+    """Count and share of each type, the total and the funnel (types 5-9) count."""
     k = F.col(TYPE)
     agg = actions.groupBy(USER).agg(
         *[F.count_if(k == v).alias(f"c{v}") for v in ALL_TYPES],
         F.count(F.lit(1)).alias("total"), F.count_if(k.between(5, 9)).alias("funnel"))
     wide = agg.select(USER, "total", "funnel", *[F.col(f"c{v}") for v in ALL_TYPES],
                       *[(F.col(f"c{v}") / F.col("total")).alias(f"s{v}") for v in ALL_TYPES])
-    return _long(wide, [USER, "total", "funnel"], TYPE, list(ALL_TYPES), {"cnt": "c{v}", "share": "s{v}"}).select(
+    return unpivot(wide, [USER, "total", "funnel"], TYPE, list(ALL_TYPES), {"cnt": "c{v}", "share": "s{v}"}).select(
         USER, TYPE, "cnt", "share", "total", "funnel")
 
 
 def activity_span(actions: DataFrame) -> DataFrame:
+    """Event count and last minus first time; -1 for a single event."""
     agg = actions.groupBy(USER).agg(F.count(F.lit(1)).alias("events"), F.min(TIME).alias("t0"), F.max(TIME).alias("t1"))
-    return agg.select(USER, "events", F.when(F.col("events") == 1, F.lit(-1)).otherwise(F.col("t1") - F.col("t0")).cast("long").alias("span"))
-
-
-def event_sequence(seq: DataFrame) -> DataFrame:
-    """The user's whole ordered type list. One output row holds all of a
-    user's events, so its size grows with the heaviest user."""
-    agg = seq.groupBy(USER).agg(F.array_sort(F.collect_list(F.struct("pos", F.col(TYPE).cast("string").alias("k")))).alias("s"))
-    types = F.transform(F.col("s"), lambda x: x.k)
-    return agg.select(USER, types.alias("types")).select(
-        USER, "types", F.array_join("types", "").alias("joined"), F.size("types").alias("length"))
-
-
-def padded_sequences(seq: DataFrame, length: int = 50) -> DataFrame:
-    """The last ``length`` event types, left-padded with zeros; only the last
-    ``length`` events of each user are collected."""
-    tail = seq.filter(F.col("pos") > F.col("n") - length)
-    agg = tail.groupBy(USER).agg(F.array_sort(F.collect_list(F.struct("pos", F.col(TYPE).alias("k")))).alias("s"))
-    types = F.transform(F.col("s"), lambda x: x.k)
-    pad = F.array_repeat(F.lit(0), F.lit(length) - F.size(types))
-    return agg.select(USER, F.concat(pad, types).alias("seq"))
+    return agg.select(USER, "events",
+                      F.when(F.col("events") == 1, F.lit(-1)).otherwise(F.col("t1") - F.col("t0")).cast("long").alias("span"))

@@ -6,6 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; ``columns`` prunes the scan."""
+    """Read ``<root>/<name>.parquet``; ``columns`` prunes the scan to what the job uses."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
