@@ -124,3 +124,37 @@ def attach(seq: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     buckets = seq.select(*keys, "_bucket").distinct()
     spread_values = buckets.join(values, keys, "left")
     return seq.join(spread_values, [*keys, "_bucket"], "left")
+
+
+def running_total(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    spread: str,
+    values: Sequence[str],
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
+    """Add ``cum_<v>``: the sum of ``v`` over rows of the same key strictly before
+    each row in ``order`` (rows must be unique in ``keys + order``).
+
+    Hot keys are cut into contiguous ``spread`` ranges exactly as in
+    :func:`ordered`; each bucket sums locally and a per-bucket table adds the
+    totals of the buckets before it, so no task holds a whole hot key.
+    """
+    keys, order, values = list(keys), list(order), list(values)
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min(spread).alias("_lo"), F.max(spread).alias("_hi"))
+    hot = stats.filter(F.col("_cnt") > rows_per_task).select(
+        *keys, (F.ceil(F.col("_cnt") * 2 / rows_per_task)).cast("long").alias("_nb"), "_lo", "_hi")
+    width = F.col("_hi") - F.col("_lo") + 1
+    bucket = F.when(F.col("_nb").isNull(), F.lit(0).cast("long")).otherwise(F.least(
+        F.floor((F.col(spread) - F.col("_lo")).cast("double") * F.col("_nb") / width).cast("long"), F.col("_nb") - 1))
+    tagged = df.join(F.broadcast(hot), keys, "left").withColumn("_bucket", bucket).drop("_nb", "_lo", "_hi")
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumns({f"_lc_{v}": F.coalesce(F.sum(v).over(w), F.lit(0)) for v in values})
+    totals = local.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
+    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_bucket", *[F.coalesce(F.sum(f"_bt_{v}").over(wb), F.lit(0)).alias(f"_off_{v}")
+                                                for v in values])
+    out = local.join(offsets, [*keys, "_bucket"], "inner")
+    out = out.withColumns({f"cum_{v}": F.col(f"_off_{v}") + F.col(f"_lc_{v}") for v in values})
+    return out.drop("_bucket", *[f"_lc_{v}" for v in values], *[f"_off_{v}" for v in values])

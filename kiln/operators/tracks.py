@@ -164,86 +164,126 @@ def axes(parsed: DataFrame) -> DataFrame:
     return df.withColumns({f"d_{c}": deltas(_c(f"ax_{c}")) for c in AXES})
 
 
-def _explode(df: DataFrame, rows: list[Column], keys=("id",)) -> DataFrame:
-    return df.select(*keys, F.explode(F.array(*rows)).alias("r")).select(*keys, "r.*")
+Rows = list[tuple[dict[str, str], dict[str, Column]]]
+
+
+def emit(df: DataFrame, rows: Rows, wide: bool = False, prefix: str = "") -> DataFrame:
+    """Long form: one row per label set (for example per axis) with the value columns.
+    Wide form: every value as its own column ``<prefix>_<labels>_<name>``."""
+    if wide:
+        return df.select("id", *wide_columns(rows, prefix))
+    structs = [F.struct(*[F.lit(v).alias(k) for k, v in labels.items()], *[c.alias(k) for k, c in values.items()])
+               for labels, values in rows]
+    return df.select("id", F.explode(F.array(*structs)).alias("r")).select("id", "r.*")
+
+
+def wide_columns(rows: Rows, prefix: str) -> list[Column]:
+    out = []
+    for labels, values in rows:
+        stem = "_".join([prefix, *labels.values()]).strip("_")
+        out += [c.cast("double").alias(f"{stem}_{k}") for k, c in values.items()]
+    return out
 
 
 # --- per-track features --------------------------------------------------------------------------
+#
+# Each ``*_parts`` function adds the staged columns it needs to ``df`` and
+# returns the feature expressions; the public functions emit them in long
+# form, and :func:`feature_table` chains all parts into one wide projection.
 
-def axis_stats(parsed: DataFrame) -> DataFrame:
-    """Per track and axis: count, mean, min, max, range, median, mean absolute deviation,
-    sample variance and std, first and last value."""
-    df = parsed.withColumns({f"ax_{c}": F.transform(F.col("points"), _field(c)) for c in AXES})
+def axis_parts(df: DataFrame) -> tuple[DataFrame, Rows]:
+    df = df.withColumns({f"ax_{c}": F.transform(F.col("points"), _field(c)) for c in AXES})
     df = df.withColumns({f"ax_{c}_mean": arr_mean(_c(f"ax_{c}")) for c in AXES})
     df = df.withColumns({f"v_{c}": var(f"ax_{c}") for c in AXES})
     rows = []
     for c in AXES:
         a = _c(f"ax_{c}")
         v = _c(f"v_{c}")
-        rows.append(F.struct(
-            F.lit(c).alias("axis"), F.size(a).cast("long").alias("n"), _c(f"ax_{c}_mean").alias("mean"),
-            F.array_min(a).alias("min"), F.array_max(a).alias("max"),
-            (F.array_max(a) - F.array_min(a)).alias("range"), arr_median(a).alias("median"),
-            mad(f"ax_{c}").alias("mad"), v.alias("var"), F.sqrt(v).alias("std"),
-            arr_first(a).alias("first"), arr_last(a).alias("last")))
-    return _explode(df, rows)
+        rows.append(({"axis": c}, {
+            "n": F.size(a).cast("long"), "mean": _c(f"ax_{c}_mean"), "min": F.array_min(a), "max": F.array_max(a),
+            "range": F.array_max(a) - F.array_min(a), "median": arr_median(a), "mad": mad(f"ax_{c}"),
+            "var": v, "std": F.sqrt(v), "first": arr_first(a), "last": arr_last(a)}))
+    return df, rows
 
 
-def delta_stats(parsed: DataFrame) -> DataFrame:
-    """Per track and axis: min, max, mean, population and sample variance of step differences."""
-    df = axes(parsed)
+def axis_stats(parsed: DataFrame) -> DataFrame:
+    """Per track and axis: count, mean, min, max, range, median, mean absolute deviation,
+    sample variance and std, first and last value."""
+    return emit(*axis_parts(parsed))
+
+
+def delta_parts(df: DataFrame) -> tuple[DataFrame, Rows]:
+    df = axes(df)
     df = df.withColumns({f"d_{c}_mean": arr_mean(_c(f"d_{c}")) for c in AXES})
     rows = []
     for c in AXES:
         d = _c(f"d_{c}")
-        rows.append(F.struct(
-            F.lit(c).alias("axis"), F.array_min(d).alias("d_min"), F.array_max(d).alias("d_max"),
-            _c(f"d_{c}_mean").alias("d_mean"), F.coalesce(var(f"d_{c}", 0), F.lit(0.0)).alias("d_var_pop"),
-            var(f"d_{c}", 1).alias("d_var")))
-    return _explode(df, rows)
+        rows.append(({"axis": c}, {
+            "d_min": F.array_min(d), "d_max": F.array_max(d), "d_mean": _c(f"d_{c}_mean"),
+            "d_var_pop": F.coalesce(var(f"d_{c}", 0), F.lit(0.0)), "d_var": var(f"d_{c}", 1)}))
+    return df, rows
 
 
-def variation_backtracks(parsed: DataFrame) -> DataFrame:
-    """Per track and axis: sum of absolute steps divided by points, and backward / forward step counts."""
-    df = axes(parsed)
+def delta_stats(parsed: DataFrame) -> DataFrame:
+    """Per track and axis: min, max, mean, population and sample variance of step differences."""
+    return emit(*delta_parts(parsed))
+
+
+def variation_parts(df: DataFrame) -> tuple[DataFrame, Rows]:
+    df = axes(df)
     rows = []
     for c in AXES:
         d = _c(f"d_{c}")
         back = F.size(F.filter(d, lambda v: v < 0)).cast("long")
         forth = F.size(F.filter(d, lambda v: v > 0)).cast("long")
-        rows.append(F.struct(
-            F.lit(c).alias("axis"),
-            (F.aggregate(d, F.lit(0.0), lambda acc, v: acc + F.abs(v)) / F.size("points")).alias("variation"),
-            back.alias("back"), forth.alias("forth"), F.least(back, forth).alias("turn_min")))
-    return _explode(df, rows)
+        rows.append(({"axis": c}, {
+            "variation": F.aggregate(d, F.lit(0.0), lambda acc, v: acc + F.abs(v)) / F.size("points"),
+            "back": back, "forth": forth, "turn_min": F.least(back, forth)}))
+    return df, rows
 
 
-def slope_stats(parsed: DataFrame) -> DataFrame:
-    """Step slopes dy/dx (0 where dx = 0; a single point has the one slope 0): non-zero count,
-    min, max, range, mean and population variance."""
-    df = axes(parsed)
+def variation_backtracks(parsed: DataFrame) -> DataFrame:
+    """Per track and axis: sum of absolute steps divided by points, and backward / forward step counts."""
+    return emit(*variation_parts(parsed))
+
+
+def slope_parts(df: DataFrame) -> tuple[DataFrame, Rows]:
+    df = axes(df)
     s = F.zip_with(_c("d_x"), _c("d_y"), lambda a, b: F.when(a == 0, F.lit(0.0)).otherwise(b / a))
     df = with_arrays(df, {"slope": F.when(F.size("points") <= 1, F.array(F.lit(0.0))).otherwise(s)})
     a = _c("slope")
-    return df.select(
-        "id", F.size(F.filter(a, lambda v: v != 0)).cast("long").alias("nonzero"),
-        F.array_min(a).alias("s_min"), F.array_max(a).alias("s_max"),
-        (F.array_max(a) - F.array_min(a)).alias("s_range"), _c("slope_mean").alias("s_mean"),
-        var("slope", 0).alias("s_var_pop"))
+    return df, [({}, {
+        "nonzero": F.size(F.filter(a, lambda v: v != 0)).cast("long"), "s_min": F.array_min(a),
+        "s_max": F.array_max(a), "s_range": F.array_max(a) - F.array_min(a), "s_mean": _c("slope_mean"),
+        "s_var_pop": var("slope", 0)})]
+
+
+def slope_stats(parsed: DataFrame) -> DataFrame:
+    """Step slopes dy/dx (0 where dx = 0; a single point has the one slope 0): non-zero count,
+    min, max, range, mean and population variance."""
+    return emit(*slope_parts(parsed))
+
+
+def distinct_parts(df: DataFrame) -> tuple[DataFrame, Rows]:
+    xy = F.transform(F.col("points"), lambda p: F.struct(p.x, p.y))
+    return df, [({}, {"ratio": (F.size(F.array_distinct(xy)) / F.size("points")).cast("double")})]
 
 
 def distinct_point_ratio(parsed: DataFrame) -> DataFrame:
     """Distinct (x, y) positions divided by points."""
-    xy = F.transform(F.col("points"), lambda p: F.struct(p.x, p.y))
-    return parsed.select("id", (F.size(F.array_distinct(xy)) / F.size("points")).cast("double").alias("ratio"))
+    return emit(*distinct_parts(parsed))
+
+
+def offset_parts(df: DataFrame) -> tuple[DataFrame, Rows]:
+    last = arr_last(F.col("points"))
+    df = df.withColumns({"off_x": last.x - F.col("gx"), "off_y": last.y - F.col("gy")})
+    return df, [({}, {"gx": _c("gx"), "gy": _c("gy"), "off_x": _c("off_x"), "off_y": _c("off_y"),
+                      "dist": F.sqrt(_c("off_x") * _c("off_x") + _c("off_y") * _c("off_y"))})]
 
 
 def target_offset(parsed: DataFrame) -> DataFrame:
     """Target, offset of the last point from it and that distance."""
-    last = arr_last(F.col("points"))
-    df = parsed.withColumns({"off_x": last.x - F.col("gx"), "off_y": last.y - F.col("gy")})
-    return df.select("id", "gx", "gy", "off_x", "off_y",
-                     F.sqrt(_c("off_x") * _c("off_x") + _c("off_y") * _c("off_y")).alias("dist"))
+    return emit(*offset_parts(parsed))
 
 
 def _motion(first: Column, last: Column, c: str) -> dict[str, Column]:
@@ -254,19 +294,17 @@ def _motion(first: Column, last: Column, c: str) -> dict[str, Column]:
             "accel": F.when(dur != 0, 2 * disp / F.sqrt(dur))}
 
 
+def motion_parts(df: DataFrame) -> tuple[DataFrame, Rows]:
+    df = df.withColumns({"_first": arr_first(F.col("points")), "_last": arr_last(F.col("points"))})
+    return df, [({"axis": c}, _motion(_c("_first"), _c("_last"), c)) for c in ("x", "y")]
+
+
 def overall_motion(parsed: DataFrame) -> DataFrame:
     """Per track and axis: displacement, duration, velocity and 2 x displacement / sqrt(duration)."""
-    df = parsed.withColumns({"_first": arr_first(F.col("points")), "_last": arr_last(F.col("points"))})
-    rows = []
-    for c in ("x", "y"):
-        m = _motion(_c("_first"), _c("_last"), c)
-        rows.append(F.struct(F.lit(c).alias("axis"), *[v.alias(k) for k, v in m.items()]))
-    return _explode(df, rows)
+    return emit(*motion_parts(parsed))
 
 
-def segment_motion(parsed: DataFrame) -> DataFrame:
-    """overall_motion over the start, middle and end five points (tracks of more than ten points);
-    shorter tracks repeat the whole-track values."""
+def segment_parts(df: DataFrame) -> tuple[DataFrame, Rows]:
     p = F.col("points")
     n = F.size(p)
     m = F.floor(n / 2) + 1
@@ -275,29 +313,38 @@ def segment_motion(parsed: DataFrame) -> DataFrame:
     for seg, (lo, hi) in bounds.items():
         ends[f"_{seg}_a"] = F.when(n > 10, F.try_element_at(p, F.greatest(lo + 1, F.lit(1)).cast("int")))
         ends[f"_{seg}_b"] = F.when(n > 10, F.try_element_at(p, F.greatest(hi + 1, F.lit(1)).cast("int")))
-    df = parsed.withColumns(ends)
+    df = df.withColumns(ends)
     rows = []
     for c in ("x", "y"):
         whole = _motion(_c("_first"), _c("_last"), c)
         for seg in bounds:
             part = _motion(_c(f"_{seg}_a"), _c(f"_{seg}_b"), c)
-            vals = {k: F.when(_c("_n") > 10, part[k]).otherwise(whole[k]) for k in part}
-            rows.append(F.struct(F.lit(c).alias("axis"), F.lit(seg).alias("segment"),
-                                 *[v.alias(k) for k, v in vals.items()]))
-    return _explode(df, rows)
+            rows.append(({"axis": c, "segment": seg},
+                         {k: F.when(_c("_n") > 10, part[k]).otherwise(whole[k]) for k in part}))
+    return df, rows
 
 
-def with_step_distances(parsed: DataFrame) -> DataFrame:
-    df = axes(parsed)
+def segment_motion(parsed: DataFrame) -> DataFrame:
+    """overall_motion over the start, middle and end five points (tracks of more than ten points);
+    shorter tracks repeat the whole-track values."""
+    return emit(*segment_parts(parsed))
+
+
+def with_step_distances(df: DataFrame) -> DataFrame:
+    df = axes(df)
     return with_arrays(df, {"dist": F.zip_with(_c("d_x"), _c("d_y"), lambda a, b: F.sqrt(a * a + b * b))})
 
 
+def distance_parts(df: DataFrame) -> tuple[DataFrame, Rows]:
+    df = with_step_distances(df)
+    d = _c("dist")
+    return df, [({}, {"dist_min": F.array_min(d), "dist_max": F.array_max(d), "dist_mean": _c("dist_mean"),
+                      "dist_var": var("dist", 1)})]
+
+
 def step_distance_stats(parsed: DataFrame) -> DataFrame:
     """Min, max, mean and sample variance of Euclidean step lengths."""
-    df = with_step_distances(parsed)
-    d = _c("dist")
-    return df.select("id", F.array_min(d).alias("dist_min"), F.array_max(d).alias("dist_max"),
-                     _c("dist_mean").alias("dist_mean"), var("dist", 1).alias("dist_var"))
+    return emit(*distance_parts(parsed))
 
 
 def _ln1p_pos(v: Column) -> Column:
@@ -307,10 +354,10 @@ def _ln1p_pos(v: Column) -> Column:
 MEASURES = ("speed", "accel", "angle")
 
 
-def with_log_measures(parsed: DataFrame) -> DataFrame:
+def with_log_measures(df: DataFrame) -> DataFrame:
     """Per-step log speed, log acceleration and log angle (NULL where undefined), as
     arrays ``speed``, ``accel``, ``angle`` plus their non-NULL values ``nn_*``."""
-    df = with_step_distances(parsed)
+    df = with_step_distances(df)
     df = df.withColumn("speed", F.zip_with(_c("dist"), _c("d_t"), lambda d, t: F.log1p(d) - _ln1p_pos(t)))
     df = df.withColumns({
         "accel": F.zip_with(_c("speed"), _c("d_t"), lambda v, t: F.when(v > -1, F.log1p(v)) - _ln1p_pos(t)),
@@ -319,49 +366,78 @@ def with_log_measures(parsed: DataFrame) -> DataFrame:
     return with_arrays(df, {f"nn_{m}": non_null(_c(m)) for m in MEASURES})
 
 
-def log_speed_stats(parsed: DataFrame) -> DataFrame:
-    """Per track and measure (speed, accel, angle): min, max, mean, median, sample
-    variance and the mean of the last five values, NULLs skipped."""
-    df = with_log_measures(parsed)
+def log_parts(df: DataFrame) -> tuple[DataFrame, Rows]:
+    df = with_log_measures(df)
     rows = []
     for name in MEASURES:
         k = f"nn_{name}"
         v = _c(k)
-        rows.append(F.struct(F.lit(name).alias("measure"), F.array_min(v).alias("v_min"),
-                             F.array_max(v).alias("v_max"), _c(f"{k}_mean").alias("v_mean"),
-                             arr_median(v).alias("v_median"), var(k, 1).alias("v_var"),
-                             last_k_mean(k, 5).alias("last5_mean")))
-    return _explode(df, rows)
+        rows.append(({"measure": name}, {
+            "v_min": F.array_min(v), "v_max": F.array_max(v), "v_mean": _c(f"{k}_mean"), "v_median": arr_median(v),
+            "v_var": var(k, 1), "last5_mean": last_k_mean(k, 5)}))
+    return df, rows
 
 
-def target_approach_stats(parsed: DataFrame) -> DataFrame:
-    """Step change in distance to the target: min, max, mean, sample variance and last; -1 for one point."""
-    df = parsed.withColumn("_r", F.transform(F.col("points"), lambda p: F.sqrt(
+def log_speed_stats(parsed: DataFrame) -> DataFrame:
+    """Per track and measure (speed, accel, angle): min, max, mean, median, sample
+    variance and the mean of the last five values, NULLs skipped."""
+    return emit(*log_parts(parsed))
+
+
+def approach_parts(df: DataFrame) -> tuple[DataFrame, Rows]:
+    df = df.withColumn("_r", F.transform(F.col("points"), lambda p: F.sqrt(
         (p.x - F.col("gx")) * (p.x - F.col("gx")) + (p.y - F.col("gy")) * (p.y - F.col("gy")))))
     df = with_arrays(df, {"chg": deltas(_c("_r"))})
     c = _c("chg")
     one = F.size("points") == 1
-    return df.select(
-        "id", F.when(one, F.lit(-1.0)).otherwise(F.array_min(c)).alias("c_min"),
-        F.when(one, F.lit(-1.0)).otherwise(F.array_max(c)).alias("c_max"),
-        F.when(one, F.lit(-1.0)).otherwise(_c("chg_mean")).alias("c_mean"),
-        var("chg", 1).alias("c_var"),
-        F.when(one, F.lit(-1.0)).otherwise(arr_last(c)).alias("c_last"))
+    return df, [({}, {
+        "c_min": F.when(one, F.lit(-1.0)).otherwise(F.array_min(c)),
+        "c_max": F.when(one, F.lit(-1.0)).otherwise(F.array_max(c)),
+        "c_mean": F.when(one, F.lit(-1.0)).otherwise(_c("chg_mean")),
+        "c_var": var("chg", 1),
+        "c_last": F.when(one, F.lit(-1.0)).otherwise(arr_last(c))})]
 
 
-def target_angle_stats(parsed: DataFrame) -> DataFrame:
-    """Statistics of ln(1 + y - gy) - ln(1 + x - gx) per point and of its step change."""
-    df = parsed.withColumn("h", F.transform(F.col("points"), lambda p: F.when(
+def target_approach_stats(parsed: DataFrame) -> DataFrame:
+    """Step change in distance to the target: min, max, mean, sample variance and last; -1 for one point."""
+    return emit(*approach_parts(parsed))
+
+
+def angle_parts(df: DataFrame) -> tuple[DataFrame, Rows]:
+    df = df.withColumn("h", F.transform(F.col("points"), lambda p: F.when(
         (1 + p.y - F.col("gy") > 0) & (1 + p.x - F.col("gx") > 0),
         F.log1p(p.y - F.col("gy")) - F.log1p(p.x - F.col("gx")))))
     df = df.withColumn("dh", deltas(_c("h")))
     df = with_arrays(df, {"hv": non_null(_c("h")), "dv": non_null(_c("dh"))})
     hv, dv = _c("hv"), _c("dv")
-    return df.select(
-        "id", arr_last(_c("h")).alias("h_last"), _c("hv_mean").alias("h_mean"), var("hv", 1).alias("h_var"),
-        F.array_min(hv).alias("h_min"), F.array_max(hv).alias("h_max"),
-        F.coalesce(arr_last(dv), F.lit(-1.0)).alias("dh_last"), _c("dv_mean").alias("dh_mean"),
-        var("dv", 1).alias("dh_var"), F.array_min(dv).alias("dh_min"), F.array_max(dv).alias("dh_max"))
+    return df, [({}, {
+        "h_last": arr_last(_c("h")), "h_mean": _c("hv_mean"), "h_var": var("hv", 1),
+        "h_min": F.array_min(hv), "h_max": F.array_max(hv),
+        "dh_last": F.coalesce(arr_last(dv), F.lit(-1.0)), "dh_mean": _c("dv_mean"),
+        "dh_var": var("dv", 1), "dh_min": F.array_min(dv), "dh_max": F.array_max(dv)})]
+
+
+def target_angle_stats(parsed: DataFrame) -> DataFrame:
+    """Statistics of ln(1 + y - gy) - ln(1 + x - gx) per point and of its step change."""
+    return emit(*angle_parts(parsed))
+
+
+#: Feature groups of the wide per-track table, by column prefix.
+FEATURE_PARTS = {
+    "axis": axis_parts, "delta": delta_parts, "var": variation_parts, "slope": slope_parts,
+    "distinct": distinct_parts, "target": offset_parts, "motion": motion_parts, "segment": segment_parts,
+    "step": distance_parts, "log": log_parts, "approach": approach_parts, "angle": angle_parts,
+}
+
+
+def feature_table(parsed: DataFrame, keep: tuple[str, ...] = ("label",)) -> DataFrame:
+    """One wide row per track with every feature group, in a single projection chain (no shuffle)."""
+    df = parsed
+    cols: list[Column] = []
+    for prefix, part in FEATURE_PARTS.items():
+        df, rows = part(df)
+        cols += wide_columns(rows, prefix)
+    return df.select("id", *[k for k in keep if k in df.columns], *cols)
 
 
 def _scaled(parsed: DataFrame, centre: str, prefix: str) -> DataFrame:
