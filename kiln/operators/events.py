@@ -154,7 +154,7 @@ def recent_gap_parts(seq: DataFrame) -> DataFrame:
     return agg.select(*out)
 
 
-def time_to_first_target(seq: DataFrame, targets=(5, 6)) -> DataFrame:
+def time_to_first_target(seq: DataFrame, targets=(5, 6), wide: bool = False) -> DataFrame:
     """Seconds and steps from the first event to the first event of each target type
     (or to the last event when the target never occurs)."""
     ev = F.struct(F.col("pos"), F.col(TIME).alias("t"), F.col(TYPE).alias("k"))
@@ -172,25 +172,31 @@ def time_to_first_target(seq: DataFrame, targets=(5, 6)) -> DataFrame:
             (end.k * 10 + F.col("first").k).cast("int").alias("code"),
             F.col(f"hit{t}").isNotNull().alias("reached"),
         ))
+    if wide:
+        out = agg.select(USER, *[r.alias(f"r{t}") for r, t in zip(rows, targets)])
+        return out.select(USER, *[F.col(f"r{t}.{c}").cast("double").alias(f"to{t}_{c}") for t in targets
+                                  for c in ("seconds", "steps", "per_step", "code", "reached")])
     return agg.select(USER, F.explode(F.array(*rows)).alias("r")).select(USER, "r.*")
 
 
-def steps_since_last(seq: DataFrame) -> DataFrame:
+def steps_since_last(seq: DataFrame, wide: bool = False) -> DataFrame:
     """Events after the last one of each type, and steps from the last type 5 to the last type 6."""
     k = F.col(TYPE)
     agg = seq.groupBy(USER).agg(F.max("n").alias("n"),
                                 *[F.max(F.when(k == v, F.col("pos"))).alias(f"p{v}") for v in ALL_TYPES])
-    wide = agg.select(
+    wdf = agg.select(
         USER,
         *[(F.col("n") - F.col(f"p{v}")).cast("int").alias(f"s{v}") for v in ALL_TYPES],
         *[F.coalesce(F.col("n") - F.col(f"p{v}") + 1, F.lit(0)).cast("int").alias(f"i{v}") for v in ALL_TYPES],
         (F.col("p6") - F.col("p5")).cast("int").alias("steps_5_to_6"),
     )
-    return unpivot(wide, [USER, "steps_5_to_6"], TYPE, list(ALL_TYPES), {"steps": "s{v}", "steps_incl": "i{v}"}).select(
+    if wide:
+        return wdf
+    return unpivot(wdf, [USER, "steps_5_to_6"], TYPE, list(ALL_TYPES), {"steps": "s{v}", "steps_incl": "i{v}"}).select(
         USER, TYPE, "steps", "steps_incl", "steps_5_to_6")
 
 
-def time_since_last(seq: DataFrame) -> DataFrame:
+def time_since_last(seq: DataFrame, wide: bool = False) -> DataFrame:
     """Seconds from the last event of each type to the user's last event.
 
     ``secs_skip_final`` first drops the final event when it has that type.
@@ -201,12 +207,14 @@ def time_since_last(seq: DataFrame) -> DataFrame:
         *[F.max(F.when(k == v, t)).alias(f"a{v}") for v in ALL_TYPES],
         *[F.max(F.when((k == v) & (F.col("pos") < F.col("n")), t)).alias(f"b{v}") for v in ALL_TYPES],
     )
-    wide = agg.select(
+    wdf = agg.select(
         USER,
         *[F.coalesce(F.col("tmax") - F.col(f"a{v}"), F.lit(0)).cast("long").alias(f"s{v}") for v in ALL_TYPES],
         *[(F.col("tmax") - F.col(f"b{v}")).cast("long").alias(f"f{v}") for v in ALL_TYPES],
     )
-    return unpivot(wide, [USER], TYPE, list(ALL_TYPES), {"secs": "s{v}", "secs_skip_final": "f{v}"})
+    if wide:
+        return wdf.select(USER, *[F.col(c).alias(f"since_{c}") for c in wdf.columns if c != USER])
+    return unpivot(wdf, [USER], TYPE, list(ALL_TYPES), {"secs": "s{v}", "secs_skip_final": "f{v}"})
 
 
 def recurrence_stats(seq: DataFrame, types=(1, 5, 6, 7, 8), rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
@@ -221,7 +229,7 @@ def recurrence_stats(seq: DataFrame, types=(1, 5, 6, 7, 8), rows_per_task: int =
                 F.max(d).cast("int").alias("rec_max"), F.var_samp(d).alias("rec_var")))
 
 
-def gaps_since_last(seq: DataFrame, types=tuple(range(2, 10))) -> DataFrame:
+def gaps_since_last(seq: DataFrame, types=tuple(range(2, 10)), wide: bool = False) -> DataFrame:
     """Statistics of the gaps from the last event of each type (its own gap included) to the end."""
     k = F.col(TYPE)
     anchored = with_user_values(seq, {f"anc{v}": F.max(F.when(k == v, F.col("pos"))) for v in types})
@@ -241,16 +249,21 @@ def gaps_since_last(seq: DataFrame, types=tuple(range(2, 10))) -> DataFrame:
                  F.when(has, F.col(f"mx{v}")).otherwise(0.0).alias(f"g_max{v}"),
                  mean.alias(f"g_mean{v}"), var.alias(f"g_var{v}"),
                  (mean * var if v == 9 else F.lit(None).cast("double")).alias(f"mxv{v}")]
-    wide = agg.select(*cols)
-    return unpivot(wide, [USER], TYPE, list(types), {
+    wide_df = agg.select(*cols)
+    if wide:
+        return wide_df.select(USER, *[F.col(c).alias(f"gl_{c}") for c in wide_df.columns
+                                      if c != USER and not (c.startswith("mxv") and c != "mxv9")])
+    return unpivot(wide_df, [USER], TYPE, list(types), {
         "g_min": "g_min{v}", "g_max": "g_max{v}", "g_mean": "g_mean{v}", "g_var": "g_var{v}", "mean_x_var": "mxv{v}"})
 
 
-def mean_gap_by_type(seq: DataFrame) -> DataFrame:
+def mean_gap_by_type(seq: DataFrame, wide: bool = False) -> DataFrame:
     """Mean gap leading into events of each type; 0 where the user has none."""
     k = F.col(TYPE)
     agg = seq.groupBy(USER).agg(*[F.coalesce(F.avg(F.when(k == v, F.col("gap"))), F.lit(0.0)).alias(f"m{v}")
                                   for v in ALL_TYPES])
+    if wide:
+        return agg.select(USER, *[F.col(f"m{v}").alias(f"mean_gap_{v}") for v in ALL_TYPES])
     return unpivot(agg, [USER], TYPE, list(ALL_TYPES), {"mean_gap": "m{v}"})
 
 
@@ -266,13 +279,15 @@ def decayed_sums(seq: DataFrame) -> DataFrame:
     return ev.groupBy(USER).agg(F.sum(k / d).alias("sum_inv"), F.sum(k / F.expm1(d)).alias("sum_expm1"))
 
 
-def trailing_counts(seq: DataFrame, days=(1, 2, 3, 5, 7, 15), types=tuple(range(1, 9))) -> DataFrame:
+def trailing_counts(seq: DataFrame, days=(1, 2, 3, 5, 7, 15), types=tuple(range(1, 9)), wide: bool = False) -> DataFrame:
     """Count of each type within the last D days of the user's own activity, for every D."""
     ev = with_user_values(seq, {"_tmax": F.max(TIME)})
     d = _days_back()
     k = F.col(TYPE)
     agg = ev.groupBy(USER).agg(*[
         F.count_if((k == v) & (d <= D)).alias(f"c{v}_{D}") for v in types for D in days])
+    if wide:
+        return agg.select(USER, *[F.col(f"c{v}_{D}").alias(f"trail_{v}_{D}") for v in types for D in days])
     parts = []
     for v in types:
         for D in days:
@@ -321,13 +336,15 @@ def first_touch_deltas(actions: DataFrame, pairs=((1, 5), (5, 6), (4, 6), (6, 7)
     return agg.select("*", *[(F.col(f"first_t_{b}") - F.col(f"first_t_{a}")).alias(f"f_{a}_{b}") for a, b in pairs])
 
 
-def type_spans(actions: DataFrame) -> DataFrame:
+def type_spans(actions: DataFrame, wide: bool = False) -> DataFrame:
     """Last minus first time of each type, and of the whole history."""
     t, k = F.col(TIME), F.col(TYPE)
     agg = actions.groupBy(USER).agg(
         *[(F.max(F.when(k == v, t)) - F.min(F.when(k == v, t))).alias(f"span{v}") for v in ALL_TYPES],
         (F.max(t) - F.min(t)).alias("whole_span"),
     )
+    if wide:
+        return agg
     return unpivot(agg, [USER, "whole_span"], TYPE, list(ALL_TYPES), {"span": "span{v}"}).select(
         USER, TYPE, "span", "whole_span")
 
@@ -356,15 +373,17 @@ def boundary_calendar(actions: DataFrame) -> DataFrame:
         "same_weekday", (F.col("first_weekday") == F.col("last_weekday")).cast("int"))
 
 
-def type_profile(actions: DataFrame) -> DataFrame:
+def type_profile(actions: DataFrame, wide: bool = False) -> DataFrame:
     """Count and share of each type, the total and the funnel (types 5-9) count."""
     k = F.col(TYPE)
     agg = actions.groupBy(USER).agg(
         *[F.count_if(k == v).alias(f"c{v}") for v in ALL_TYPES],
         F.count(F.lit(1)).alias("total"), F.count_if(k.between(5, 9)).alias("funnel"))
-    wide = agg.select(USER, "total", "funnel", *[F.col(f"c{v}") for v in ALL_TYPES],
+    wdf = agg.select(USER, "total", "funnel", *[F.col(f"c{v}") for v in ALL_TYPES],
                       *[(F.col(f"c{v}") / F.col("total")).alias(f"s{v}") for v in ALL_TYPES])
-    return unpivot(wide, [USER, "total", "funnel"], TYPE, list(ALL_TYPES), {"cnt": "c{v}", "share": "s{v}"}).select(
+    if wide:
+        return wdf
+    return unpivot(wdf, [USER, "total", "funnel"], TYPE, list(ALL_TYPES), {"cnt": "c{v}", "share": "s{v}"}).select(
         USER, TYPE, "cnt", "share", "total", "funnel")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
@@ -47,11 +48,11 @@ def classifier(kind: str, label: str = "label", seed: int = 7, **params) -> Esti
     """A binary classifier by name: gbt, rf, et (random trees without bootstrap), lr, nb, svc."""
     common = {"featuresCol": FEATURES, "labelCol": label}
     if kind == "gbt":
-        return GBTClassifier(seed=seed, **{"maxIter": 30, "maxDepth": 5, "stepSize": 0.1, **common, **params})
+        return GBTClassifier(seed=seed, **{"maxIter": 20, "maxDepth": 4, "stepSize": 0.15, **common, **params})
     if kind == "rf":
-        return RandomForestClassifier(seed=seed, **{"numTrees": 100, "maxDepth": 8, **common, **params})
+        return RandomForestClassifier(seed=seed, **{"numTrees": 40, "maxDepth": 6, **common, **params})
     if kind == "et":
-        return RandomForestClassifier(seed=seed, **{"numTrees": 100, "maxDepth": 8, "bootstrap": False,
+        return RandomForestClassifier(seed=seed, **{"numTrees": 40, "maxDepth": 6, "bootstrap": False,
                                                     "impurity": "entropy", **common, **params})
     if kind == "lr":
         return LogisticRegression(**{"maxIter": 100, "regParam": 0.01, **common, **params})
@@ -66,9 +67,9 @@ def regressor(kind: str, label: str = "label", seed: int = 7, **params) -> Estim
     """A regressor by name: gbt, rf, ridge (``alpha`` penalty on summed squared error), huber."""
     common = {"featuresCol": FEATURES, "labelCol": label}
     if kind == "gbt":
-        return GBTRegressor(seed=seed, **{"maxIter": 30, "maxDepth": 5, "stepSize": 0.1, **common, **params})
+        return GBTRegressor(seed=seed, **{"maxIter": 20, "maxDepth": 4, "stepSize": 0.15, **common, **params})
     if kind == "rf":
-        return RandomForestRegressor(seed=seed, **{"numTrees": 50, "maxDepth": 8, **common, **params})
+        return RandomForestRegressor(seed=seed, **{"numTrees": 40, "maxDepth": 6, **common, **params})
     if kind == "ridge":
         return LinearRegression(**{"regParam": 0.01, "elasticNetParam": 0.0, **common, **params})
     if kind == "huber":
@@ -84,7 +85,8 @@ def score_column(pred: DataFrame) -> DataFrame:
 
 
 def oof_predict(train: DataFrame, key: str, label: str, folds: DataFrame, make: Callable[[], Estimator],
-                test: DataFrame | None = None, k: int | None = None) -> tuple[DataFrame, DataFrame]:
+                test: DataFrame | None = None, k: int | None = None,
+                parallelism: int = 4) -> tuple[DataFrame, DataFrame]:
     """Out-of-fold predictions for labelled rows and fold-averaged predictions for ``test``.
 
     ``train`` and ``test`` carry ``key`` and ``features`` (``train`` also ``label``);
@@ -95,13 +97,20 @@ def oof_predict(train: DataFrame, key: str, label: str, folds: DataFrame, make:
     data = train.join(folds, key, "inner").persist(StorageLevel.MEMORY_AND_DISK)
     if k is None:
         k = data.agg(F.max("fold")).first()[0] + 1
-    oof_parts, test_parts = [], []
-    for f in range(k):
+
+    def fit_fold(f: int):
         model = make().fit(data.filter(F.col("fold") != f))
         held = score_column(model.transform(data.filter(F.col("fold") == f)))
-        oof_parts.append(held.select(key, F.lit(f).alias("fold"), F.col(label).alias("label"), F.col("score")))
-        if test is not None:
-            test_parts.append(score_column(model.transform(test)).select(key, "score"))
+        oof = held.select(key, F.lit(f).alias("fold"), F.col(label).alias("label"), F.col("score"))
+        tst = score_column(model.transform(test)).select(key, "score") if test is not None else None
+        return oof, tst
+
+    # Fold fits are independent Spark jobs; submitting them from a few driver
+    # threads keeps the cluster busy while each job waits on its stages.
+    with ThreadPoolExecutor(max_workers=max(1, min(k, parallelism))) as pool:
+        results = list(pool.map(fit_fold, range(k)))
+    oof_parts = [r[0] for r in results]
+    test_parts = [r[1] for r in results if r[1] is not None]
     oof = oof_parts[0]
     for p in oof_parts[1:]:
         oof = oof.unionByName(p)

@@ -467,3 +467,46 @@ def zscore(parsed: DataFrame) -> DataFrame:
 def robust_scale(parsed: DataFrame) -> DataFrame:
     """Each point's axes centred on the track median and divided by the mean absolute deviation."""
     return _scaled(parsed, "median", "r")
+
+
+# --- polynomial fit -------------------------------------------------------------------------------
+
+POLYFIT_TYPE = "struct<fitted: array<double>, rss: double>"
+
+
+def polyfit(parsed: DataFrame, degree: int = 6) -> DataFrame:
+    """Per track, the values at each point's x (in point order) of the least-squares
+    polynomial of t on x (x centred and scaled for conditioning), and the residual
+    sum of squares; NULL where the track has at most ``degree`` distinct x.
+
+    Solving a small dense least-squares problem per row has no SQL equivalent, so
+    it runs as an Arrow-batched pandas UDF on the point arrays already in each row:
+    map-side, with no shuffle.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    # Defined inside so the worker receives the code itself, not a module reference.
+    @pandas_udf(POLYFIT_TYPE)
+    def fit(xs, ts):
+        import numpy as np
+        import pandas as pd
+
+        fitted, rss = [], []
+        for x, t in zip(xs, ts):
+            x = np.asarray(x, dtype=float)
+            t = np.asarray(t, dtype=float)
+            if len(np.unique(x)) <= degree:
+                fitted.append(None)
+                rss.append(None)
+                continue
+            z = (x - x.mean()) / (x.std() or 1.0)
+            v = np.vander(z, degree + 1)
+            coef, *_ = np.linalg.lstsq(v, t, rcond=None)
+            f = v @ coef
+            fitted.append(f.tolist())
+            rss.append(float(((t - f) ** 2).sum()))
+        return pd.DataFrame({"fitted": fitted, "rss": rss})
+
+    df = parsed.withColumns({"ax_x": F.transform(F.col("points"), _field("x")),
+                             "ax_t": F.transform(F.col("points"), _field("t"))})
+    return df.select("id", fit("ax_x", "ax_t").alias("r")).select("id", "r.fitted", "r.rss")

@@ -85,6 +85,11 @@ def target_angle_stats(spark, root):
     return T.target_angle_stats(parsed_tracks(spark, root))
 
 
+def track_polyfit(spark, root):
+    """Per track, fitted values and residual sum of squares of a degree-6 polynomial of t on x."""
+    return T.polyfit(parsed_tracks(spark, root), 6)
+
+
 def track_zscore(spark, root):
     """Each axis standardised within its track by mean and population standard deviation."""
     return T.zscore(parsed_tracks(spark, root))
@@ -101,7 +106,7 @@ def _num(expr: str, i: int) -> str:
     return f"TRY_CAST(trim(string_split(trim({expr}), ',')[{i}]) AS DOUBLE)"
 
 
-_POINTS_SQL = f"""
+POINTS_SQL = f"""
 WITH pc AS (
   SELECT id, label, aim, list_filter(string_split(trajectory, ';'), lambda p: trim(p) <> '') AS ps FROM mouse_tracks
 ), good AS (
@@ -117,46 +122,46 @@ d AS (SELECT *, x - lag(x) OVER w AS dx, y - lag(y) OVER w AS dy, t - lag(t) OVE
       FROM pts WINDOW w AS (PARTITION BY id ORDER BY pos))
 """
 
-TRACK_PARSE_SQL = _POINTS_SQL + "SELECT id, pos, x, y, t, gx, gy, label FROM pts"
+TRACK_PARSE_SQL = POINTS_SQL + "SELECT id, pos, x, y, t, gx, gy, label FROM pts"
 
 
 def _axis_union(body: str, axes=("x", "y", "t")) -> str:
     return " UNION ALL ".join(body.format(a=a) for a in axes)
 
 
-TRACK_AXIS_STATS_SQL = _POINTS_SQL + ", m AS (SELECT *, " + ", ".join(
+TRACK_AXIS_STATS_SQL = POINTS_SQL + ", m AS (SELECT *, " + ", ".join(
     f"avg({a}) OVER (PARTITION BY id) AS m{a}" for a in "xyt") + " FROM pts) " + _axis_union("""
 SELECT id, '{a}' AS axis, count(*) AS n, avg({a}) AS mean, min({a}) AS min, max({a}) AS max, max({a}) - min({a}) AS range,
        median({a}) AS median, avg(abs({a} - m{a})) AS mad, var_samp({a}) AS var, stddev_samp({a}) AS std,
        arg_min({a}, pos) AS first, arg_max({a}, pos) AS last FROM m GROUP BY id""")
 
-TRACK_DELTA_STATS_SQL = _POINTS_SQL + _axis_union("""
+TRACK_DELTA_STATS_SQL = POINTS_SQL + _axis_union("""
 SELECT id, '{a}' AS axis, min(d{a}) AS d_min, max(d{a}) AS d_max, avg(d{a}) AS d_mean,
        coalesce(var_pop(d{a}), 0.0) AS d_var_pop, var_samp(d{a}) AS d_var FROM d GROUP BY id""")
 
-TRACK_VARIATION_BACKTRACKS_SQL = _POINTS_SQL + _axis_union("""
+TRACK_VARIATION_BACKTRACKS_SQL = POINTS_SQL + _axis_union("""
 SELECT id, '{a}' AS axis, coalesce(sum(abs(d{a})), 0) / count(*) AS variation,
        count(*) FILTER (WHERE d{a} < 0) AS back, count(*) FILTER (WHERE d{a} > 0) AS forth,
        least(count(*) FILTER (WHERE d{a} < 0), count(*) FILTER (WHERE d{a} > 0)) AS turn_min FROM d GROUP BY id""")
 
-TRACK_SLOPE_STATS_SQL = _POINTS_SQL + """
+TRACK_SLOPE_STATS_SQL = POINTS_SQL + """
 , s AS (SELECT id, CASE WHEN n = 1 THEN 0.0 WHEN dx = 0 THEN 0.0 ELSE dy / dx END AS s FROM d WHERE pos > 0 OR n = 1)
 SELECT id, count(*) FILTER (WHERE s <> 0) AS nonzero, min(s) AS s_min, max(s) AS s_max, max(s) - min(s) AS s_range,
        avg(s) AS s_mean, var_pop(s) AS s_var_pop FROM s GROUP BY id
 """
 
-DISTINCT_POINT_RATIO_SQL = _POINTS_SQL + """
+DISTINCT_POINT_RATIO_SQL = POINTS_SQL + """
 SELECT id, CAST(count(DISTINCT (x, y)) AS DOUBLE) / count(*) AS ratio FROM pts GROUP BY id
 """
 
-TARGET_OFFSET_SQL = _POINTS_SQL + """
+TARGET_OFFSET_SQL = POINTS_SQL + """
 SELECT id, any_value(gx) AS gx, any_value(gy) AS gy, arg_max(x, pos) - any_value(gx) AS off_x,
        arg_max(y, pos) - any_value(gy) AS off_y,
        sqrt(power(arg_max(x, pos) - any_value(gx), 2) + power(arg_max(y, pos) - any_value(gy), 2)) AS dist
 FROM pts GROUP BY id
 """
 
-OVERALL_MOTION_SQL = _POINTS_SQL + """
+OVERALL_MOTION_SQL = POINTS_SQL + """
 , e AS (SELECT id, arg_min(x, pos) AS x0, arg_max(x, pos) AS x1, arg_min(y, pos) AS y0, arg_max(y, pos) AS y1,
                abs(arg_max(t, pos) - arg_min(t, pos)) AS dur FROM pts GROUP BY id)
 """ + " UNION ALL ".join(f"""
@@ -164,7 +169,7 @@ SELECT id, '{a}' AS axis, {a}1 - {a}0 AS disp, dur AS duration,
        CASE WHEN dur <> 0 THEN ({a}1 - {a}0) / dur END AS velocity,
        CASE WHEN dur <> 0 THEN 2 * ({a}1 - {a}0) / sqrt(dur) END AS accel FROM e""" for a in "xy")
 
-SEGMENT_MOTION_SQL = _POINTS_SQL + """
+SEGMENT_MOTION_SQL = POINTS_SQL + """
 , nn AS (SELECT id, count(*) AS n FROM pts GROUP BY id),
 seg AS (
   SELECT id, 'start' AS segment, 0 AS lo, 4 AS hi FROM nn WHERE n > 10
@@ -179,13 +184,13 @@ SELECT id, '{a}' AS axis, segment, {a}1 - {a}0 AS disp, dur AS duration,
        CASE WHEN dur <> 0 THEN ({a}1 - {a}0) / dur END AS velocity,
        CASE WHEN dur <> 0 THEN 2 * ({a}1 - {a}0) / sqrt(dur) END AS accel FROM e""" for a in "xy")
 
-STEP_DISTANCE_STATS_SQL = _POINTS_SQL + """
+STEP_DISTANCE_STATS_SQL = POINTS_SQL + """
 , s AS (SELECT id, sqrt(dx * dx + dy * dy) AS dist FROM d)
 SELECT id, min(dist) AS dist_min, max(dist) AS dist_max, avg(dist) AS dist_mean, var_samp(dist) AS dist_var
 FROM s GROUP BY id
 """
 
-LOG_SPEED_STATS_SQL = _POINTS_SQL + """
+LOG_SPEED_STATS_SQL = POINTS_SQL + """
 , s AS (SELECT id, pos, ln(1 + sqrt(dx * dx + dy * dy)) - CASE WHEN 1 + dt > 0 THEN ln(1 + dt) END AS s, dt,
                CASE WHEN 1 + dy > 0 THEN ln(1 + dy) END - CASE WHEN 1 + dx > 0 THEN ln(1 + dx) END AS g
         FROM d WHERE pos > 0),
@@ -199,7 +204,7 @@ SELECT ids.id, ms.measure, min(r.v) AS v_min, max(r.v) AS v_max, avg(r.v) AS v_m
 FROM ids CROSS JOIN ms LEFT JOIN r ON r.id = ids.id AND r.measure = ms.measure GROUP BY ids.id, ms.measure
 """
 
-TARGET_APPROACH_STATS_SQL = _POINTS_SQL + """
+TARGET_APPROACH_STATS_SQL = POINTS_SQL + """
 , r AS (SELECT id, pos, n, sqrt(power(x - gx, 2) + power(y - gy, 2)) AS r FROM d),
 c AS (SELECT id, pos, n, r - lag(r) OVER (PARTITION BY id ORDER BY pos) AS c FROM r)
 SELECT id, CASE WHEN max(n) = 1 THEN -1.0 ELSE min(c) END AS c_min, CASE WHEN max(n) = 1 THEN -1.0 ELSE max(c) END AS c_max,
@@ -208,7 +213,7 @@ SELECT id, CASE WHEN max(n) = 1 THEN -1.0 ELSE min(c) END AS c_min, CASE WHEN ma
 FROM c GROUP BY id
 """
 
-TARGET_ANGLE_STATS_SQL = _POINTS_SQL + """
+TARGET_ANGLE_STATS_SQL = POINTS_SQL + """
 , h AS (SELECT id, pos, CASE WHEN 1 + y - gy > 0 AND 1 + x - gx > 0 THEN ln(1 + y - gy) - ln(1 + x - gx) END AS h FROM pts),
 dh AS (SELECT id, pos, h, h - lag(h) OVER (PARTITION BY id ORDER BY pos) AS dh FROM h)
 SELECT id, arg_max_null(h, pos) AS h_last, avg(h) AS h_mean, var_samp(h) AS h_var, min(h) AS h_min, max(h) AS h_max,
@@ -217,12 +222,12 @@ SELECT id, arg_max_null(h, pos) AS h_last, avg(h) AS h_mean, var_samp(h) AS h_va
 FROM dh GROUP BY id
 """
 
-TRACK_ZSCORE_SQL = _POINTS_SQL + """
+TRACK_ZSCORE_SQL = POINTS_SQL + """
 , m AS (SELECT *, """ + ", ".join(f"avg({a}) OVER (PARTITION BY id) AS m{a}, stddev_pop({a}) OVER (PARTITION BY id) AS s{a}"
                                   for a in "xyt") + """ FROM pts)
 SELECT id, pos, """ + ", ".join(f"CASE WHEN s{a} = 0 THEN 0.0 ELSE ({a} - m{a}) / s{a} END AS z{a}" for a in "xyt") + " FROM m"
 
-TRACK_ROBUST_SCALE_SQL = _POINTS_SQL + """
+TRACK_ROBUST_SCALE_SQL = POINTS_SQL + """
 , m AS (SELECT *, """ + ", ".join(f"avg({a}) OVER (PARTITION BY id) AS m{a}, median({a}) OVER (PARTITION BY id) AS md{a}"
                                   for a in "xyt") + """ FROM pts),
 a AS (SELECT *, """ + ", ".join(f"avg(abs({a} - m{a})) OVER (PARTITION BY id) AS ad{a}" for a in "xyt") + """ FROM m)
