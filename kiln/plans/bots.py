@@ -41,6 +41,11 @@ def stored_track_features(spark: SparkSession, root: str) -> DataFrame:
     return store.materialize(spark, f"{base}/features", build, columns=[KEY, LABEL])
 
 
+def track_feature_table(spark, root):
+    """The stored wide per-track feature table (one row per well-formed track)."""
+    return stored_track_features(spark, root)
+
+
 def _stack(spark: SparkSession, root: str, k: int = 10, seed: int = 42):
     """Out-of-fold base-model probabilities, their fold-averaged test probabilities,
     per-model CV AUC, and the meta-model's out-of-fold and test probabilities."""

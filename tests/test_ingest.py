@@ -38,3 +38,19 @@ def test_listing_text_round_trip(spark):
     assert got[2]["price"] is None and got[2]["log_price"] is None and got[2]["category_name"] is None
     assert abs(got[1]["log_price"] - 2.3978952727983707) < 1e-12
     assert back.filter(F.col("train_id") == 3).count() == 0
+
+
+def test_streaming_ingest_processes_each_file_once(spark):
+    from kiln.streaming.events import start_event_ingest
+
+    base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    schema = "userid long, action_type int, action_time long"
+    spark.createDataFrame([(1, 1, 1500000000), (2, 12, 1500000000)], schema).write.parquet(f"{base}/landing/a")
+    q = start_event_ingest(spark, f"{base}/landing/*", f"{base}/out", f"{base}/ckpt", available_now=True)
+    q.awaitTermination(120)
+    spark.createDataFrame([(3, 2, 1500000500)], schema).write.parquet(f"{base}/landing/b")
+    q = start_event_ingest(spark, f"{base}/landing/*", f"{base}/out", f"{base}/ckpt", available_now=True)
+    q.awaitTermination(120)
+    events = spark.read.parquet(f"{base}/out/events")
+    assert sorted(r["userid"] for r in events.collect()) == [1, 3]
+    assert spark.read.parquet(f"{base}/out/quarantine").count() == 1
