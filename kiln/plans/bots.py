@@ -62,15 +62,19 @@ def _stack(spark: SparkSession, root: str, k: int = 10, seed: int = 42):
         aucs.append(auc.filter(F.col("fold").isNull()).select(F.lit(name).alias("model"), "auc"))
         p = preds.select(KEY, "kind", F.col("pred").alias(name))
         level1 = p if level1 is None else level1.join(p, [KEY, "kind"])
-    level1 = level1.persist(StorageLevel.MEMORY_AND_DISK)
+    # The level-one table stands on thirty fitted models; storing it cuts that lineage
+    # before the meta-model's iterative fits read it again and again.
+    stage = output_path(spark, "bot_detection", _digest(root), "level1")
+    level1.write.mode("overwrite").parquet(stage)
+    level1 = spark.read.parquet(stage)
     labels = train.select(KEY, LABEL)
     meta_in = VectorAssembler(inputCols=list(BASES), outputCol=models.FEATURES).transform(level1)
     meta_train = meta_in.filter(F.col("kind") == "oof").join(labels, KEY)
     meta_test = meta_in.filter(F.col("kind") == "test")
     meta_preds, meta_auc = models.oof_predict(meta_train, KEY, LABEL, folds,
-                                              lambda: models.classifier("lr", LABEL, regParam=0.0), k=k)
+                                              lambda: models.classifier("lr", LABEL, regParam=0.01, maxIter=50), k=k)
     aucs.append(meta_auc.filter(F.col("fold").isNull()).select(F.lit("stack").alias("model"), "auc"))
-    final = models.classifier("lr", LABEL, regParam=0.0).fit(meta_train)
+    final = models.classifier("lr", LABEL, regParam=0.01, maxIter=50).fit(meta_train)
     test_prob = models.score_column(final.transform(meta_test)).select(KEY, F.col("score").alias("prob"))
     report = aucs[0]
     for a in aucs[1:]:
