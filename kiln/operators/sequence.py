@@ -89,8 +89,11 @@ def ordered(
     for c in lags:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
 
+    # Per-bucket size and last row come from the rows before the window: a
+    # partial aggregate, so only one small row per bucket and task is shuffled
+    # and the event rows themselves cross the network once.
     last_fields = [F.col(c) for c in dict.fromkeys(order + lags)]
-    per_bucket = local.groupBy(*keys, "_bucket").agg(
+    per_bucket = tagged.groupBy(*keys, "_bucket").agg(
         F.count(F.lit(1)).alias("_bcnt"),
         F.max(F.struct(*last_fields)).alias("_blast"),
     )
@@ -151,7 +154,7 @@ def running_total(
     tagged = df.join(F.broadcast(hot), keys, "left").withColumn("_bucket", bucket).drop("_nb", "_lo", "_hi")
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumns({f"_lc_{v}": F.coalesce(F.sum(v).over(w), F.lit(0)) for v in values})
-    totals = local.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
+    totals = tagged.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", *[F.coalesce(F.sum(f"_bt_{v}").over(wb), F.lit(0)).alias(f"_off_{v}")
                                                 for v in values])
