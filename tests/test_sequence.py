@@ -4,6 +4,7 @@ previous values or running totals."""
 import random
 
 import pandas as pd
+import pytest
 
 from kiln.operators.sequence import ordered, running_total
 
@@ -43,3 +44,26 @@ def test_running_total_matches_cumulative_sum(spark):
     exp = pd.DataFrame(rows, columns=["k", "s", "w"]).sort_values(["k", "s"])
     exp["cum_w"] = exp.groupby("k")["w"].cumsum() - exp["w"]
     assert got["cum_w"].tolist() == exp["cum_w"].tolist()
+
+
+def test_event_features_unchanged_when_a_hot_user_is_split(spark):
+    from kiln.operators import events
+
+    rnd = random.Random(5)
+    rows = [(1, rnd.randint(1, 9), 1_500_000_000 + rnd.randint(0, 40 * 86400)) for _ in range(300)]
+    rows += [(u, rnd.randint(1, 9), 1_500_000_000 + rnd.randint(0, 9 * 86400)) for u in range(2, 40) for _ in range(3)]
+    rows += rows[:10]  # exact repeated rows stay separate events
+    acts = spark.createDataFrame(rows, "userid long, action_type int, action_time long")
+
+    def run(rows_per_task):
+        seq = events.sequence(acts, rows_per_task=rows_per_task)
+        out = (events.decayed_sums(seq).join(events.gaps_since_last(seq, wide=True), "userid")
+               .join(events.edge_gaps(seq), "userid").join(events.trailing_counts(seq, wide=True), "userid"))
+        return sorted(tuple(r) for r in out.collect())
+
+    split, whole = run(25), run(1_000_000)
+    assert len(split) == len(whole)
+    for a, b in zip(split, whole):
+        for x, y in zip(a, b):
+            # sums run in a different order when a user is split, so compare floats relatively
+            assert x == pytest.approx(y, rel=1e-9, abs=1e-9) if isinstance(x, float) else x == y
