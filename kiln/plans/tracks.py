@@ -8,7 +8,6 @@ All features are map-side column expressions over each track's point array
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kiln.operators import tracks as T
 from kiln.sources.tables import read_table
