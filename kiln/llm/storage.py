@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from kiln.session import fresh_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and return it read back.
+
+    Later steps then start from files that every executor can read: nothing is
+    computed twice, and a lost executor costs only its own running tasks.
+    """
+    path = fresh_path(df.sparkSession, "llm", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
