@@ -256,7 +256,8 @@ def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
             .groupBy("bucket").applyInPandas(_match_anchors, _PARTS)
             .groupBy("chunk").applyInPandas(_by_document, "row_key long, hits binary"))
     hits = hits.groupBy("row_key").agg(F.first("hits").alias("hits"))
-    repeats = (known.join(hits, "row_key")
+    # Both joins take the same columns of all documents, so Spark shuffles the texts once.
+    repeats = (docs.join(hits, "row_key")
                .mapInPandas(_span_parts(span, block, n_buckets),
                             "bucket int, kind int, hashes binary, ids binary, keys binary, places binary")
                .groupBy("bucket").applyInPandas(_match_spans, "row_key long, repeats binary")
