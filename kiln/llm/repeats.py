@@ -152,6 +152,15 @@ def _split(keys: np.ndarray, places: np.ndarray, name: str) -> pd.DataFrame:
     return pd.DataFrame({"row_key": keys[begins], name: packed})
 
 
+def _dealt(keys: np.ndarray, places: np.ndarray, n_buckets: int) -> Iterator[tuple]:
+    """Repeats found in one task, packed into one row per bucket of documents."""
+    bucket = keys % n_buckets
+    order = np.argsort(bucket, kind="stable")
+    begins, _ = _groups(bucket[order])
+    for part in np.split(order, begins[1:]) if len(order) else []:
+        yield int(bucket[part[0]]), _planes(keys[part]), _planes(places[part].astype(np.uint32))
+
+
 def _span_parts(span: int, block: int, n_buckets: int):
     """Map task: full spans around the hits. Of equal ones only those of the
     smallest document stay open; the others are repeats already."""
@@ -162,9 +171,7 @@ def _span_parts(span: int, block: int, n_buckets: int):
         starts, run_of = _groups(hashes[order])
         repeated = np.zeros(len(order), dtype=bool)
         repeated[order] = ids[order] > ids[order[starts]][run_of]
-        out = []
-        for key, part in _split(keys[repeated], places[repeated], "places").itertuples(index=False):
-            out.append((key % n_buckets, 2, None, None, _planes(np.array([key])), part))
+        out = [(b, 2, None, None, *packed) for b, *packed in _dealt(keys[repeated], places[repeated], n_buckets)]
         open_ = np.flatnonzero(~repeated)
         bucket = _buckets(hashes[open_], n_buckets)
         open_ = open_[np.argsort(bucket, kind="stable")]
@@ -201,19 +208,28 @@ def _span_parts(span: int, block: int, n_buckets: int):
     return run
 
 
-def _match_spans(frame: pd.DataFrame) -> pd.DataFrame:
-    """One bucket of spans: those that also start in a document with a smaller id."""
-    done, parts = frame[frame.kind == 2], frame[frame.kind == 0]
-    out = [pd.DataFrame({"row_key": [_values(x, "<i8")[0] for x in done["keys"]], "repeats": done.places})]
-    if len(parts):
-        hashes, ids, keys, places = (np.concatenate([_values(x, kind) for x in parts[c]]) for c, kind in
-                                     (("hashes", "<u8"), ("ids", "<i8"), ("keys", "<i8"), ("places", "<u4")))
-        order = np.lexsort((ids, hashes))
-        starts, run_of = _groups(hashes[order])
-        later = order[ids[order] > ids[order[starts]][run_of]]
-        later = later[np.argsort(keys[later], kind="stable")]
-        out.append(_split(keys[later], places[later], "repeats"))
-    return pd.concat(out)
+def _match_spans(n_buckets: int):
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        """One bucket of spans: those that also start in a document with a smaller id."""
+        done, parts = frame[frame.kind == 2], frame[frame.kind == 0]
+        out = list(zip(done.bucket, done["keys"], done.places))
+        if len(parts):
+            hashes, ids, keys, places = (np.concatenate([_values(x, kind) for x in parts[c]]) for c, kind in
+                                         (("hashes", "<u8"), ("ids", "<i8"), ("keys", "<i8"), ("places", "<u4")))
+            order = np.lexsort((ids, hashes))
+            starts, run_of = _groups(hashes[order])
+            later = order[ids[order] > ids[order[starts]][run_of]]
+            out += _dealt(keys[later], places[later], n_buckets)
+        return pd.DataFrame(out, columns=["bucket", "keys", "places"])
+
+    return run
+
+
+def _merge(frame: pd.DataFrame) -> pd.DataFrame:
+    """All repeats of one bucket of documents, as one row per document."""
+    keys, places = (np.concatenate([_values(x, kind) for x in frame[c]]) for c, kind in (("keys", "<i8"), ("places", "<u4")))
+    order = np.argsort(keys, kind="stable")
+    return _split(keys[order], places[order], "repeats")
 
 
 def _cut(span: int):
@@ -222,10 +238,9 @@ def _cut(span: int):
         if repeats is None:
             return len(words), 0, b" ".join(words).decode("utf-8")
         edges = np.zeros(len(words) + 1, dtype=np.int64)
-        for part in repeats:
-            places = _values(part, "<u4").astype(np.int64)
-            np.add.at(edges, places, 1)
-            np.add.at(edges, places + span, -1)
+        places = _values(repeats, "<u4").astype(np.int64)
+        np.add.at(edges, places, 1)
+        np.add.at(edges, places + span, -1)
         keep = np.cumsum(edges[:-1]) == 0
         return len(words), int(len(words) - keep.sum()), b" ".join(compress(words, keep)).decode("utf-8")
 
@@ -260,7 +275,7 @@ def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
     repeats = (docs.join(hits, "row_key")
                .mapInPandas(_span_parts(span, block, n_buckets),
                             "bucket int, kind int, hashes binary, ids binary, keys binary, places binary")
-               .groupBy("bucket").applyInPandas(_match_spans, "row_key long, repeats binary")
-               .groupBy("row_key").agg(F.collect_list("repeats").alias("repeats")))
+               .groupBy("bucket").applyInPandas(_match_spans(n_buckets), "bucket int, keys binary, places binary")
+               .groupBy("bucket").applyInPandas(_merge, "row_key long, repeats binary"))
     return docs.join(repeats, "row_key", "left").mapInPandas(
         _cut(span), "doc_id long, n_words long, n_removed long, kept_text string")
