@@ -171,15 +171,19 @@ def _span_parts(span: int, block: int, n_buckets: int):
         starts, run_of = _groups(hashes[order])
         repeated = np.zeros(len(order), dtype=bool)
         repeated[order] = ids[order] > ids[order[starts]][run_of]
-        out = [(b, 2, None, None, *packed) for b, *packed in _dealt(keys[repeated], places[repeated], n_buckets)]
+        out = [(b, 2, None, None, *packed, None) for b, *packed in _dealt(keys[repeated], places[repeated], n_buckets)]
         open_ = np.flatnonzero(~repeated)
         bucket = _buckets(hashes[open_], n_buckets)
         open_ = open_[np.argsort(bucket, kind="stable")]
         cuts = np.searchsorted(np.sort(bucket), np.arange(n_buckets + 1))
         for b in np.flatnonzero(np.diff(cuts)):
             part = open_[cuts[b]:cuts[b + 1]]
-            out.append((b, 0, _planes(hashes[part]), _planes(ids[part]), _planes(keys[part]), _planes(places[part])))
-        return pd.DataFrame(out, columns=["bucket", "kind", "hashes", "ids", "keys", "places"])
+            # Spans of one document stand side by side, so its id and key are sent once.
+            begins, _ = _groups(keys[part])
+            sizes = np.diff(np.append(begins, len(part))).astype(np.uint32)
+            out.append((b, 0, _planes(hashes[part]), _planes(ids[part][begins]), _planes(keys[part][begins]), _planes(places[part]),
+                        _planes(sizes)))
+        return pd.DataFrame(out, columns=["bucket", "kind", "hashes", "ids", "keys", "places", "sizes"])
 
     def run(frames):
         held, size = ([], [], [], []), 0
@@ -214,8 +218,9 @@ def _match_spans(n_buckets: int):
         done, parts = frame[frame.kind == 2], frame[frame.kind == 0]
         out = list(zip(done.bucket, done["keys"], done.places))
         if len(parts):
-            hashes, ids, keys, places = (np.concatenate([_values(x, kind) for x in parts[c]]) for c, kind in
-                                         (("hashes", "<u8"), ("ids", "<i8"), ("keys", "<i8"), ("places", "<u4")))
+            hashes, ids, keys, places, sizes = (np.concatenate([_values(x, kind) for x in parts[c]]) for c, kind in (
+                ("hashes", "<u8"), ("ids", "<i8"), ("keys", "<i8"), ("places", "<u4"), ("sizes", "<u4")))
+            ids, keys = np.repeat(ids, sizes), np.repeat(keys, sizes)
             order = np.lexsort((ids, hashes))
             starts, run_of = _groups(hashes[order])
             later = order[ids[order] > ids[order[starts]][run_of]]
@@ -274,7 +279,7 @@ def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
     # Both joins take the same columns of all documents, so Spark shuffles the texts once.
     repeats = (docs.join(hits, "row_key")
                .mapInPandas(_span_parts(span, block, n_buckets),
-                            "bucket int, kind int, hashes binary, ids binary, keys binary, places binary")
+                            "bucket int, kind int, hashes binary, ids binary, keys binary, places binary, sizes binary")
                .groupBy("bucket").applyInPandas(_match_spans(n_buckets), "bucket int, keys binary, places binary")
                .groupBy("bucket").applyInPandas(_merge, "row_key long, repeats binary"))
     return docs.join(repeats, "row_key", "left").mapInPandas(
