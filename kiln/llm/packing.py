@@ -37,7 +37,7 @@ class Tokeniser:
     memory from task to task.
     """
 
-    _REMEMBERED = 1_000_000
+    _REMEMBERED = 1_500_000
     _LONGEST = 40
 
     def __init__(self, path: str):
@@ -62,7 +62,7 @@ class Tokeniser:
             self._forget()
         # A full stop or comma after a letter is a token of its own; apart, the word is known from elsewhere.
         split = [re.sub(rb"([a-z])([.,])(?=\s)", rb"\1 \2", t.encode("utf-8").lower()).split() for t in texts]
-        whole = {i for i, (t, runs) in enumerate(zip(texts, split)) if "<|" in t or any(len(r) > self._LONGEST for r in runs)}
+        whole = {i for i, (t, runs) in enumerate(zip(texts, split)) if "<|" in t or max(map(len, runs), default=0) > self._LONGEST}
         runs = [r for i, part in enumerate(split) if i not in whole for r in part]
         self._learn(runs)
         rows = np.fromiter(map(self._known.__getitem__, runs), np.int64, len(runs))
