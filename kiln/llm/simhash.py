@@ -118,8 +118,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     keyed = prints.select("node", "fingerprint", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(_keys(distance))])).alias("key"))
     edges = keyed.repartition("key").sortWithinPartitions("key").mapInPandas(_near_pairs(distance), "a long, b long")
-    same = rows.where("doc_id is not null").join(prints, "fingerprint")
-    repeated = same.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).select("a", "b")
+    # Ids that stand at several texts tie their groups together; there are few, so no large group is joined here.
+    several = rows.groupBy("doc_id").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a != b")
+    repeated = rows.join(several.select("doc_id"), "doc_id").join(prints, "fingerprint").selectExpr("doc_id a", "node b")
     found = connected_components(edges.unionByName(repeated))
     groups = prints.join(found, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))

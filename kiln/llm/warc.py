@@ -177,4 +177,5 @@ def read_archives(spark, folder: str) -> DataFrame:
     ``html`` is null for revisits; ``refers_to`` names the page that holds it.
     """
     files = spark.read.parquet(f"{folder}/manifest").select("file")
-    return files.repartition("file").mapInPandas(_read(folder), RECORD)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, "file").mapInPandas(_read(folder), RECORD)

@@ -55,6 +55,12 @@ def test_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_an_id_at_several_texts_ties_their_groups(spark):
+    rows = [(1, "a b c d"), (5, "a b c d"), (5, "e f g h i"), (7, "e f g h i"), (5, "x y z"), (8, "x y z"), (9, "none of these")]
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 1, 5: 1, 7: 1, 8: 1, 9: 9}
+
+
 def test_rows_without_id_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (2, "a b c d")], "doc_id long, text string")
     assert sorted((r.doc_id, r.component_id) for r in near_duplicates(docs).collect() if r.doc_id) == [(2, 2)]
