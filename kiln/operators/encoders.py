@@ -13,10 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Upper bound on distinct values brought to the driver to build one-hot
-#: columns; beyond it the column is not a category.
-MAX_CATEGORIES = 10_000
-
 
 def fit_sorted_codes(df: DataFrame, col: str, clean: Column | None = None) -> DataFrame:
     """Dictionary ``(value, code)``: 0-based rank of each distinct non-NULL
@@ -33,36 +29,33 @@ def apply_codes(df: DataFrame, value: Column, codes: DataFrame, name: str, missi
     return joined.withColumn(name, F.coalesce(F.col(name), F.lit(missing)).cast("int")).drop("_value")
 
 
-def category_values(df: DataFrame, cols: Sequence[str], limit: int = MAX_CATEGORIES) -> dict[str, list]:
-    """Distinct non-NULL values of each column, sorted. One bounded job; raises
-    when a column has more than ``limit`` values."""
+def _stacked(df: DataFrame, cols: Sequence[str], *keep: str) -> DataFrame:
+    """One row per row and column of ``cols``, its value as text."""
     parts = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in cols)
-    long = df.select(F.expr(f"stack({len(cols)}, {parts}) AS (col, value)")).filter(F.col("value").isNotNull())
-    counts = long.groupBy("col").agg(F.count_distinct("value").alias("k")).collect()
-    for r in counts:
-        if r["k"] > limit:
-            raise ValueError(f"column {r['col']} has {r['k']} distinct values, more than {limit}")
-    rows = long.distinct().collect()
+    return df.select(*keep, F.expr(f"stack({len(cols)}, {parts}) AS (col, value)"))
+
+
+def category_values(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
+    """Distinct non-NULL values of each column, sorted, to name wide columns after."""
+    rows = _stacked(df, cols).filter(F.col("value").isNotNull()).distinct().collect()
     out: dict[str, list] = {c: [] for c in cols}
     for r in rows:
         out[r["col"]].append(r["value"])
     return {c: sorted(v) for c, v in out.items()}
 
 
-def one_hot_long(df: DataFrame, key: str, values: dict[str, list], null_category: bool = True) -> DataFrame:
+def one_hot_long(df: DataFrame, key: str, cols: Sequence[str], null_category: bool = True) -> DataFrame:
     """One row per entity, column and category: ``flag`` is 1 where the row's
     value equals the category. With ``null_category`` a ``'nan'`` category
-    flags NULL. Built per row with an array of structs, so no join is needed."""
-    entries = []
-    for c, vals in values.items():
-        v = F.col(c).cast("string")
-        for val in vals:
-            entries.append(F.struct(F.lit(c).alias("col"), F.lit(val).alias("value"),
-                                    F.coalesce((v == F.lit(val)).cast("int"), F.lit(0)).alias("flag")))
-        if null_category:
-            entries.append(F.struct(F.lit(c).alias("col"), F.lit("nan").alias("value"),
-                                    v.isNull().cast("int").alias("flag")))
-    return df.select(key, F.explode(F.array(*entries)).alias("e")).select(key, "e.col", "e.value", "e.flag")
+    flags NULL. The categories stay a table with one row per column, however
+    many there are; it is no larger than a single entity's output."""
+    long = _stacked(df, cols, key)
+    categories = long.groupBy("col").agg(F.collect_set("value").alias("values"))
+    if null_category:
+        categories = categories.withColumn("values", F.array_append("values", F.lit(None).cast("string")))
+    return (long.join(F.broadcast(categories), "col").select(key, "col", "value", F.explode("values").alias("category"))
+            .select(key, "col", F.coalesce("category", F.lit("nan")).alias("value"),
+                    F.col("value").eqNullSafe(F.col("category")).cast("int").alias("flag")))
 
 
 def one_hot_wide(df: DataFrame, values: dict[str, list], null_category: bool = True, drop: bool = True) -> DataFrame:

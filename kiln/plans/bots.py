@@ -129,9 +129,9 @@ def expand_labels_of(labelled: DataFrame, unlabelled: DataFrame, zeros: DataFram
 def expand_labels(spark, root, low: float = 0.1, high: float = 0.9):
     """Training labels plus confidently scored tracks: probability of human at most
     ``low`` become bots (0), at least ``high`` humans (1)."""
-    feats = stored_track_features(spark, root).select(KEY, LABEL)
+    rows = read_table(spark, root, "mouse_tracks", [KEY, LABEL])
     probs = scored_tracks(spark, root)
-    return expand_labels_of(feats.filter(F.col(LABEL).isNotNull()), feats.filter(F.col(LABEL).isNull()),
+    return expand_labels_of(rows.filter(F.col(LABEL).isNotNull()), rows.filter(F.col(LABEL).isNull()),
                             probs.filter(F.col("prob") <= low), probs.filter(F.col("prob") >= high))
 
 

@@ -7,6 +7,8 @@ join, so joins only ever see one row per applicant on the child side.
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,14 @@ def applications(spark: SparkSession, root: str) -> DataFrame:
 
 # --- applications ------------------------------------------------------------------------------
 
+def without_sentinel(app: DataFrame) -> DataFrame:
+    """Turn the no-date sentinel into NULL."""
+    return app.withColumn("days_employed", F.nullif(F.col("days_employed").cast("double"), F.lit(float(NO_DATE))))
+
+
 def clean_applications(app: DataFrame) -> DataFrame:
     """Drop unknown gender (NULL survives) and turn the no-date sentinel into NULL."""
-    return app.filter(null_safe_ne("code_gender", "XNA")).withColumn(
-        "days_employed", F.nullif(F.col("days_employed").cast("double"), F.lit(float(NO_DATE))))
+    return without_sentinel(app.filter(null_safe_ne("code_gender", "XNA")))
 
 
 def core_ratios(app: DataFrame) -> list:
@@ -77,50 +83,19 @@ SELECT a.sk_id_curr, CAST(a.days_employed AS DOUBLE) AS days_employed,
 FROM a JOIN e USING (sk_id_curr)
 """
 
-#: Log-ratio features ``ln(numerator / (denominator + shift))``: name, numerator,
-#: denominator, shift. Undefined values (non-positive ratio, zero divisor) are NULL.
-LOG_RATIOS = [
-    ("credit_to_annuity", "amt_credit", "amt_annuity", 0),
-    ("credit_to_goods", "amt_credit", "amt_goods_price", 0),
-    ("income_per_child", "amt_income_total", "cnt_children", 1),
-    ("employ_to_birth", "days_employed", "days_birth", 0),
-    ("annuity_to_income", "amt_annuity", "amt_income_total", 1),
-    ("car_to_birth", "own_car_age", "days_birth", 0),
-    ("car_to_employ", "own_car_age", "days_employed", 0),
-    ("phone_to_birth", "days_last_phone_change", "days_birth", 0),
-    ("phone_to_employ", "days_last_phone_change", "days_employed", 0),
-    ("credit_to_income", "amt_credit", "amt_income_total", 0),
-    ("income_to_birth", "amt_income_total", "days_birth", 0),
-    ("registration_to_birth", "days_registration", "days_birth", 0),
-    ("publish_to_birth", "days_id_publish", "days_birth", 0),
-    ("credit_to_birth", "amt_credit", "days_birth", 0),
-    ("annuity_to_birth", "amt_annuity", "days_birth", 0),
-    ("income_to_employ", "amt_income_total", "days_employed", 0),
-    ("registration_to_employ", "days_registration", "days_employed", 0),
-    ("publish_to_employ", "days_id_publish", "days_employed", 0),
-    ("credit_to_employ", "amt_credit", "days_employed", 0),
-    ("annuity_to_employ", "amt_annuity", "days_employed", 0),
-    ("ext_1_to_mean", "ext_source_1", "_ext_mean", 0),
-    ("ext_2_to_mean", "ext_source_2", "_ext_mean", 0),
-    ("ext_3_to_mean", "ext_source_3", "_ext_mean", 0),
-    ("annuity_to_goods", "amt_annuity", "amt_goods_price", 0),
-    ("income_to_goods", "amt_income_total", "amt_goods_price", 0),
-    ("registration_to_publish", "days_registration", "days_id_publish", 0),
-    ("income_to_phone", "amt_income_total", "days_last_phone_change", 0),
-    ("credit_to_phone", "amt_credit", "days_last_phone_change", 0),
-    ("annuity_to_phone", "amt_annuity", "days_last_phone_change", 0),
-    ("goods_to_phone", "amt_goods_price", "days_last_phone_change", 0),
-]
+#: Columns whose ratios can mean something: money, spans of days, outside scores.
+AMOUNTS = ["amt_income_total", "amt_credit", "amt_annuity", "amt_goods_price"]
+SPANS = ["days_birth", "days_employed", "days_registration", "days_id_publish", "days_last_phone_change"]
+
+#: Every pair within a group, and money by age and by time in the job.
+LOG_RATIOS = [*combinations(AMOUNTS, 2), *combinations(SPANS, 2), *combinations(EXT, 2), *product(AMOUNTS, SPANS[:2])]
 
 
 def log_ratio_columns(app: DataFrame) -> list:
-    """The :data:`LOG_RATIOS` columns plus ``log_ext_mean`` (log of the row mean of
-    the external scores) and ``ext_product``; ``app`` must carry ``_ext_mean``."""
-    cols = [safe_ln(safe_div(F.col(a), F.col(b) + k if k else F.col(b))).alias(f"log_{name}")
-            for name, a, b, k in LOG_RATIOS]
-    cols.append(safe_ln("_ext_mean").alias("log_ext_mean"))
-    cols.append((F.col("ext_source_1") * F.col("ext_source_2") * F.col("ext_source_3")).alias("ext_product"))
-    return cols
+    """``log_<a>_by_<b>`` for each pair of :data:`LOG_RATIOS`, from the sizes of both values (days
+    count backwards), and ``log_ext_mean``; NULL where a value is missing or zero. ``app`` must carry ``_ext_mean``."""
+    cols = [safe_ln(safe_div(F.abs(F.col(a)), F.abs(F.col(b)))).alias(f"log_{a}_by_{b}") for a, b in LOG_RATIOS]
+    return [*cols, safe_ln("_ext_mean").alias("log_ext_mean")]
 
 
 def with_ext_mean(app: DataFrame) -> DataFrame:
@@ -134,13 +109,8 @@ def log_ratio_features(spark, root):
 
 
 def _log_ratio_sql() -> str:
-    parts = []
-    for name, a, b, k in LOG_RATIOS:
-        b_sql = "m" if b == "_ext_mean" else b
-        den = f"({b_sql} + {k})" if k else b_sql
-        parts.append(f"CASE WHEN {den} <> 0 AND {a} / {den} > 0 THEN ln({a} / {den}) END AS log_{name}")
+    parts = [f"CASE WHEN {a} <> 0 AND {b} <> 0 THEN ln(abs({a}) / abs({b})) END AS log_{a}_by_{b}" for a, b in LOG_RATIOS]
     parts.append("CASE WHEN m > 0 THEN ln(m) END AS log_ext_mean")
-    parts.append("ext_source_1 * ext_source_2 * ext_source_3 AS ext_product")
     return ("WITH a AS (SELECT * REPLACE (CASE WHEN days_employed = 365243 THEN NULL ELSE days_employed END AS days_employed), "
             "list_avg(list_filter([ext_source_1, ext_source_2, ext_source_3], lambda x: x IS NOT NULL)) AS m "
             "FROM loan_applications WHERE code_gender IS DISTINCT FROM 'XNA') SELECT sk_id_curr, "
@@ -170,8 +140,7 @@ FROM loan_applications a LEFT JOIN m ON m.organization_type IS NOT DISTINCT FROM
 def one_hot(spark, root):
     """Long-form one-hot flags of the application's string columns, with a 'nan' category."""
     app = applications(spark, root).select(KEY, *CATEGORICAL)
-    values = encoders.category_values(app, CATEGORICAL)
-    return encoders.one_hot_long(app, KEY, values, null_category=True)
+    return encoders.one_hot_long(app, KEY, CATEGORICAL, null_category=True)
 
 
 ONE_HOT_SQL = " UNION ALL ".join(
@@ -404,10 +373,10 @@ FROM t CROSS JOIN v LEFT JOIN c ON c.sk_id_curr = t.sk_id_curr AND c.credit_type
 # --- the wide table ------------------------------------------------------------------------------
 
 def credit_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """One wide row per application (gender XNA removed): cleaned columns, ratios,
+    """One wide row per application, those of unknown gender included: cleaned columns, ratios,
     log ratios, organisation income, one-hot flags and the five child roll-ups.
     ``target`` is carried through for training and is never a feature."""
-    app = with_ext_mean(clean_applications(applications(spark, root)))
+    app = with_ext_mean(without_sentinel(applications(spark, root)))
     values = encoders.category_values(app, CATEGORICAL)
     med = app.groupBy("organization_type").agg(F.median("amt_income_total").alias("org_income_median"))
     base = app.join(med, "organization_type", "left")

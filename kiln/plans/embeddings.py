@@ -16,17 +16,15 @@ USER = travel.USER
 
 
 def learn_type_vectors(sequences: DataFrame, size: int = 300, window: int = 2, seed: int = 42,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int = 8) -> DataFrame:
     """Skip-gram vectors per token from ``types`` sentences: ``(token, vector)``.
 
-    Training is split over ``partitions`` tasks (default: the session's
-    parallelism) whose models MLlib averages, so no single task trains on
-    the whole corpus.
+    Training is split over ``partitions`` tasks whose models MLlib averages, so
+    no single task trains on the whole corpus. The number is part of the
+    model's definition and doesn't follow the size of the cluster.
     """
-    spark = sequences.sparkSession
-    parts = partitions or max(1, spark.sparkContext.defaultParallelism)
     w2v = Word2Vec(vectorSize=size, windowSize=window, minCount=1, seed=seed, inputCol="types",
-                   outputCol="_v", numPartitions=parts, maxIter=1)
+                   outputCol="_v", numPartitions=partitions, maxIter=1)
     model = w2v.fit(sequences.select("types"))
     return model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
 

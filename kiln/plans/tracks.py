@@ -8,8 +8,10 @@ All features are map-side column expressions over each track's point array
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln.operators import tracks as T
+from kiln.session import fresh_path
 from kiln.sources.tables import read_table
 
 
@@ -20,8 +22,20 @@ def parsed_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def track_parse(spark, root):
-    """One row per point of every well-formed track (malformed tracks are left out)."""
-    return T.points(parsed_tracks(spark, root))
+    """One row per point of every well-formed track, from the typed table that this job writes.
+    The ids of malformed tracks are written beside it, as ``quarantine``."""
+    out = fresh_path(spark, "tracks")
+    parsed = T.parse_tracks(read_table(spark, root, "mouse_tracks", ["id", "trajectory", "aim", "label"]))
+    T.malformed(parsed).write.parquet(f"{out}/quarantine")
+    T.points(T.well_formed(parsed)).write.parquet(f"{out}/points")
+    return spark.read.parquet(f"{out}/points")
+
+
+def padded_track_points(spark, root, length: int = 300):
+    """Every track as ``length`` points [x, y, t] in file order: cut there, or filled up with zeros."""
+    own = F.transform("points", lambda p: F.array(p["x"], p["y"], p["t"]))
+    rest = F.array_repeat(F.array(*[F.lit(0.0)] * 3), length)
+    return parsed_tracks(spark, root).select("id", "label", F.slice(F.concat(own, rest), 1, length).alias("points"))
 
 
 def track_axis_stats(spark, root):

@@ -8,10 +8,12 @@ tables by name, and the tests compare the two.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators import encoders, events, relational
+from kiln.operators import encoders, events, relational, sequence
 from kiln.sources.tables import read_table
 
 USER, TYPE, TIME = events.USER, events.TYPE, events.TIME
@@ -603,3 +605,59 @@ t AS (SELECT c.userid, max(c.action_type) AS prior_type FROM c JOIN b ON b.useri
 SELECT l.userid, l.last_order, b.prior_time, CAST(t.prior_type AS INTEGER) AS prior_type
 FROM l LEFT JOIN b USING (userid) LEFT JOIN t USING (userid)
 """
+
+
+def traveller_overview(spark, root):
+    """One row per user found in any travel table: how much each table holds of them, and their first and last city.
+
+    Every source is reduced to one row per user before the five meet in one aggregate.
+    """
+    city = F.when(F.col("city").isNotNull(), F.struct("order_time", "orderid", "city"))
+    parts = [
+        actions(spark, root).groupBy(USER).agg(F.count(F.lit(1)).alias("events")),
+        distinct_orders(spark, root, ("userid", "orderid", "order_time", "city")).groupBy(USER).agg(
+            F.count(F.lit(1)).alias("orders"), F.min(city).alias("first"), F.max(city).alias("last")),
+        read_table(spark, root, "user_comments", [USER]).groupBy(USER).agg(F.count(F.lit(1)).alias("reviews")),
+        read_table(spark, root, "user_profiles", [USER]).withColumn("has_profile", F.lit(True)),
+        read_table(spark, root, "order_future", [USER]).withColumn("has_label_row", F.lit(True)),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.groupBy(USER).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("events", "orders", "reviews")],
+        *[F.coalesce(F.max(c), F.lit(False)).alias(c) for c in ("has_profile", "has_label_row")],
+        F.min("first")["city"].alias("first_city"), F.max("last")["city"].alias("last_city"))
+
+
+TRAVELLER_OVERVIEW_SQL = """
+WITH u AS (SELECT userid FROM user_actions UNION SELECT userid FROM order_history UNION SELECT userid FROM user_comments
+           UNION SELECT userid FROM user_profiles UNION SELECT userid FROM order_future)
+SELECT userid,
+       (SELECT count(*) FROM user_actions a WHERE a.userid = u.userid) AS events,
+       (SELECT count(DISTINCT orderid) FROM order_history o WHERE o.userid = u.userid) AS orders,
+       (SELECT count(*) FROM user_comments c WHERE c.userid = u.userid) AS reviews,
+       userid IN (SELECT userid FROM user_profiles) AS has_profile, userid IN (SELECT userid FROM order_future) AS has_label_row,
+       (SELECT arg_min(city, (order_time, orderid)) FROM order_history o WHERE o.userid = u.userid AND city IS NOT NULL) AS first_city,
+       (SELECT arg_max(city, (order_time, orderid)) FROM order_history o WHERE o.userid = u.userid AND city IS NOT NULL) AS last_city
+FROM u
+"""
+
+
+def user_sessions(spark, root, pause: int = 1800):
+    """A user's visits: events with at most ``pause`` seconds between them, and the furthest funnel step of each.
+
+    Visits are numbered by a running total of long gaps that is split for heavy users like the ranks themselves.
+    """
+    rows = seq(spark, root).select(USER, "pos", "action_type", "action_time",
+                                   F.coalesce((F.col("gap") > pause).cast("int"), F.lit(0)).alias("fresh"))
+    rows = sequence.running_total(rows, [USER], ["pos"], "pos", ["fresh"])
+    return (rows.groupBy(USER, (F.col("cum_fresh") + F.col("fresh") + 1).cast("int").alias("session"))
+            .agg(F.min("action_time").alias("started"), F.max("action_time").alias("ended"), F.count(F.lit(1)).alias("events"),
+                 F.coalesce(F.max(F.when(F.col("action_type").between(5, 9), F.col("action_type"))), F.lit(0)).alias("stage")))
+
+
+USER_SESSIONS_SQL = _SEQ_SQL + """,
+v AS (SELECT *, 1 + sum(CASE WHEN gap > 1800 THEN 1 ELSE 0 END) OVER (PARTITION BY userid ORDER BY pos) AS session FROM s)
+SELECT userid, CAST(session AS INTEGER) AS session, min(action_time) AS started, max(action_time) AS ended, count(*) AS events,
+       coalesce(max(action_type) FILTER (WHERE action_type BETWEEN 5 AND 9), 0) AS stage
+FROM v GROUP BY userid, session
+"""

@@ -30,8 +30,7 @@ def test_category_shares_sum_to_one(spark):
 
 def test_one_hot_long_flags_sum_to_one(spark):
     df = spark.createDataFrame([(1, "x"), (2, None), (3, "y")], "k long, c string")
-    vals = encoders.category_values(df, ["c"])
-    got = encoders.one_hot_long(df, "k", vals).groupBy("k").agg(F.sum("flag").alias("s")).collect()
+    got = encoders.one_hot_long(df, "k", ["c"]).groupBy("k").agg(F.sum("flag").alias("s")).collect()
     assert all(r["s"] == 1 for r in got) and len(got) == 3
 
 
