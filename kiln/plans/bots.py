@@ -30,7 +30,7 @@ def _digest(root: str) -> str:
 def stored_track_features(spark: SparkSession, root: str) -> DataFrame:
     """One wide feature row per well-formed track, stored in the shared folder; malformed
     tracks are written to a quarantine table beside it."""
-    base = output_path(spark, "track_features", _digest(root))
+    base = output_path(spark, "track_features", store.fingerprint(spark, root))
 
     def build():
         raw = read_table(spark, root, "mouse_tracks", ["id", "trajectory", "aim", "label"])

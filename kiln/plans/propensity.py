@@ -4,7 +4,7 @@ stored copy, and the fold-averaged score.
 The wide table joins one-row-per-user blocks on ``userid``. Every block is a
 grouped aggregate keyed by ``userid``, so the joins meet inputs that are
 already hash-partitioned on that key; the ordered event sequence is built
-once and shared by all sequence blocks.
+and stored once, and all event blocks read it from there.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ def _prefixed(df: DataFrame, prefix: str, key: str = USER) -> DataFrame:
 def user_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """One wide behaviour row per ``order_future`` user: event-sequence, order,
     review and profile features; ``label`` is the purchase label (NULL to score)."""
-    acts = travel.actions(spark, root)
-    seq = events.sequence(acts)
+    seq = store.stored(events.sequence(travel.actions(spark, root)), "event_sequence")
+    acts = seq.select(USER, events.TYPE, events.TIME)
     nth = events.nth_events(seq)
     blocks = {
         "gap": events.gap_stats(seq),
@@ -79,7 +79,7 @@ def _digest(root: str) -> str:
 
 def stored_user_features(spark: SparkSession, root: str) -> DataFrame:
     """The user feature table stored in the shared folder, built only when missing or incomplete."""
-    path = output_path(spark, "user_features", _digest(root))
+    path = output_path(spark, "user_features", store.fingerprint(spark, root))
     return store.materialize(spark, path, lambda: user_feature_table(spark, root), columns=[USER, LABEL])
 
 

@@ -9,10 +9,13 @@ whole feature pipeline.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kiln.session import fresh_path
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -47,6 +50,27 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     return spark.read.parquet(path)
 
 
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A short digest of the names, sizes and change times of a folder's tables.
+
+    As part of a stored table's path it makes changed inputs lead to a new table.
+    """
+    fs, p = _fs(spark, folder)
+    tables = [(s.getPath().getName(), s.getModificationTime(), fs.getContentSummary(s.getPath()).getLength()) for s in fs.listStatus(p)]
+    return hashlib.sha1(repr((folder, sorted(tables))).encode()).hexdigest()[:12]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared one and return it read back.
+
+    Later steps then start from files that every executor can read: nothing is
+    computed twice, and a lost executor costs only its own running tasks.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV with a header (replacing earlier output) and return it read back."""
     df.write.mode("overwrite").option("header", "true").csv(path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kiln.functions.moments import array_moments
 from kiln.operators import encoders, rollups
 from kiln.plans.embeddings import pool_sequences
+from kiln.session import fresh_path
 from kiln.sources import store
 
 
@@ -52,3 +53,12 @@ def test_materialize_builds_once(spark):
     assert store.materialize(spark, path, build, columns=["id"]).count() == 5
     assert store.materialize(spark, path, build, columns=["id"]).count() == 5
     assert len(calls) == 1
+
+
+def test_changed_inputs_change_the_fingerprint(spark):
+    folder = fresh_path(spark, "inputs")
+    spark.range(5).write.parquet(f"{folder}/a.parquet")
+    before = store.fingerprint(spark, folder)
+    assert store.fingerprint(spark, folder) == before
+    spark.range(5).write.mode("append").parquet(f"{folder}/a.parquet")
+    assert store.fingerprint(spark, folder) != before
