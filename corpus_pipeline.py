@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm import mixture, packing, secret_scan, simhash, toxicity
 from kiln.llm.jobs import word_vocabulary
-from kiln.llm.storage import stored
+from kiln.sources.store import stored
 from kiln.sources.tables import read_table
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.ranks import hash_slice, running_total, slices
-from kiln.llm.storage import stored
+from kiln.sources.store import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.storage import stored
+from kiln.sources.store import stored
 from kiln.llm.vectors import directions, usable
 
 #: Vectors that the upper cells are fitted on, at most; all vectors are indexed.

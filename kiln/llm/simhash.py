@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.groups import Forest, connected_components, whole_groups
-from kiln.llm.storage import stored
+from kiln.sources.store import stored
 from kiln.llm.words import pieces
 
 SEED = 42

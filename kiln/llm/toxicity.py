@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.llm.storage import stored
+from kiln.sources.store import stored
 from kiln.llm.words import mix, pieces
 
 ORDERS = (3, 4, 5)
