@@ -5,19 +5,20 @@ have it. Texts link when their fingerprints differ in few bits.
 
 Candidates come from pigeonholes: with the 64 bits in six blocks, three flipped
 bits leave three blocks equal, so every pair to be found shares one of twenty
-keys of 32 bits. Distances to a table of reference fingerprints then discard
+keys of 32 bits; keys that very many share are made finer. Distances to a table of reference fingerprints then discard
 most candidates, since two fingerprints within ``d`` bits of each other differ
 by at most ``d`` in their distance to any third. What is left is verified.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.groups import Forest, connected_components, whole_groups
@@ -25,6 +26,8 @@ from kiln.sources.store import stored
 from kiln.llm.words import pieces
 
 SEED = 42
+#: Fingerprints that may share a key before finer keys divide them.
+GROUP_ROWS = 50_000
 PIVOTS = np.random.Generator(np.random.PCG64(3)).integers(0, 1 << 64, 24, dtype=np.uint64)
 
 
@@ -63,12 +66,37 @@ def _fingerprint_rows(shingle: int):
     return run
 
 
-def _keys(distance: int) -> list[int]:
-    """Bit masks of which any two fingerprints within ``distance`` bits agree on one."""
-    edges = np.linspace(0, 64, 2 * distance + 1).round().astype(int)
-    blocks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:])]
-    masks = [sum(part) for part in combinations(blocks, len(blocks) - distance)] if distance else [(1 << 64) - 1]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+def _masks(distance: int, bits: Sequence[int] = range(64)) -> list[int]:
+    """Masks over ``bits`` of which any two fingerprints that differ in at most ``distance`` of them agree on one."""
+    blocks = [sum(1 << int(b) for b in part) for part in np.array_split(bits, max(1, 2 * distance))]
+    return [sum(chosen) for chosen in combinations(blocks, max(1, len(blocks) - distance))]
+
+
+def _finer(mask: int, distance: int) -> list[int]:
+    """Masks that also hold half of the bits that ``mask`` leaves out, and find the same pairs together."""
+    return [mask | more for more in _masks(distance, [b for b in range(64) if not mask >> b & 1])]
+
+
+def _signed(masks: list[int]) -> Column:
+    return F.array(*[F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks])
+
+
+def _keyed(prints: DataFrame, distance: int, group_rows: int) -> DataFrame:
+    """Every fingerprint once per key under which its near ones are found.
+
+    A key that more than ``group_rows`` fingerprints share is replaced by finer
+    ones. For up to three bits these fix at least 46 of the 64, so that at most
+    262,144 different fingerprints can meet in one group, however large the corpus is.
+    """
+    masks = _masks(distance)
+    keyed = prints.select("node", "fingerprint", F.posexplode(_signed(masks)).alias("place", "mask")).withColumn(
+        "key", F.xxhash64("place", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+    crowded = stored(keyed.groupBy("key").count().where(F.col("count") > group_rows).select("key", F.lit(True).alias("crowded")),
+                     "crowded_keys")
+    finer = F.array(*[_signed(_finer(m, distance)) for m in masks])
+    keys = F.when(F.col("crowded"), F.transform(
+        F.get(finer, F.col("place")), lambda m: F.xxhash64("key", m, F.col("fingerprint").bitwiseAND(m)))).otherwise(F.array("key"))
+    return keyed.join(crowded, "key", "left").select("node", "fingerprint", F.explode(keys).alias("key"))
 
 
 def _near_pairs(distance: int):
@@ -103,7 +131,7 @@ def _near_pairs(distance: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, group_rows: int = GROUP_ROWS) -> DataFrame:
     """The fingerprint and the group of near duplicates of every document.
 
     Takes ``doc_id`` (long) and ``text``; other columns are ignored. Returns
@@ -115,8 +143,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     rows = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         _fingerprint_rows(shingle), "doc_id long, fingerprint long"), "fingerprints")
     prints = rows.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    keyed = prints.select("node", "fingerprint", F.explode(F.array(*[
-        F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(_keys(distance))])).alias("key"))
+    keyed = _keyed(prints, distance, group_rows)
     edges = keyed.repartition("key").sortWithinPartitions("key").mapInPandas(_near_pairs(distance), "a long, b long")
     # Ids that stand at several texts tie their groups together; there are few, so no large group is joined here.
     several = rows.groupBy("doc_id").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a != b")

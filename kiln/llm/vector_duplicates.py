@@ -28,6 +28,8 @@ MISS = 1e-7
 #: Standard errors of the estimate that its bound allows for.
 DEVIATIONS = 6.0
 TILE = 1024
+#: Vectors of one group that a task compares at a time; larger groups are compared block by block in several tasks.
+BLOCK_ROWS = 10_000
 
 
 def band_plan(threshold: float, rows: int) -> tuple[int, int]:
@@ -37,6 +39,27 @@ def band_plan(threshold: float, rows: int) -> tuple[int, int]:
     return signs, math.ceil(math.log(MISS) / math.log1p(-together))
 
 
+def _band_numbers(units: np.ndarray, signs: int, bands: int) -> np.ndarray:
+    """The signs of each band as one number, for every vector."""
+    width = units.shape[1]
+    projected = np.concatenate([units @ rotation(width, s + 1).T for s in range(math.ceil(signs * bands / width))], axis=1)
+    return ((projected[:, :signs * bands] > 0).reshape(len(units), bands, signs) @ (1 << np.arange(signs))).astype(np.uint32)
+
+
+def _group_sizes(signs: int, bands: int):
+    """Vectors per group, counted batch by batch."""
+
+    def run(frames):
+        for frame in frames:
+            for (label, width), part in frame.groupby([frame.label, frame.vector.map(len)]):
+                numbers = _band_numbers(directions(np.stack(part.vector.to_numpy())), signs, bands)
+                for band in range(bands):
+                    number, rows = np.unique(numbers[:, band], return_counts=True)
+                    yield pd.DataFrame({"label": label, "width": width, "band": band, "number": number.astype(np.int64), "rows": rows})
+
+    return run
+
+
 def _coded(signs: int, bands: int):
     """Each vector once per band, with its band numbers, code and correction factor."""
 
@@ -44,10 +67,7 @@ def _coded(signs: int, bands: int):
         for frame in frames:
             for width, part in frame.groupby(frame.vector.map(len)):
                 units = directions(np.stack(part.vector.to_numpy()))
-                turns = math.ceil(signs * bands / width)
-                projected = np.concatenate([units @ rotation(width, s + 1).T for s in range(turns)], axis=1)
-                bits = (projected[:, :signs * bands] > 0).reshape(len(part), bands, signs)
-                numbers = (bits @ (1 << np.arange(signs))).astype(np.uint32)
+                numbers = _band_numbers(units, signs, bands)
                 rotated = units @ rotation(width, 0).T
                 factor = np.abs(rotated).sum(axis=1) / math.sqrt(width)
                 code = np.packbits(rotated > 0, axis=1)
@@ -78,10 +98,11 @@ def _links(threshold: float):
     def run(frames):
         for frame in whole_groups(frames, "key"):
             out = []
-            for _, group in frame.groupby(["key", "width", "band", "label", "number"], sort=False):
+            for (*_, low, high), group in frame.groupby(["key", "width", "band", "label", "number", "low", "high"], sort=False):
                 n = len(group)
                 if n < 2:
                     continue
+                group = group.sort_values("block")
                 width, band = int(group.width.iloc[0]), int(group.band.iloc[0])
                 units = np.frombuffer(b"".join(group.vector), np.float64).reshape(n, width)
                 numbers = np.frombuffer(b"".join(group.bands), np.uint32).reshape(n, -1)[:, :band]
@@ -89,8 +110,10 @@ def _links(threshold: float):
                 codes = (codes.astype(np.float32) * 2 - 1) / math.sqrt(width)
                 factor, copies, ids = group.factor.to_numpy(), group.copies.to_numpy(), group.id.to_numpy()
                 links, forest = np.zeros(n, dtype=np.int64), Forest(n)
-                tiles = [slice(s, s + TILE) for s in range(0, n, TILE)]
-                for a in tiles:
+                # Two different blocks are compared with each other only; each is compared with itself elsewhere.
+                cut = int((group.block == low).sum()) if low != high else 0
+                tiles = [slice(s, min(s + TILE, n)) for s in range(cut, n, TILE)]
+                for a in [slice(s, min(s + TILE, cut)) for s in range(0, cut, TILE)] or (tiles if low == high else []):
                     for b in (t for t in tiles if t.start >= a.start):
                         i, j = _close((units[a], codes[a], factor[a]), (units[b], codes[b], factor[b]), threshold)
                         i, j = i + a.start, j + b.start
@@ -110,7 +133,7 @@ def _links(threshold: float):
     return run
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.98, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links between vectors of equal label with a cosine of at least ``threshold``.
 
     Takes ``vec_id`` (long), ``embedding`` (array of numbers) and ``label``;
@@ -133,7 +156,16 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     coded = distinct.select("id", "label", "copies", "vector").mapInPandas(
         _coded(signs, bands), "id long, label long, copies long, factor double, code binary, vector binary, bands binary, "
                               "band int, number long, width int")
-    links = stored(coded.withColumn("key", F.xxhash64("label", "width", "band", "number")).repartition("key")
+    group = ["label", "width", "band", "number"]
+    crowded = stored(distinct.select("label", "vector").mapInPandas(
+        _group_sizes(signs, bands), "label long, width int, band int, number long, rows long").groupBy(*group).agg(
+        F.ceil(F.sum("rows") / block_rows).alias("blocks")).where("blocks > 1"), "crowded_groups")
+    # A vector of a large group meets every block of it, its own included, each time in another task.
+    blocks = F.coalesce("blocks", F.lit(1))
+    placed = coded.join(crowded, group, "left").withColumn("block", F.pmod(F.xxhash64(F.lit(2), "id"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).withColumns(
+        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
+    links = stored(placed.withColumn("key", F.xxhash64(*group, "low", "high")).repartition("key")
                    .sortWithinPartitions("key").mapInPandas(_links(threshold), "id long, links long, near long"), "vector_links")
     counted = links.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(links.selectExpr("id a", "near b")).withColumnRenamed("node", "id")

@@ -4,7 +4,7 @@ import pytest
 import xxhash
 
 from kiln.llm.groups import connected_components
-from kiln.llm.simhash import fingerprints, near_duplicates, one_of_each_group
+from kiln.llm.simhash import _finer, _masks, fingerprints, near_duplicates, one_of_each_group
 
 
 def plain_fingerprint(text, shingle=3):
@@ -31,7 +31,8 @@ def test_fingerprints_by_definition():
     assert [int(x) for x in fingerprints(texts)] == [plain_fingerprint(t) for t in texts]
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("group_rows", [2, 50_000])
+def test_groups_match_all_pairs(spark, group_rows):
     rng = random.Random(1)
     words = [f"w{i}" for i in range(400)]
     rows = []
@@ -46,7 +47,7 @@ def test_groups_match_all_pairs(spark):
     prints = {i: plain_fingerprint(t) for i, t, _ in rows}
     want = plain_components(sorted(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int").repartition(4)
-    got = {r.doc_id: r for r in near_duplicates(docs).collect()}
+    got = {r.doc_id: r for r in near_duplicates(docs, group_rows=group_rows).collect()}
     assert {i: r.component_id for i, r in got.items()} == want
     assert {i: r.fingerprint % (1 << 64) for i, r in got.items()} == prints
     assert 2 < sum(i != c for i, c in want.items())
@@ -55,6 +56,18 @@ def test_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+@pytest.mark.parametrize("distance", [0, 1, 3, 5])
+def test_finer_keys_find_every_pair(distance):
+    rng = random.Random(distance)
+    for _ in range(200):
+        flipped = sum(1 << b for b in rng.sample(range(64), distance))
+        agreeing = [m for m in _masks(distance) if not m & flipped]
+        assert agreeing
+        assert all(any(not f & flipped for f in _finer(m, distance)) for m in agreeing)
+    if 0 < distance <= 3:
+        assert min(f.bit_count() for m in _masks(distance) for f in _finer(m, distance)) >= 46
+
+
 def test_an_id_at_several_texts_ties_their_groups(spark):
     rows = [(1, "a b c d"), (5, "a b c d"), (5, "e f g h i"), (7, "e f g h i"), (5, "x y z"), (8, "x y z"), (9, "none of these")]
     got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

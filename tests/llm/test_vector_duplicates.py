@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from kiln.llm.vector_duplicates import band_plan, near_vectors
 
@@ -20,7 +21,8 @@ def brute(rows, threshold=0.98):
     return {i: (len(near.get(i, ())), label[i], i == label[i]) for i in label}
 
 
-def test_matches_all_pairs(spark):
+@pytest.mark.parametrize("block_rows", [7, 10_000])
+def test_matches_all_pairs(spark, block_rows):
     rng = np.random.default_rng(5)
     rows = []
     for g in range(120):
@@ -31,7 +33,7 @@ def test_matches_all_pairs(spark):
     rows += [(1001 + 2 * i, rows[0][1], 0, None) for i in range(5)] + [(2001, rows[0][1], None, None), (2003, rows[0][1], 1, None)]
     bad = [None, [], [0.0] * 32, [float("nan")] * 32, [float("inf")] + [1.0] * 31, [None] + [1.0] * 31, [1.0, 0.0], [2.0, 0.0]]
     rows += [(3001 + 2 * i, v, 0, None) for i, v in enumerate(bad)]
-    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(spark.createDataFrame(rows, SCHEMA), block_rows=block_rows).collect()}
     assert got == brute(rows)
     assert max(n for n, _, _ in got.values()) > 20
 
