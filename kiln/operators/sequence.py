@@ -10,7 +10,8 @@ holding a third of the data.
 (map-side) aggregate. Keys with more than ``rows_per_task`` rows are *hot*;
 there are at most ``total_rows / rows_per_task`` of them, so that small
 table is safe to broadcast. Each hot key's rows are split into contiguous
-buckets by its ordering column; every other key keeps bucket 0. The window
+buckets at quantiles of its ordering column, so that bursts and stray values
+leave the buckets even; every other key keeps bucket 0. The window
 then runs per ``(key, bucket)`` and a small per-bucket table (one row per
 bucket, windowed per key) supplies the offset of each bucket and the last
 row of the bucket before it. Joining that table back on ``(key, bucket)``
@@ -37,6 +38,29 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+#: Quantiles taken of each hot key; its buckets are cut at some of them.
+QUANTILES = 1000
+
+
+def _bucketed(df: DataFrame, keys: list[str], spread: str, rows_per_task: int) -> DataFrame:
+    """Add ``_bucket``: contiguous ranges of ``spread`` for hot keys, 0 for all others.
+
+    Rows with equal ``spread`` share a bucket.
+    """
+    # At most total_rows / rows_per_task keys pass this filter, so the
+    # broadcasts below are bounded by construction.
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt")).filter(F.col("_cnt") > rows_per_task)
+    levels = F.array(*[F.lit((i + 1) / QUANTILES) for i in range(QUANTILES)])
+    quantiles = df.select(*keys, spread).join(F.broadcast(hot), keys).groupBy(*keys).agg(
+        F.ceil(F.max("_cnt") * 2 / rows_per_task).alias("_nb"), F.percentile_approx(spread, levels, 10 * QUANTILES).alias("_q"))
+    cuts = quantiles.select(*keys, F.transform(
+        F.sequence(F.lit(1).cast("long"), F.col("_nb") - 1),
+        lambda i: F.element_at("_q", F.ceil(i * QUANTILES / F.col("_nb")).cast("int"))).alias("_cuts"))
+    below = F.size(F.filter("_cuts", lambda c: c < F.col(spread)))
+    return df.join(F.broadcast(cuts), keys, "left").withColumn(
+        "_bucket", F.when(F.col("_cuts").isNull(), 0).otherwise(below).cast("long")).drop("_cuts")
+
+
 def ordered(
     df: DataFrame,
     keys: Sequence[str],
@@ -58,32 +82,7 @@ def ordered(
     keys = list(keys)
     order = list(order)
     lags = list(lags)
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        F.min(spread).alias("_lo"),
-        F.max(spread).alias("_hi"),
-    )
-    # At most total_rows / rows_per_task keys pass this filter, so the
-    # broadcast below is bounded by construction.
-    hot = stats.filter(F.col("_cnt") > rows_per_task).select(
-        *keys,
-        (F.ceil(F.col("_cnt") * 2 / rows_per_task)).cast("long").alias("_nb"),
-        "_lo",
-        "_hi",
-    )
-    width = F.col("_hi") - F.col("_lo") + 1
-    bucket = F.when(F.col("_nb").isNull(), F.lit(0).cast("long")).otherwise(
-        F.least(
-            F.floor((F.col(spread) - F.col("_lo")).cast("double") * F.col("_nb") / width).cast("long"),
-            F.col("_nb") - 1,
-        )
-    )
-    tagged = (
-        df.join(F.broadcast(hot), keys, "left")
-        .withColumn("_bucket", bucket)
-        .drop("_nb", "_lo", "_hi")
-    )
-
+    tagged = _bucketed(df, keys, spread, rows_per_task)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     local = tagged.withColumn("_lpos", F.row_number().over(w))
     for c in lags:
@@ -136,28 +135,39 @@ def running_total(
     spread: str,
     values: Sequence[str],
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    latest: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows of the same key strictly before
-    each row in ``order`` (rows must be unique in ``keys + order``).
+    each row in ``order`` (rows must be unique in ``keys + order``), and for each
+    ``v`` of ``latest`` the greatest value before it as ``last_<v>``.
 
     Hot keys are cut into contiguous ``spread`` ranges exactly as in
     :func:`ordered`; each bucket sums locally and a per-bucket table adds the
     totals of the buckets before it, so no task holds a whole hot key.
     """
-    keys, order, values = list(keys), list(order), list(values)
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min(spread).alias("_lo"), F.max(spread).alias("_hi"))
-    hot = stats.filter(F.col("_cnt") > rows_per_task).select(
-        *keys, (F.ceil(F.col("_cnt") * 2 / rows_per_task)).cast("long").alias("_nb"), "_lo", "_hi")
-    width = F.col("_hi") - F.col("_lo") + 1
-    bucket = F.when(F.col("_nb").isNull(), F.lit(0).cast("long")).otherwise(F.least(
-        F.floor((F.col(spread) - F.col("_lo")).cast("double") * F.col("_nb") / width).cast("long"), F.col("_nb") - 1))
-    tagged = df.join(F.broadcast(hot), keys, "left").withColumn("_bucket", bucket).drop("_nb", "_lo", "_hi")
+    keys, order = list(keys), list(order)
+    parts = {**{f"cum_{v}": (F.sum, v) for v in values}, **{f"last_{v}": (F.max, v) for v in latest}}
+    tagged = _bucketed(df, keys, spread, rows_per_task)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.withColumns({f"_lc_{v}": F.coalesce(F.sum(v).over(w), F.lit(0)) for v in values})
-    totals = tagged.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
+    local = tagged.withColumns({f"_in_{name}": f(v).over(w) for name, (f, v) in parts.items()})
+    totals = tagged.groupBy(*keys, "_bucket").agg(*[f(v).alias(f"_all_{name}") for name, (f, v) in parts.items()])
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bucket", *[F.coalesce(F.sum(f"_bt_{v}").over(wb), F.lit(0)).alias(f"_off_{v}")
-                                                for v in values])
-    out = local.join(offsets, [*keys, "_bucket"], "inner")
-    out = out.withColumns({f"cum_{v}": F.col(f"_off_{v}") + F.col(f"_lc_{v}") for v in values})
-    return out.drop("_bucket", *[f"_lc_{v}" for v in values], *[f"_off_{v}" for v in values])
+    offsets = totals.select(*keys, "_bucket", *[f(f"_all_{name}").over(wb).alias(f"_off_{name}") for name, (f, _) in parts.items()])
+    out = local.join(offsets, [*keys, "_bucket"], "inner").withColumns({
+        name: F.coalesce(f"_off_{name}", F.lit(0)) + F.coalesce(f"_in_{name}", F.lit(0)) if f is F.sum
+        else F.greatest(f"_off_{name}", f"_in_{name}") for name, (f, _) in parts.items()})
+    return out.drop("_bucket", *[f"{p}_{name}" for p in ("_in", "_off") for name in parts])
+
+
+def group_median(df: DataFrame, keys: Sequence[str], value: str, name: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """The median of ``value`` per key (mean of the middle two), from counts of equal values.
+
+    No task holds all values of a key. Keys that are NULL or have no value are left out.
+    """
+    keys = list(keys)
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_k"))
+    below = running_total(counts, keys, [value], value, ["_k"], rows_per_task)
+    sizes = counts.groupBy(*keys).agg(F.sum("_k").alias("_n"))
+    at = lambda place: F.max(F.when((F.col("cum__k") <= place) & (place < F.col("cum__k") + F.col("_k")), F.col(value)))
+    return below.join(sizes, keys).groupBy(*keys).agg(
+        ((at(F.floor((F.col("_n") - 1) / 2)) + at(F.floor(F.col("_n") / 2))) / 2).alias(name))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.functions.moments import array_moments
 
 AXES = ("x", "y", "t")
 
@@ -384,6 +385,21 @@ def log_speed_stats(parsed: DataFrame) -> DataFrame:
     return emit(*log_parts(parsed))
 
 
+def log_motion_changes(parsed: DataFrame) -> DataFrame:
+    """Per track and measure, statistics of the change from one step to the next, where both have a
+    value, and the kurtosis of the measure itself."""
+    df = with_log_measures(parsed)
+    df = with_arrays(df, {f"ch_{m}": non_null(deltas(_c(m))) for m in MEASURES})
+    rows = []
+    for name in MEASURES:
+        k, v = f"ch_{name}", _c(f"nn_{name}")
+        flat = (F.size(v) >= 4) & (F.array_min(v) == F.array_max(v))
+        rows.append(({"measure": name}, {
+            "d_median": arr_median(_c(k)), "d_mean": _c(f"{k}_mean"), "d_var": var(k, 1), "d_max": F.array_max(_c(k)),
+            "kurt": F.when(flat, F.lit(0.0)).otherwise(array_moments(v)["kurt"])}))
+    return emit(df, rows)
+
+
 def approach_parts(df: DataFrame) -> tuple[DataFrame, Rows]:
     df = df.withColumn("_r", F.transform(F.col("points"), lambda p: F.sqrt(
         (p.x - F.col("gx")) * (p.x - F.col("gx")) + (p.y - F.col("gy")) * (p.y - F.col("gy")))))

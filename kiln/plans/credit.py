@@ -16,6 +16,8 @@ from kiln.functions.maths import safe_div, safe_ln
 from kiln.functions.moments import array_moments
 from kiln.operators import correlation, encoders, rollups
 from kiln.operators.relational import null_safe_ne
+from kiln.operators.sequence import group_median, running_total
+from kiln.sources.store import stored
 from kiln.sources.tables import read_table
 
 KEY = "sk_id_curr"
@@ -123,7 +125,7 @@ LOG_RATIO_FEATURES_SQL = _log_ratio_sql()
 def org_income_median(spark, root):
     """Each application with the median income of its organisation type and its ratio to it."""
     app = applications(spark, root).select(KEY, "organization_type", "amt_income_total")
-    med = app.groupBy("organization_type").agg(F.median("amt_income_total").alias("org_income_median"))
+    med = group_median(app, ["organization_type"], "amt_income_total", "org_income_median")
     return app.join(med, "organization_type", "left").select(
         KEY, "organization_type", "org_income_median",
         safe_div("amt_income_total", "org_income_median").alias("income_to_org_median"))
@@ -220,6 +222,53 @@ def prune_collinear(spark, root, threshold: float = 0.85):
     return correlation.prune_collinear(spark, corr, cols, threshold)
 
 
+def scoring_drift(spark, root):
+    """How far each application column differs between labelled and unlabelled applications.
+
+    Shares of missing values, and a distance from 0 (equal distributions) to 1: the largest gap
+    between the cumulative shares of a numeric column, half the summed gaps of a text column's shares.
+    """
+    app = without_sentinel(applications(spark, root))
+    fields = {f.name: f.dataType.typeName() == "string" for f in app.schema.fields if f.name not in (KEY, "target")}
+    cells = F.array(*[F.struct(F.lit(c).alias("col"), (F.lit(None) if text else F.col(c)).cast("double").alias("num"),
+                               (F.col(c) if text else F.lit(None)).cast("string").alias("txt")) for c, text in fields.items()])
+    known = F.col("target").isNotNull()
+    counts = stored(app.select(known.alias("known"), F.explode(cells).alias("c")).groupBy("c.col", "c.num", "c.txt").agg(
+        F.count_if("known").alias("a"), F.count_if(~F.col("known")).alias("b")), "column_values")
+    missing = F.col("num").isNull() & F.col("txt").isNull()
+    sums = counts.groupBy("col").agg(*[e for g in "ab" for e in (
+        F.sum(g).alias(f"all_{g}"), F.coalesce(F.sum(F.when(missing, F.col(g))), F.lit(0)).alias(f"missing_{g}"))])
+    share = lambda n, g: F.try_divide(n, F.col(f"all_{g}") - F.col(f"missing_{g}"))
+    ranked = running_total(counts.filter("num IS NOT NULL"), ["col"], ["num"], "num", ["a", "b"]).join(F.broadcast(sums), "col")
+    steps = ranked.groupBy("col").agg(F.max(F.abs(
+        share(F.col("cum_a") + F.col("a"), "a") - share(F.col("cum_b") + F.col("b"), "b"))).alias("distance"))
+    words = counts.filter("txt IS NOT NULL").join(F.broadcast(sums), "col").groupBy("col").agg(
+        (F.sum(F.abs(share(F.col("a"), "a") - share(F.col("b"), "b"))) / 2).alias("distance"))
+    columns = spark.range(1).select(F.explode(F.array(*map(F.lit, fields))).alias("col"))
+    return columns.join(sums, "col", "left").join(steps.unionByName(words), "col", "left").select(
+        "col", F.try_divide("missing_a", "all_a").alias("labelled_missing"),
+        F.try_divide("missing_b", "all_b").alias("unlabelled_missing"), "distance")
+
+
+_TEXT_COLUMNS = CATEGORICAL
+_NUMBER_COLUMNS = [*NUMERIC, "cnt_children", *DOCS]
+SCORING_DRIFT_SQL = "WITH l AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS col, target IS NOT NULL AS k, " + (f"NULL::DOUBLE AS num, {c} AS txt" if c in _TEXT_COLUMNS else
+    f"CAST({f'NULLIF({c}, {NO_DATE})' if c == 'days_employed' else c} AS DOUBLE) AS num, NULL::VARCHAR AS txt")
+    + " FROM loan_applications" for c in [*_TEXT_COLUMNS, *_NUMBER_COLUMNS]) + """),
+m AS (SELECT col, avg(CASE WHEN num IS NULL AND txt IS NULL THEN 1.0 ELSE 0.0 END) FILTER (WHERE k) AS labelled_missing,
+             avg(CASE WHEN num IS NULL AND txt IS NULL THEN 1.0 ELSE 0.0 END) FILTER (WHERE NOT k) AS unlabelled_missing
+      FROM l GROUP BY col),
+v AS (SELECT col, num, txt, count(*) FILTER (WHERE k) AS a, count(*) FILTER (WHERE NOT k) AS b FROM l
+      WHERE num IS NOT NULL OR txt IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, a / NULLIF(sum(a) OVER (PARTITION BY col), 0) AS pa, b / NULLIF(sum(b) OVER (PARTITION BY col), 0) AS pb FROM v),
+c AS (SELECT *, abs(sum(pa) OVER (PARTITION BY col ORDER BY num) - sum(pb) OVER (PARTITION BY col ORDER BY num)) AS gap FROM s)
+SELECT m.col, labelled_missing, unlabelled_missing,
+       CASE WHEN count(txt) > 0 THEN sum(abs(pa - pb)) / 2 ELSE max(gap) END AS distance
+FROM m LEFT JOIN c USING (col) GROUP BY ALL
+"""
+
+
 # --- child tables --------------------------------------------------------------------------------
 
 def bureau_rollup_of(bureau: DataFrame) -> DataFrame:
@@ -378,7 +427,7 @@ def credit_feature_table(spark: SparkSession, root: str) -> DataFrame:
     ``target`` is carried through for training and is never a feature."""
     app = with_ext_mean(without_sentinel(applications(spark, root)))
     values = encoders.category_values(app, CATEGORICAL)
-    med = app.groupBy("organization_type").agg(F.median("amt_income_total").alias("org_income_median"))
+    med = group_median(app, ["organization_type"], "amt_income_total", "org_income_median")
     base = app.join(med, "organization_type", "left")
     base = base.select(
         KEY, "target", *NUMERIC, "cnt_children", *DOCS, *CATEGORICAL, *core_ratios(base),

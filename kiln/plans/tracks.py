@@ -88,6 +88,11 @@ def log_speed_stats(spark, root):
     return T.log_speed_stats(parsed_tracks(spark, root))
 
 
+def log_motion_changes(spark, root):
+    """Per track, how log speed, log acceleration and log angle change from step to step, and their kurtosis."""
+    return T.log_motion_changes(parsed_tracks(spark, root))
+
+
 def target_approach_stats(spark, root):
     """Per track, statistics of the step change in distance to the target."""
     return T.target_approach_stats(parsed_tracks(spark, root))
@@ -203,20 +208,30 @@ SELECT id, min(dist) AS dist_min, max(dist) AS dist_max, avg(dist) AS dist_mean,
 FROM s GROUP BY id
 """
 
-LOG_SPEED_STATS_SQL = POINTS_SQL + """
+_LOG_MEASURES_SQL = POINTS_SQL + """
 , s AS (SELECT id, pos, ln(1 + sqrt(dx * dx + dy * dy)) - CASE WHEN 1 + dt > 0 THEN ln(1 + dt) END AS s, dt,
                CASE WHEN 1 + dy > 0 THEN ln(1 + dy) END - CASE WHEN 1 + dx > 0 THEN ln(1 + dx) END AS g
         FROM d WHERE pos > 0),
 a AS (SELECT id, pos, s, g, CASE WHEN s > -1 THEN ln(1 + s) END - CASE WHEN 1 + dt > 0 THEN ln(1 + dt) END AS a FROM s),
 l AS (SELECT id, pos, 'speed' AS measure, s AS v FROM a UNION ALL SELECT id, pos, 'accel', a FROM a
       UNION ALL SELECT id, pos, 'angle', g FROM a),
-r AS (SELECT *, row_number() OVER (PARTITION BY id, measure ORDER BY pos DESC) AS rk FROM l WHERE v IS NOT NULL),
 ids AS (SELECT DISTINCT id FROM pts), ms AS (SELECT * FROM (VALUES ('speed'), ('accel'), ('angle')) m(measure))
+"""
+
+LOG_SPEED_STATS_SQL = _LOG_MEASURES_SQL + """
+, r AS (SELECT *, row_number() OVER (PARTITION BY id, measure ORDER BY pos DESC) AS rk FROM l WHERE v IS NOT NULL)
 SELECT ids.id, ms.measure, min(r.v) AS v_min, max(r.v) AS v_max, avg(r.v) AS v_mean, median(r.v) AS v_median,
        var_samp(r.v) AS v_var, avg(r.v) FILTER (WHERE r.rk <= 5) AS last5_mean
 FROM ids CROSS JOIN ms LEFT JOIN r ON r.id = ids.id AND r.measure = ms.measure GROUP BY ids.id, ms.measure
 """
 
+LOG_MOTION_CHANGES_SQL = _LOG_MEASURES_SQL + """
+, c AS (SELECT *, v - lag(v) OVER (PARTITION BY id, measure ORDER BY pos) AS d FROM l)
+SELECT ids.id, ms.measure, median(c.d) AS d_median, avg(c.d) AS d_mean, var_samp(c.d) AS d_var, max(c.d) AS d_max,
+       CASE WHEN count(c.v) < 4 THEN NULL WHEN min(c.v) = max(c.v) THEN 0.0 ELSE kurtosis(c.v) END AS kurt
+FROM ids CROSS JOIN ms LEFT JOIN c ON c.id = ids.id AND c.measure = ms.measure GROUP BY ids.id, ms.measure
+"""
+
 TARGET_APPROACH_STATS_SQL = POINTS_SQL + """
 , r AS (SELECT id, pos, n, sqrt(power(x - gx, 2) + power(y - gy, 2)) AS r FROM d),
 c AS (SELECT id, pos, n, r - lag(r) OVER (PARTITION BY id ORDER BY pos) AS c FROM r)

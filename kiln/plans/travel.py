@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import encoders, events, relational, sequence
+from kiln.sources.store import stored
 from kiln.sources.tables import read_table
 
 USER, TYPE, TIME = events.USER, events.TYPE, events.TIME
@@ -661,3 +662,76 @@ SELECT userid, CAST(session AS INTEGER) AS session, min(action_time) AS started,
        coalesce(max(action_type) FILTER (WHERE action_type BETWEEN 5 AND 9), 0) AS stage
 FROM v GROUP BY userid, session
 """
+
+
+#: Days before an order over which events are counted.
+ORDER_DAYS = (1, 7, 15)
+
+
+def order_time_features(spark, root):
+    """For each past order, what its user had done before it: a training set without leaks from later events.
+
+    Every order asks for running totals at its own time and at each window's start; the counts of a
+    window are their difference. Orders and events share one ordered stream per user, so no order is
+    joined to all events before it.
+    """
+    past = distinct_orders(spark, root, ("orderid", USER, "order_time", "order_type"))
+    at = F.col("time")
+    happened = actions(spark, root).withColumn("time", F.col(TIME).cast("long")).groupBy(USER, "time").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col(TYPE).between(5, 9)).alias("funnel"),
+        F.max(F.struct(at.alias("at"), F.col(TYPE).alias("type"))).alias("event"))
+    bought = past.withColumn("time", F.col("order_time")).groupBy(USER, "time").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("order_type") == 1).alias("premium"), F.max("time").alias("order"))
+    asked = past.select(USER, "orderid", "order_time", "order_type", F.explode(F.array(*map(F.lit, (0, *ORDER_DAYS)))).alias("days"))
+    asked = asked.withColumn("time", F.col("order_time") - 86400 * F.col("days"))
+    stream = asked.unionByName(happened, True).unionByName(bought, True)
+    # At equal times questions stand first: only what came strictly before counts.
+    stream = stream.withColumn("given", F.col("orderid").isNull()).withColumn("kind", F.col("events").isNull())
+    known = sequence.running_total(stream, [USER], ["time", "given", "kind", "orderid", "days"], "time",
+                                   ["events", "funnel", "orders", "premium"], latest=["event", "order"]).filter(~F.col("given"))
+    when = lambda c, days=0: F.max(F.when(F.col("days") == days, F.col(c)))
+    return known.groupBy("orderid").agg(
+        *[F.first(c).alias(c) for c in (USER, "order_time", "order_type")], when("cum_events").alias("events"),
+        *[(when("cum_events") - when("cum_events", d)).alias(f"events_{d}d") for d in ORDER_DAYS],
+        (when("cum_funnel") - when("cum_funnel", ORDER_DAYS[-1])).alias(f"funnel_{ORDER_DAYS[-1]}d"),
+        when("last_event")["type"].alias("last_type"), (F.first("order_time") - when("last_event")["at"]).alias("secs_since_event"),
+        when("cum_orders").alias("prior_orders"), when("cum_premium").alias("prior_premium"),
+        (F.first("order_time") - when("last_order")).alias("secs_since_order"))
+
+
+ORDER_TIME_FEATURES_SQL = """
+WITH o AS (SELECT DISTINCT orderid, userid, order_time, order_type FROM order_history),
+e AS (SELECT o.orderid, count(a.userid) AS events, """ + ", ".join(
+    f"count(*) FILTER (WHERE a.action_time >= o.order_time - 86400 * {d}) AS events_{d}d" for d in ORDER_DAYS) + """,
+             count(*) FILTER (WHERE a.action_time >= o.order_time - 86400 * 15 AND a.action_type BETWEEN 5 AND 9) AS funnel_15d,
+             arg_max(a.action_type, a.action_time * 100 + a.action_type) AS last_type,
+             any_value(o.order_time) - max(a.action_time) AS secs_since_event
+      FROM o LEFT JOIN user_actions a ON a.userid = o.userid AND a.action_time < o.order_time GROUP BY o.orderid),
+p AS (SELECT o.orderid, count(b.orderid) AS prior_orders, count(*) FILTER (WHERE b.order_type = 1) AS prior_premium,
+             any_value(o.order_time) - max(b.order_time) AS secs_since_order
+      FROM o LEFT JOIN o b ON b.userid = o.userid AND b.order_time < o.order_time GROUP BY o.orderid)
+SELECT * FROM o JOIN e USING (orderid) JOIN p USING (orderid)
+"""
+
+
+def user_sequence_features_long(spark, root):
+    """Every feature that depends on an event's rank, one row per user and feature that has a value.
+
+    Features are named by the query that defines them, the event type if there is one, and the column.
+    """
+    rows = stored(seq(spark, root), "event_sequence")
+    out = None
+    for build in (events.nth_events, events.nth_event_deltas, events.edge_gaps, events.recent_gap_parts, events.gap_stats,
+                  events.time_to_first_target, events.steps_since_last, events.time_since_last, events.recurrence_stats,
+                  events.gaps_since_last, events.mean_gap_by_type):
+        df = build(rows)
+        kind = next((c for c in (TYPE, "target") if c in df.columns), None)
+        cells = []
+        for c in (c for c in df.columns if c not in (USER, kind)):
+            value, parts = F.col(c).cast("double"), [F.lit(build.__name__), *([F.col(kind)] if kind else []), F.lit(c)]
+            if c == "steps_5_to_6":  # The same on all rows of a user.
+                value, parts = F.when(F.col(kind) == 1, value), [F.lit(build.__name__), F.lit(c)]
+            cells.append(F.struct(F.concat_ws(".", *parts).alias("feature"), value.alias("value")))
+        part = df.select(USER, F.inline(F.filter(F.array(*cells), lambda x: x["value"].isNotNull())))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -6,7 +6,7 @@ import random
 import pandas as pd
 import pytest
 
-from kiln.operators.sequence import ordered, running_total
+from kiln.operators.sequence import _bucketed, group_median, ordered, running_total
 
 
 def _rows():
@@ -67,3 +67,28 @@ def test_event_features_unchanged_when_a_hot_user_is_split(spark):
         for x, y in zip(a, b):
             # sums run in a different order when a user is split, so compare floats relatively
             assert x == pytest.approx(y, rel=1e-9, abs=1e-9) if isinstance(x, float) else x == y
+
+
+@pytest.mark.parametrize("values", [
+    [i / 40_000 for i in range(2000)],                      # scores in a narrow range
+    [*range(1999), 10 ** 12],                               # one stray time
+    [*range(0, 10 ** 9, 10 ** 7), *range(500, 2400)],       # a burst
+])
+def test_buckets_of_a_hot_key_are_even(spark, values):
+    df = spark.createDataFrame([(1, float(v)) for v in values] + [(2, 0.0)] * 5, "k long, v double").repartition(4)
+    rows = _bucketed(df, ["k"], "v", 250).toPandas()
+    hot = rows[rows.k == 1]
+    assert len(rows) == len(values) + 5 and set(rows[rows.k == 2]._bucket) == {0}
+    assert hot.groupby("_bucket").size().max() <= 500
+    assert hot.sort_values("v")._bucket.is_monotonic_increasing
+
+
+def test_group_median_and_latest(spark):
+    rows = [(1, float(v)) for v in [5, 1, 1, 9] + [3] * 50 + list(range(10, 62))] + [(2, 4.0), (2, None), (3, None), (4, 1.0), (4, 2.0)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    for limit in (10, 1000):
+        got = {r.k: r.m for r in group_median(df, ["k"], "v", "m", limit).collect()}
+        assert got == {1: pd.Series([v for k, v in rows if k == 1]).median(), 2: 4.0, 4: 1.5}
+    steps = spark.createDataFrame([(1, i, i % 7) for i in range(60)], "k long, t long, v long")
+    last = {r.t: r.last_v for r in running_total(steps, ["k"], ["t"], "t", [], 10, latest=["v"]).collect()}
+    assert last == {t: max((i % 7 for i in range(t)), default=None) for t in range(60)}
