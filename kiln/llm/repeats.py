@@ -32,7 +32,7 @@ _PARTS = "bucket int, chunk long, kind int, hashes binary, places binary, ids bi
 
 def _planes(values: np.ndarray) -> bytes:
     """Bytes of an array with equal significance side by side, which compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def _values(data: bytes, dtype: str) -> np.ndarray:

@@ -45,3 +45,11 @@ def test_matches_brute_force(spark, span):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("size, parts", [(120, 2), (120, 12), (10, 2), (0, 2)])
+def test_nothing_repeated(spark, size, parts):
+    """Distinct documents, also one in each partition, and ones too short to hold a span."""
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(size)), None) for i in range(12)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, parts), SCHEMA)
+    assert sorted(map(tuple, remove_repeats(docs).collect())) == [(i, size, 0, text) for i, text, _ in rows]
