@@ -15,6 +15,7 @@ searched in the second round.
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,7 @@ def chi_square_quantile(p: float, degrees: int) -> float:
     return low
 
 
+@cache
 def projection(width: int, degrees: int, seed: int = 11) -> np.ndarray:
     return np.random.Generator(np.random.PCG64([width, seed])).standard_normal((width, degrees))
 
@@ -165,37 +167,45 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, degrees
     in double precision; ties go to the smaller id. Each true neighbour is found
     with a probability of at least about ``confidence``. A row is never its own
     neighbour, nor is one with the same id. Vectors that are null or zero or hold
-    null or non-finite parts or are shorter than the longest, and rows without an id, take
-    no part.
+    null or non-finite parts, and rows without an id, take no part. Only vectors of
+    equal length are compared.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("is_query")).where("vec_id is not null").where(usable("vector"))
     limit = chi_square_quantile(confidence, degrees)
-    total, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    sizes = {r.width: r["count"] for r in rows.groupBy(F.size("vector").alias("width")).count().collect()}
+    total = sum(sizes.values())
     empty = "query_id long, rank int, vec_id long, score double"
     if not total:
         return spark.createDataFrame([], empty)
-    project = projection(width, degrees)
-    rows = rows.where(F.size("vector") == width)
 
-    def projected(frames):
+    def by_width(frames):
+        """Rows with vectors of one length, that length and their unit vectors."""
         for frame in frames:
-            if len(frame):
-                yield pd.DataFrame({"point": list(directions(np.stack(frame.vector.to_numpy())) @ project)})
+            for width, part in frame.groupby(frame.vector.map(len)):
+                yield part, width, directions(np.stack(part.vector.to_numpy()))
+
+    def projected(frames):
+        for _, width, units in by_width(frames):
+            yield pd.DataFrame({"width": width, "point": list(units @ projection(width, degrees))})
 
     chosen = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) < 1_000_003 * SAMPLE_ROWS / total)
-    sample = np.array([r.point for r in chosen.select("vector").mapInPandas(projected, "point array<double>").collect()])
-    sample = sample.reshape(-1, degrees)
-    depth = min(max(0, math.ceil(math.log2(total / PART_ROWS))), int(math.log2(len(sample) / 4 + 1)))
-    cells = Cells(sample, depth)
+    samples = {width: [] for width in sizes}
+    for r in chosen.select("vector").mapInPandas(projected, "width int, point array<double>").collect():
+        samples[r.width].append(r.point)
+    # Each length has a tree of its own; ``first`` is the number of the tree's first cell.
+    trees, first = {}, 0
+    for width, points in samples.items():
+        depth = min(max(0, math.ceil(math.log2(sizes[width] / PART_ROWS))), int(math.log2(len(points) / 4 + 1)))
+        trees[width] = first, Cells(np.array(points).reshape(-1, degrees), depth)
+        first += 1 << depth
 
     def place(frames):
-        for frame in frames:
-            if len(frame):
-                units = directions(np.stack(frame.vector.to_numpy()))
-                yield pd.DataFrame({"vec_id": frame.vec_id, "is_query": frame.is_query, "cell": cells.of(units @ project),
-                                    "unit": [u.tobytes() for u in units]})
+        for part, width, units in by_width(frames):
+            start, cells = trees[width]
+            yield pd.DataFrame({"vec_id": part.vec_id, "is_query": part.is_query,
+                                "cell": start + cells.of(units @ projection(width, degrees)), "unit": [u.tobytes() for u in units]})
 
     placed = stored(rows.mapInPandas(place, "vec_id long, is_query boolean, cell int, unit binary"), "placed_vectors")
     # A cell that outgrows a task, as equal vectors make it, is dealt over several parts; queries visit all of them.
@@ -221,10 +231,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, degrees
     def spread(frames):
         """A query once for every other cell within its radius."""
         for frame in frames:
-            gaps = [cells.distances(np.frombuffer(u, np.float64) @ project) <= limit * r for u, r in zip(frame.unit, frame.reach)]
-            row, cell = np.nonzero(np.array(gaps).reshape(len(frame), -1))
+            row, cell = [], []
+            for i, (unit, reach) in enumerate(zip(frame.unit, frame.reach)):
+                unit = np.frombuffer(unit, np.float64)
+                start, cells = trees[len(unit)]
+                near = start + np.flatnonzero(cells.distances(unit @ projection(len(unit), degrees)) <= limit * reach)
+                row += [i] * len(near)
+                cell += near.tolist()
+            row, cell = np.array(row, dtype=int), np.array(cell, dtype=np.int32)
             other = (cell != frame.cell.to_numpy()[row]) & np.isin(cell, list(parts))
-            yield frame.iloc[row[other]].assign(cell=cell[other].astype(np.int32))
+            yield frame.iloc[row[other]].assign(cell=cell[other])
 
     wider = queries.join(reach, "vec_id", "left").select("cell", "vec_id", "unit", F.coalesce("reach", F.lit(float("inf"))).alias("reach"))
     far = search(wider.mapInPandas(spread, wider.schema))

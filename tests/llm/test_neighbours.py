@@ -9,18 +9,18 @@ SCHEMA = "vec_id long, embedding array<float>, rank string"
 
 
 def brute(rows, k=5):
-    width = max(len(v) for _, v, _ in rows if v)
     good = [(i, np.array(v, np.float32).astype(float)) for i, v, _ in rows
-            if i is not None and v and len(v) == width and all(x is not None and np.isfinite(x) for x in v) and any(v)]
-    ids = np.array([i for i, _ in good])
-    units = np.stack([v / np.linalg.norm(v) for _, v in good])
+            if i is not None and v and all(x is not None and np.isfinite(x) for x in v) and any(v)]
     found = {}
-    for i, u in zip(ids, units):
-        if i % 10 == 0:
-            scores = (units * u).sum(axis=1)
-            order = [j for j in np.lexsort((ids, -scores)) if ids[j] != i][:k]
-            found[i] = [(int(ids[j]), scores[j]) for j in order]
-    return found
+    for width in {len(v) for _, v in good}:
+        ids = np.array([i for i, v in good if len(v) == width])
+        units = np.stack([v / np.linalg.norm(v) for _, v in good if len(v) == width])
+        for i, u in zip(ids, units):
+            if i % 10 == 0:
+                scores = (units * u).sum(axis=1)
+                order = [j for j in np.lexsort((ids, -scores)) if ids[j] != i][:k]
+                found[i] = [(int(ids[j]), scores[j]) for j in order]
+    return {i: near for i, near in found.items() if near}
 
 
 def check(spark, rows, least):
@@ -52,5 +52,12 @@ def test_few_and_unusable_rows(spark):
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_each_length_is_searched(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 100)
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.standard_normal(6 if i % 3 else 4).tolist(), "x") for i in range(900)]
+    check(spark, [*rows, (1000, [1.0] * 7, "x")], 0.95)
+
+
 def test_chi_square_quantile():
     assert abs(chi_square_quantile(0.95, 8) - 15.5073) < 1e-3 and abs(chi_square_quantile(0.5, 2) - 1.3863) < 1e-3
