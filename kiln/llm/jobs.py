@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kiln.llm.mixture import mixture
 from kiln.llm.neighbours import nearest_neighbours
 from kiln.llm.packing import pack_documents
+from kiln.llm.pieces import decode_documents, encode_documents
 from kiln.llm.repeats import remove_repeats
 from kiln.llm.secret_scan import KINDS, find_secrets, spans_text
 from kiln.llm.secret_scan import fit as fit_secrets
@@ -23,6 +24,7 @@ from kiln.llm.toxicity import fit as fit_toxicity
 from kiln.llm.toxicity import score_documents
 from kiln.llm.vector_duplicates import near_vectors
 from kiln.llm.warc import read_archives, write_archives
+from kiln.llm.whitening import whitened
 from kiln.session import fresh_path
 from kiln.sources.tables import read_table
 
@@ -100,3 +102,24 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def piece_vocabulary() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    docs = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), piece_vocabulary())
+    return decode_documents(docs, piece_vocabulary()).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("piece_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's eight strongest whitened components, one row each."""
+    rows = whitened(read_table(spark, folder, "embeddings"), "vec_id", "embedding", 8)
+    parts = F.arrays_zip("whitened", "explained")
+    return rows.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", F.posexplode(parts)).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error")
