@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +45,8 @@ class PieceEncoder:
         joined = any(_SPACE in p.lstrip(_SPACE) for p in self._ids)
         self._words = re.compile(r"(?s).+" if joined else f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
         self._history = lru_cache(None)(self.merge)
-        self._fits = lru_cache(1 << 19)(self._stays_apart)
-        self._known = lru_cache(1 << 20)(self._encode_word)
+        self._after = lru_cache(1 << 18)(self._candidates)
+        self._known = lru_cache(1 << 19)(self._encode_word)
 
     def merge(self, text: str) -> list[tuple[float, str, str]] | None:
         """How merging turns ``text`` into one piece: the score of every merge in turn, with the first and
@@ -85,31 +87,35 @@ class PieceEncoder:
             else:
                 j += 1
 
-    def _longest(self, word: str, at: int) -> int:
-        """The length of the longest piece that starts at a position; 1 if there is none."""
-        end, size = next(self._pieces.iter_long(word[at:at + self._most]), (0, 1))
-        return size if size == end + 1 else 1
+    def _candidates(self, last: str, longest: str) -> tuple[int, ...]:
+        """Lengths of the pieces that start ``longest`` and can follow ``last``, longest first."""
+        found, size = [], len(longest)
+        while size:
+            piece = longest[:size]
+            if self._stays_apart(last, piece) if last else self._history(piece):
+                found.append(size)
+            size = self._shorter.get(piece, 0)
+        return tuple(found)
 
     def split(self, word: str) -> list[str]:
         """The pieces that merging makes of ``word``; characters that no piece holds stay alone."""
         parts, at, last, failed = [], 0, "", bytearray(len(word) // 8 + 1)
-        size = self._longest(word, 0)
-        while True:
-            while size:
-                end, piece = at + size, word[at:at + size]
-                if not failed[end >> 3] >> (end & 7) & 1 and (self._fits(last, piece) if last else self._history(piece)):
+        matches, most, after = self._pieces.iter_long, self._most, self._after
+        while at < len(word):
+            end, size = next(matches(word[at:at + most]), (0, 1))
+            longest = word[at:at + size] if size == end + 1 else word[at]
+            for size in after(last, longest):
+                end = at + size
+                if not failed[end >> 3] >> (end & 7) & 1:
+                    last, at = word[at:end], end
+                    parts.append(last)
                     break
-                size = self._shorter.get(piece, 0)
-            if size:
-                parts.append(piece)
-                if end == len(word):
-                    return parts
-                at, last, size = end, piece, self._longest(word, end)
             else:
-                # No piece goes on from here: give up this position and shorten the piece before it.
+                # No piece goes on from here: give up this position and replace the piece before it.
                 failed[at >> 3] |= 1 << (at & 7)
-                parts.pop()
-                at, size, last = at - len(last), self._shorter.get(last, 0), parts[-1] if parts else ""
+                at -= len(parts.pop())
+                last = parts[-1] if parts else ""
+        return parts
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
         out = []
@@ -149,10 +155,15 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text", outpu
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model_file)
-        end = encoder.model.eos_id()
-        return pa.array([[*encoder.encode(t or ""), end] for t in texts.to_pylist()], pa.list_(pa.int32()))
+        end, flat, starts = encoder.model.eos_id(), array("i"), array("i", [0])
+        for text in texts:
+            flat.extend(encoder.encode(text.as_py() or ""))
+            flat.append(end)
+            starts.append(len(flat))
+        return pa.ListArray.from_arrays(pa.array(np.frombuffer(starts, np.int32)), pa.array(np.frombuffer(flat, np.int32)))
 
-    return docs.withColumn(output, ids(F.col(text)))
+    # Marked so that Spark doesn't encode again for every later use of the column.
+    return docs.withColumn(output, ids.asNondeterministic()(F.col(text)))
 
 
 def decode_documents(docs: DataFrame, model_file: str, ids: str = "piece_ids", output: str = "decoded") -> DataFrame:
@@ -160,6 +171,6 @@ def decode_documents(docs: DataFrame, model_file: str, ids: str = "piece_ids", o
     @F.arrow_udf("string")
     def texts(column: pa.Array) -> pa.Array:
         model = _decoder(model_file)
-        return pa.array([None if i is None else model.decode(i) for i in column.to_pylist()], pa.string())
+        return pa.array((model.decode(i.values.to_pylist()) if i.is_valid else None for i in column), pa.string())
 
     return docs.withColumn(output, texts(F.col(ids)))
