@@ -13,6 +13,7 @@ import math
 import re
 from array import array
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 _SPACE = "▁"
+#: Ways to cut a text, finest first: into runs of letters and of other signs, into words, not at all.
+_WORDS = [re.compile(w) for w in (rf"{_SPACE}*(?:[^\W\d_²³¹]+|(?:[^\w{_SPACE}]+|[\d_²³¹]+)+)|{_SPACE}+",
+                                  rf"{_SPACE}*[^{_SPACE}]+|{_SPACE}+", r"(?s:.+)")]
 _REMEMBERED = 64
 
 
@@ -41,9 +45,8 @@ class PieceEncoder:
         for piece in self._ids:
             self._pieces.add_word(piece, len(piece))
         self._pieces.make_automaton()
-        # Where no piece runs on into the next word, words are encoded one by one.
-        joined = any(_SPACE in p.lstrip(_SPACE) for p in self._ids)
-        self._words = re.compile(r"(?s).+" if joined else f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+        # Parts of a text can be encoded one by one if no piece reaches over a border between them.
+        self._words = next(w for w in _WORDS if all(map(w.fullmatch, self._ids)))
         self._history = lru_cache(None)(self.merge)
         self._after = lru_cache(1 << 18)(self._candidates)
         self._known = lru_cache(1 << 19)(self._encode_word)
@@ -87,52 +90,57 @@ class PieceEncoder:
             else:
                 j += 1
 
-    def _candidates(self, last: str, longest: str) -> tuple[int, ...]:
-        """Lengths of the pieces that start ``longest`` and can follow ``last``, longest first."""
+    def _candidates(self, last: str, longest: str) -> tuple[str, ...]:
+        """The pieces that start ``longest`` and can follow ``last``, longest first."""
         found, size = [], len(longest)
         while size:
             piece = longest[:size]
             if self._stays_apart(last, piece) if last else self._history(piece):
-                found.append(size)
+                found.append(piece)
             size = self._shorter.get(piece, 0)
         return tuple(found)
 
     def split(self, word: str) -> list[str]:
         """The pieces that merging makes of ``word``; characters that no piece holds stay alone."""
-        parts, at, last, failed = [], 0, "", bytearray(len(word) // 8 + 1)
-        matches, most, after = self._pieces.iter_long, self._most, self._after
-        while at < len(word):
-            end, size = next(matches(word[at:at + most]), (0, 1))
-            longest = word[at:at + size] if size == end + 1 else word[at]
-            for size in after(last, longest):
-                end = at + size
-                if not failed[end >> 3] >> (end & 7) & 1:
-                    last, at = word[at:end], end
-                    parts.append(last)
+        parts, at, last, failed = [], 0, "", None
+        matches, most, after, length = self._pieces.iter_long, self._most, self._after, len(word)
+        while at < length:
+            for end, size in matches(word[at:at + most]):
+                longest = word[at:at + size] if size == end + 1 else word[at]
+                break
+            else:
+                longest = word[at]
+            for piece in after(last, longest):
+                end = at + len(piece)
+                if failed is None or not failed[end >> 3] >> (end & 7) & 1:
+                    parts.append(piece)
+                    last, at = piece, end
                     break
             else:
-                # No piece goes on from here: give up this position and replace the piece before it.
+                # No piece goes on from here: mark this position and replace the piece before it.
+                if failed is None:
+                    failed = bytearray(length // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
                 at -= len(parts.pop())
                 last = parts[-1] if parts else ""
         return parts
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
-        out = []
-        for piece in self.split(word):
-            if piece in self._ids:
-                out.append(self._ids[piece])
-            elif self._bytes:
-                out.extend(self._bytes[b] for b in piece.encode("utf-8"))
-            else:
-                out.append(self.model.unk_id())
-        return tuple(out)
+        pieces = self.split(word)
+        try:
+            return tuple([self._ids[p] for p in pieces])
+        except KeyError:
+            return tuple(i for p in pieces for i in ([self._ids[p]] if p in self._ids else self._unknown(p)))
+
+    def _unknown(self, character: str) -> list[int]:
+        return [self._bytes[b] for b in character.encode("utf-8")] if self._bytes else [self.model.unk_id()]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text's pieces, without start or end ids."""
-        known, plain = self._known, self._encode_word
-        return [i for word in self._words.findall(self.model.normalize(text))
-                for i in (known(word) if len(word) <= _REMEMBERED else plain(word))]
+        words = self._words.findall(self.model.normalize(text))
+        if words and len(max(words, key=len)) > _REMEMBERED:
+            return [i for w in words for i in (self._known if len(w) <= _REMEMBERED else self._encode_word)(w)]
+        return list(chain.from_iterable(map(self._known, words)))
 
 
 @lru_cache(2)
