@@ -15,6 +15,7 @@ from kiln.llm.mixture import mixture
 from kiln.llm.neighbours import nearest_neighbours
 from kiln.llm.packing import pack_documents
 from kiln.llm.pieces import decode_documents, encode_documents
+from kiln.llm.ranked_search import ranked_search
 from kiln.llm.repeats import remove_repeats
 from kiln.llm.secret_scan import KINDS, find_secrets, spans_text
 from kiln.llm.secret_scan import fit as fit_secrets
@@ -123,3 +124,8 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     parts = F.arrays_zip("whitened", "explained")
     return rows.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", F.posexplode(parts)).select(
         "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 10)
