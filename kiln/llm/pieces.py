@@ -48,8 +48,8 @@ class PieceEncoder:
         # Parts of a text can be encoded one by one if no piece reaches over a border between them.
         self._words = next(w for w in _WORDS if all(map(w.fullmatch, self._ids)))
         self._history = lru_cache(None)(self.merge)
-        self._after = lru_cache(1 << 18)(self._candidates)
-        self._known = lru_cache(1 << 19)(self._encode_word)
+        self._after = lru_cache(1 << 17)(self._candidates)
+        self._known = lru_cache(1 << 18)(self._encode_word)
 
     def merge(self, text: str) -> list[tuple[float, str, str]] | None:
         """How merging turns ``text`` into one piece: the score of every merge in turn, with the first and
