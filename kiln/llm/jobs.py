@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kiln.llm.mixture import mixture
 from kiln.llm.neighbours import nearest_neighbours
 from kiln.llm.packing import pack_documents
-from kiln.llm.pieces import decode_documents, encode_documents
+from kiln.llm.pieces import encode_documents
 from kiln.llm.ranked_search import ranked_search
 from kiln.llm.repeats import remove_repeats
 from kiln.llm.secret_scan import KINDS, find_secrets, spans_text
@@ -112,8 +112,8 @@ def piece_vocabulary() -> str:
 
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
-    docs = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), piece_vocabulary())
-    return decode_documents(docs, piece_vocabulary()).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return encode_documents(docs, piece_vocabulary(), decoded="decoded").select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("piece_ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -48,8 +48,8 @@ class PieceEncoder:
         # Parts of a text can be encoded one by one if no piece reaches over a border between them.
         self._words = next(w for w in _WORDS if all(map(w.fullmatch, self._ids)))
         self._history = lru_cache(None)(self.merge)
-        self._after = lru_cache(1 << 17)(self._candidates)
-        self._known = lru_cache(1 << 18)(self._encode_word)
+        self._after = lru_cache(1 << 18)(self._candidates)
+        self._known = lru_cache(1 << 19)(self._encode_word)
 
     def merge(self, text: str) -> list[tuple[float, str, str]] | None:
         """How merging turns ``text`` into one piece: the score of every merge in turn, with the first and
@@ -102,8 +102,8 @@ class PieceEncoder:
 
     def split(self, word: str) -> list[str]:
         """The pieces that merging makes of ``word``; characters that no piece holds stay alone."""
-        parts, at, last, failed = [], 0, "", None
         matches, most, after, length = self._pieces.iter_long, self._most, self._after, len(word)
+        parts, at, last, failed = [], 0, "", None
         while at < length:
             for end, size in matches(word[at:at + most]):
                 longest = word[at:at + size] if size == end + 1 else word[at]
@@ -153,25 +153,31 @@ def _decoder(model_file: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=model_file)
 
 
-def encode_documents(docs: DataFrame, model_file: str, text: str = "text", output: str = "piece_ids") -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, text: str = "text", output: str = "piece_ids", decoded: str | None = None) -> DataFrame:
     """Add the ids of every whole text's pieces, ended by the model's end id, as an array column.
 
     ``model_file`` is a SentencePiece model of type BPE that every machine can read. A null text
-    counts as empty and gets the end id alone. A column already named ``output`` is replaced;
-    all others, repeated rows included, stay as they are.
+    counts as empty and gets the end id alone. With ``decoded``, a column of that name holds the
+    text that the ids decode to, which shows what a model would be trained on. Columns already
+    named so are replaced; all others, repeated rows included, stay as they are.
     """
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encoded(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model_file)
-        end, flat, starts = encoder.model.eos_id(), array("i"), array("i", [0])
+        end, flat, starts, back = encoder.model.eos_id(), array("i"), array("i", [0]), []
         for text in texts:
-            flat.extend(encoder.encode(text.as_py() or ""))
-            flat.append(end)
+            ids = [*encoder.encode(text.as_py() or ""), end]
+            flat.extend(ids)
             starts.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(np.frombuffer(starts, np.int32)), pa.array(np.frombuffer(flat, np.int32)))
-
-    # Marked so that Spark doesn't encode again for every later use of the column.
-    return docs.withColumn(output, ids.asNondeterministic()(F.col(text)))
+            back.append(encoder.model.decode(ids) if decoded else None)
+        ids = pa.ListArray.from_arrays(pa.array(np.frombuffer(starts, np.int32)), pa.array(np.frombuffer(flat, np.int32)))
+        return pa.StructArray.from_arrays([ids, pa.array(back, pa.string())], names=["ids", "decoded"])
+
+    # Marked so that Spark doesn't encode again for every later use of the columns.
+    parts = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in (output, decoded) or c == text],
+                        encoded.asNondeterministic()(F.col(text)).alias("encoded pieces"))
+    parts = parts.withColumn(output, F.col("encoded pieces.ids"))
+    return (parts.withColumn(decoded, F.col("encoded pieces.decoded")) if decoded else parts).drop("encoded pieces")
 
 
 def decode_documents(docs: DataFrame, model_file: str, ids: str = "piece_ids", output: str = "decoded") -> DataFrame:

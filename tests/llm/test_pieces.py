@@ -38,4 +38,6 @@ def test_documents_round_trip(spark):
     for r in rows:
         want = LIBRARY.encode(texts[r.doc_id] or "", add_eos=True)
         assert r.piece_ids == want and r.decoded == LIBRARY.decode(want) and r.decoded == (texts[r.doc_id] or "")
+    once = encode_documents(docs, MODEL, decoded="decoded")
+    assert sorted(once.select("doc_id", "decoded", "piece_ids").collect()) == sorted((r.doc_id, r.decoded, r.piece_ids) for r in rows)
     assert encode_documents(docs.where("false"), MODEL).count() == 0
