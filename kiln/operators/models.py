@@ -8,12 +8,10 @@ grid points and holds fitted models, never rows.
 
 from __future__ import annotations
 
-import itertools
-import math
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
@@ -27,6 +25,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.maths import finite_or
 from kiln.operators.metrics import roc_auc
+from kiln.sources.store import stored
 
 FEATURES = "features"
 
@@ -94,35 +93,34 @@ def oof_predict(train: DataFrame, key: str, label: str, folds: DataFrame, make:
     predictions are ``(key, kind, pred)`` with kind 'oof' or 'test'; fold_auc has
     one AUC per fold and an overall row (fold NULL).
     """
-    data = train.join(folds, key, "inner").persist(StorageLevel.MEMORY_AND_DISK)
+    # Every fit reads its rows many times. Stored, they lie in as few files as their size needs,
+    # so that small tables don't pay for many tiny tasks.
+    data = stored(train.select(key, F.col(label).alias("label"), FEATURES).join(folds.select(key, "fold"), key).hint("rebalance"), "training")
+    if test is not None:
+        test = stored(test.select(key, FEATURES).hint("rebalance"), "to_score")
     if k is None:
         k = data.agg(F.max("fold")).first()[0] + 1
 
-    def fit_fold(f: int):
-        model = make().fit(data.filter(F.col("fold") != f))
-        held = score_column(model.transform(data.filter(F.col("fold") == f)))
-        oof = held.select(key, F.lit(f).alias("fold"), F.col(label).alias("label"), F.col("score"))
-        tst = score_column(model.transform(test)).select(key, "score") if test is not None else None
-        return oof, tst
+    def fit_fold(f: int) -> DataFrame:
+        est = make()
+        model = est.copy({est.labelCol: "label"}).fit(data.filter(F.col("fold") != f))
+        rows = data.filter(F.col("fold") == f).drop("fold")
+        if test is not None:
+            rows = rows.withColumn("kind", F.lit("oof")).unionByName(
+                test.withColumn("kind", F.lit("test")), allowMissingColumns=True)
+        else:
+            rows = rows.withColumn("kind", F.lit("oof"))
+        return stored(score_column(model.transform(rows)).select(key, "kind", F.lit(f).alias("fold"), "label", "score"), "fold_scores")
 
     # Fold fits are independent Spark jobs; submitting them from a few driver
     # threads keeps the cluster busy while each job waits on its stages.
     with ThreadPoolExecutor(max_workers=max(1, min(k, parallelism))) as pool:
-        results = list(pool.map(fit_fold, range(k)))
-    oof_parts = [r[0] for r in results]
-    test_parts = [r[1] for r in results if r[1] is not None]
-    oof = oof_parts[0]
-    for p in oof_parts[1:]:
-        oof = oof.unionByName(p)
-    preds = oof.select(key, F.lit("oof").alias("kind"), F.col("score").alias("pred"))
-    if test_parts:
-        t = test_parts[0]
-        for p in test_parts[1:]:
-            t = t.unionByName(p)
-        preds = preds.unionByName(t.groupBy(key).agg(F.avg("score").alias("pred")).select(
-            key, F.lit("test").alias("kind"), "pred"))
-    auc = roc_auc(oof, "label", "score", "fold")
-    return preds, auc
+        scored = stored(reduce(DataFrame.unionByName, pool.map(fit_fold, range(k))).hint("rebalance"), "scores")
+    oof = scored.filter(F.col("kind") == "oof")
+    preds = oof.select(key, "kind", F.col("score").alias("pred"))
+    if test is not None:
+        preds = preds.unionByName(scored.filter(F.col("kind") == "test").groupBy(key, "kind").agg(F.avg("score").alias("pred")))
+    return preds, roc_auc(oof, "label", "score", "fold")
 
 
 def cross_val_scores(per_fold: DataFrame, score: str = "auc") -> DataFrame:
@@ -174,11 +172,6 @@ def staged_search(spark: SparkSession, est: Estimator, stages: Sequence[Mapping[
     return spark.createDataFrame(out, "stage int, params string, metric double, best boolean")
 
 
-def grid_points(grid: Mapping[str, Sequence]) -> list[dict]:
-    names = list(grid)
-    return [dict(zip(names, vals)) for vals in itertools.product(*[grid[n] for n in names])]
-
-
 def importance_table(spark: SparkSession, models: Sequence, cols: Sequence[str], threshold: float = 0.0) -> DataFrame:
     """Per fold and feature, importance scaled so the fold's largest is 100; rows at or
     below ``threshold`` dropped; sorted by fold and importance descending."""
@@ -190,6 +183,3 @@ def importance_table(spark: SparkSession, models: Sequence, cols: Sequence[str],
     df = spark.createDataFrame(rows, "fold int, feature string, importance double")
     return df.filter(F.col("importance") > threshold).orderBy("fold", F.col("importance").desc(), "feature")
 
-
-def finite(x: float | None) -> float | None:
-    return x if x is not None and math.isfinite(x) else None

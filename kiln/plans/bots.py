@@ -5,7 +5,7 @@ curves and the per-class feature diagnostics.
 
 from __future__ import annotations
 
-import hashlib
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
@@ -20,11 +20,8 @@ from kiln.sources import store
 from kiln.sources.tables import read_table
 
 KEY, LABEL = "id", "label"
-BASES = ("gbt", "rf", "lr")
-
-
-def _digest(root: str) -> str:
-    return hashlib.sha1(root.encode()).hexdigest()[:12]
+#: Forests grow all trees at once, one job per level; boosting would need one job per tree, level and fold.
+BASES = ("rf", "et", "lr")
 
 
 def stored_track_features(spark: SparkSession, root: str) -> DataFrame:
@@ -46,56 +43,45 @@ def track_feature_table(spark, root):
     return stored_track_features(spark, root)
 
 
-def _stack(spark: SparkSession, root: str, k: int = 10, seed: int = 42):
-    """Out-of-fold base-model probabilities, their fold-averaged test probabilities,
-    per-model CV AUC, and the meta-model's out-of-fold and test probabilities."""
-    feats = stored_track_features(spark, root)
-    cols = models.numeric_columns(feats, exclude=(KEY, LABEL))
-    data = models.assemble(feats, cols, keep=[KEY, LABEL]).persist(StorageLevel.MEMORY_AND_DISK)
-    train = data.filter(F.col(LABEL).isNotNull())
-    test = data.filter(F.col(LABEL).isNull())
-    folds = validation.assign_folds(feats.select(KEY, LABEL), KEY, LABEL, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
+def stack(train: DataFrame, test: DataFrame, k: int = 10, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Stack the base models: ``(id, prob)`` of ``test`` and the cross-validated AUC per model.
+
+    Both tables hold ``id`` and a ``features`` vector, ``train`` also its ``label``. The meta-model learns
+    from out-of-fold probabilities only.
+    """
+    folds = store.stored(validation.assign_folds(train, KEY, LABEL, k, seed), "folds")
     level1, aucs = None, []
+    overall = lambda auc, name: auc.filter(F.col("fold").isNull()).select(F.lit(name).alias("model"), "auc")
     for name in BASES:
-        preds, auc = models.oof_predict(train, KEY, LABEL, folds, lambda n=name: models.classifier(n, LABEL, seed=seed),
-                                        test=test, k=k)
-        aucs.append(auc.filter(F.col("fold").isNull()).select(F.lit(name).alias("model"), "auc"))
+        preds, auc = models.oof_predict(train, KEY, LABEL, folds, lambda n=name: models.classifier(n, LABEL, seed=seed), test=test, k=k)
+        aucs.append(overall(auc, name))
         p = preds.select(KEY, "kind", F.col("pred").alias(name))
         level1 = p if level1 is None else level1.join(p, [KEY, "kind"])
-    # The level-one table stands on thirty fitted models; storing it cuts that lineage
-    # before the meta-model's iterative fits read it again and again.
-    stage = output_path(spark, "bot_detection", _digest(root), "level1")
-    level1.write.mode("overwrite").parquet(stage)
-    level1 = spark.read.parquet(stage)
-    labels = train.select(KEY, LABEL)
-    meta_in = VectorAssembler(inputCols=list(BASES), outputCol=models.FEATURES).transform(level1)
-    meta_train = meta_in.filter(F.col("kind") == "oof").join(labels, KEY)
-    meta_test = meta_in.filter(F.col("kind") == "test")
-    meta_preds, meta_auc = models.oof_predict(meta_train, KEY, LABEL, folds,
-                                              lambda: models.classifier("lr", LABEL, regParam=0.01, maxIter=50), k=k)
-    aucs.append(meta_auc.filter(F.col("fold").isNull()).select(F.lit("stack").alias("model"), "auc"))
-    final = models.classifier("lr", LABEL, regParam=0.01, maxIter=50).fit(meta_train)
-    test_prob = models.score_column(final.transform(meta_test)).select(KEY, F.col("score").alias("prob"))
-    report = aucs[0]
-    for a in aucs[1:]:
-        report = report.unionByName(a)
-    return level1, meta_preds, report, test_prob
+    level1 = store.stored(VectorAssembler(inputCols=list(BASES), outputCol=models.FEATURES).transform(level1).hint("rebalance"), "level1")
+    meta_train = store.stored(level1.filter(F.col("kind") == "oof").join(train.select(KEY, LABEL), KEY).hint("rebalance"), "level1_labelled")
+    meta = lambda: models.classifier("lr", LABEL, regParam=0.01, maxIter=20)
+    _, meta_auc = models.oof_predict(meta_train, KEY, LABEL, folds, meta, k=k)
+    aucs.append(overall(meta_auc, "stack"))
+    scored = meta().fit(meta_train).transform(level1.filter(F.col("kind") == "test"))
+    return models.score_column(scored).select(KEY, F.col("score").alias("prob")), reduce(DataFrame.unionByName, aucs)
 
 
 def stacked_outputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The stacked model's test probabilities and per-model CV AUC, stored in the shared
-    folder and reused when both are complete."""
-    out = output_path(spark, "bot_detection", _digest(root))
+    """The stacked model's test probabilities and per-model AUC, stored in the shared folder
+    and reused as long as the tables stay the same."""
+    out = output_path(spark, "bot_detection", store.fingerprint(spark, root))
     if not (store.is_complete(spark, f"{out}/scores") and store.is_complete(spark, f"{out}/cv_auc")):
-        _, _, report, test_prob = _stack(spark, root)
-        test_prob.write.mode("overwrite").parquet(f"{out}/scores")
+        feats = stored_track_features(spark, root)
+        data = models.assemble(feats, models.numeric_columns(feats, exclude=(KEY, LABEL)), keep=[KEY, LABEL])
+        scores, report = stack(data.filter(F.col(LABEL).isNotNull()), data.filter(F.col(LABEL).isNull()))
+        scores.write.mode("overwrite").parquet(f"{out}/scores")
         report.write.mode("overwrite").parquet(f"{out}/cv_auc")
     return spark.read.parquet(f"{out}/scores"), spark.read.parquet(f"{out}/cv_auc")
 
 
 def bot_detection_scoring(spark, root):
     """Probability that each unlabelled well-formed track is human, from a logistic
-    meta-model stacked over boosted trees, random forest and logistic regression
+    meta-model stacked over two kinds of random forests and a logistic regression
     trained on ten stratified folds. The feature table, per-model CV AUC and the
     scores are written to the shared folder."""
     return stacked_outputs(spark, root)[0]
@@ -163,25 +149,29 @@ def learning_curve(spark, root, sizes=(0.1, 0.325, 0.55, 0.775, 1.0), splits: in
 
 # --- diagnostics on a rule score ------------------------------------------------------------------
 #
-# These queries read a simple, reproducible score: the share of distinct positions
-# in a track (bots often repeat points), used as the probability of being human,
-# with the class predicted at 0.5. They report how well one feature separates
-# the classes.
+# These queries read simple, reproducible scores, so that they show how well one
+# measure of a track separates humans from bots.
 
-def _rule_scores(spark: SparkSession, root: str) -> DataFrame:
+def length_scores(parsed: DataFrame) -> DataFrame:
+    """Probability of being human by length: n / (n + 20) for a track of n points."""
+    n = F.size("points")
+    rows = parsed.filter((n > 0) & F.col(LABEL).isin(0, 1)).select(KEY, LABEL, (n / (n + 20)).alias("prob"))
+    return rows.withColumn("pred", (F.col("prob") >= 0.5).cast("int"))
+
+
+def _distinct_scores(spark: SparkSession, root: str) -> DataFrame:
     parsed = parsed_tracks(spark, root)
-    return T.distinct_point_ratio(parsed).join(parsed.select(KEY, LABEL), KEY).select(
-        KEY, LABEL, F.col("ratio").alias("prob"), (F.col("ratio") >= 0.5).cast("int").alias("pred"))
+    return T.distinct_point_ratio(parsed).join(parsed.select(KEY, LABEL), KEY)
 
 
 def classification_metrics(spark, root):
-    """Accuracy, per-class precision, recall, F1 and log loss of the distinct-position rule."""
-    return metrics.classification_metrics(_rule_scores(spark, root), LABEL, "pred", "prob")
+    """Accuracy, per-class precision, recall, F1 and log loss of telling humans by track length."""
+    return metrics.classification_metrics(length_scores(parsed_tracks(spark, root)), LABEL, "pred", "prob")
 
 
 def weighted_f_score(spark, root):
-    """The bot-class competition score of the distinct-position rule."""
-    return metrics.weighted_f_score(_rule_scores(spark, root), LABEL, "pred", positive=0)
+    """The bot-class competition score of telling humans by track length."""
+    return metrics.weighted_f_score(length_scores(parsed_tracks(spark, root)), LABEL, "pred", positive=0)
 
 
 def minmax_stretch(spark, root):
@@ -199,20 +189,23 @@ def class_histogram(spark, root, bins: int = 10):
 
 def threshold_separation(spark, root, alpha: float = 0.9):
     """Share of each class whose distinct-position ratio exceeds ``alpha``, and the gap."""
-    return metrics.threshold_separation(_rule_scores(spark, root), "prob", LABEL, alpha)
+    return metrics.threshold_separation(_distinct_scores(spark, root), "ratio", LABEL, alpha)
 
 
 def _sql_with(body: str) -> str:
     return POINTS_SQL + body
 
 
-_RULE_SQL = """
-, rule AS (SELECT id, any_value(label) AS label, CAST(count(DISTINCT (x, y)) AS DOUBLE) / count(*) AS prob
-           FROM pts GROUP BY id),
-rs AS (SELECT id, label, prob, CAST(prob >= 0.5 AS INTEGER) AS pred FROM rule)
+_LENGTH_SQL = """
+, rs AS (SELECT id, any_value(label) AS label, count(*) / (count(*) + 20) AS prob,
+                CAST(count(*) / (count(*) + 20) >= 0.5 AS INTEGER) AS pred FROM pts GROUP BY id)
+"""
+
+_DISTINCT_SQL = """
+, rs AS (SELECT id, any_value(label) AS label, CAST(count(DISTINCT (x, y)) AS DOUBLE) / count(*) AS prob FROM pts GROUP BY id)
 """
 
-CLASSIFICATION_METRICS_SQL = _sql_with(_RULE_SQL + """
+CLASSIFICATION_METRICS_SQL = _sql_with(_LENGTH_SQL + """
 , r AS (SELECT * FROM rs WHERE label IS NOT NULL),
 c AS (SELECT * FROM (VALUES (0), (1)) v(class)),
 a AS (SELECT count(*) FILTER (WHERE label = pred) / count(*) AS accuracy,
@@ -229,7 +222,7 @@ SELECT CAST(class AS INTEGER) AS class, precision, recall,
 FROM pr CROSS JOIN a
 """)
 
-WEIGHTED_F_SCORE_SQL = _sql_with(_RULE_SQL + """
+WEIGHTED_F_SCORE_SQL = _sql_with(_LENGTH_SQL + """
 , m AS (SELECT count(*) FILTER (WHERE label = 0 AND pred = 0) AS tp, count(*) FILTER (WHERE pred = 0) AS pp,
                count(*) FILTER (WHERE label = 0) AS ap FROM rs WHERE label IS NOT NULL),
 pr AS (SELECT CASE WHEN pp > 0 THEN tp / pp END AS p, CASE WHEN ap > 0 THEN tp / ap END AS r FROM m)
@@ -259,7 +252,7 @@ SELECT CAST(g.label AS INTEGER) AS label, g.bin, g.lo_ + (g.bin - 1) * (g.hi_ -
 FROM g LEFT JOIN c ON c.label = g.label AND c.bin = g.bin
 """)
 
-THRESHOLD_SEPARATION_SQL = _sql_with(_RULE_SQL + """
+THRESHOLD_SEPARATION_SQL = _sql_with(_DISTINCT_SQL + """
 , s AS (SELECT avg(CASE WHEN prob > 0.9 THEN 1.0 ELSE 0.0 END) FILTER (WHERE label = 0) AS share_0,
                avg(CASE WHEN prob > 0.9 THEN 1.0 ELSE 0.0 END) FILTER (WHERE label = 1) AS share_1 FROM rs
         WHERE label IS NOT NULL AND prob IS NOT NULL)

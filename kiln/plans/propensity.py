@@ -159,7 +159,7 @@ def roc_auc(spark, root):
     score = acts.groupBy(USER).agg((F.count_if(F.col("action_type").between(5, 9)) / F.count(F.lit(1))).alias("score"))
     labels = read_table(spark, root, "order_future", [USER, "order_type"])
     grp = travel.profile_encoding(spark, root).select(USER, F.col("age_band").alias("grp"))
-    rows = labels.join(score, USER).join(grp, USER, "left")
+    rows = labels.filter("order_type IN (0, 1)").join(score, USER).join(grp, USER, "left").fillna(0, ["grp"])
     return metrics.roc_auc(rows, "order_type", "score", "grp")
 
 
@@ -172,8 +172,8 @@ g AS (SELECT userid, CAST(CASE WHEN age IS NULL THEN 0
             WHEN regexp_extract(trim(age), '^\\s*(\\d+)\\s*后', 1) = '80' THEN 3
             WHEN regexp_extract(trim(age), '^\\s*(\\d+)\\s*后', 1) IN ('90', '00') THEN 4 ELSE 5 END AS INTEGER) AS grp
       FROM user_profiles),
-r AS (SELECT g.grp, o.order_type AS label, s.score FROM order_future o JOIN s USING (userid) LEFT JOIN g USING (userid)
-      WHERE o.order_type IS NOT NULL),
+r AS (SELECT coalesce(g.grp, 0) AS grp, o.order_type AS label, s.score FROM order_future o JOIN s USING (userid) LEFT JOIN g USING (userid)
+      WHERE o.order_type IN (0, 1)),
 p AS (SELECT a.grp, sum(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0 END) AS num,
              count(*) AS pairs
       FROM r a JOIN r b ON a.label = 1 AND b.label = 0 AND a.grp IS NOT DISTINCT FROM b.grp GROUP BY a.grp),
