@@ -1,25 +1,34 @@
 """Categorical encoders and scalers with explicit fit and transform steps.
 
 Fitted state is a dictionary with one row per distinct value (or one row of
-column moments), never the data itself. Dictionaries are ranked with a
-window over the distinct values only and attached with a join that adaptive
-execution turns into a broadcast when the measured dictionary is small.
+column moments), never the data itself. Dictionaries are numbered
+range by range and attached with a join that adaptive execution turns into a
+broadcast when the measured dictionary is small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.operators.relational import positions
+
 
 def fit_sorted_codes(df: DataFrame, col: str, clean: Column | None = None) -> DataFrame:
     """Dictionary ``(value, code)``: 0-based rank of each distinct non-NULL
     value in ascending (code-point) order."""
     v = clean if clean is not None else F.col(col)
     distinct = df.select(v.alias("value")).filter(F.col("value").isNotNull()).distinct()
-    return distinct.withColumn("code", (F.row_number().over(Window.orderBy("value")) - 1).cast("int"))
+    return positions(distinct, ["value"], "code").withColumn("code", F.col("code").cast("int"))
+
+
+def first_seen_codes(df: DataFrame, col: str, order: Sequence[str]) -> DataFrame:
+    """Dictionary ``(value, code)``: distinct values, NULL included, numbered from 0 by the first row
+    in ``order`` that holds them. Later rows never change the codes of earlier ones."""
+    first = df.groupBy(F.col(col).alias("value")).agg(F.min(F.struct(*order)).alias("first"))
+    return positions(first, ["first"], "code").select("value", F.col("code").cast("int").alias("code"))
 
 
 def apply_codes(df: DataFrame, value: Column, codes: DataFrame, name: str, missing: int = -1) -> DataFrame:

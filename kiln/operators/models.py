@@ -18,13 +18,16 @@ from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegress
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from kiln.functions.maths import finite_or
 from kiln.operators.metrics import roc_auc
+from kiln.operators.relational import positions
 from kiln.sources.store import stored
 
 FEATURES = "features"
@@ -43,6 +46,34 @@ def assemble(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), fill:
     return VectorAssembler(inputCols=list(cols), outputCol=FEATURES).transform(filled).select(*keep, FEATURES)
 
 
+def named_vectors(df: DataFrame, key: str, exclude: Sequence[str] = (), keep: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """``key``, ``keep`` and a ``features`` vector of all numeric columns and all entries of map columns,
+    with the features' names in vector order.
+
+    Each distinct map key becomes a feature ``<column>=<key>``, sorted by name. Entries travel in long
+    form until they meet in a sparse vector, so their number is bounded by memory for one row only.
+    """
+    columns = numeric_columns(df, (key, *exclude))
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, MapType)]
+    dense = assemble(df, columns, keep=dict.fromkeys([key, *keep]))
+    if not maps:
+        return dense, columns
+
+    def named(column: str) -> Column:
+        return F.transform(F.map_entries(column), lambda e: F.struct(
+            F.concat(F.lit(f"{column}="), e["key"].cast("string")).alias("name"), e["value"].cast("double").alias("value")))
+
+    entries = F.concat(*[F.coalesce(named(c), F.array()) for c in maps])
+    long = df.select(key, F.explode(entries).alias("e")).select(key, "e.*")
+    names = stored(positions(long.select("name").distinct(), ["name"]), "feature_names")
+    terms = [r["name"] for r in names.orderBy("position").collect()]
+    size = len(terms)
+    sparse = F.udf(lambda parts: Vectors.sparse(size, [p[0] for p in parts or []], [p[1] for p in parts or []]), VectorUDT())
+    parts = long.join(names, "name").groupBy(key).agg(F.sort_array(F.collect_list(F.struct(F.col("position").cast("int"), "value"))).alias("_parts"))
+    both = dense.withColumnRenamed(FEATURES, "_dense").join(parts, key, "left").withColumn("_sparse", sparse("_parts"))
+    return VectorAssembler(inputCols=["_dense", "_sparse"], outputCol=FEATURES).transform(both).select(*dense.columns), columns + terms
+
+
 def classifier(kind: str, label: str = "label", seed: int = 7, **params) -> Estimator:
     """A binary classifier by name: gbt, rf, et (random trees without bootstrap), lr, nb, svc."""
     common = {"featuresCol": FEATURES, "labelCol": label}

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.sources.store import stored
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` tuple per key (ties broken by
@@ -36,6 +38,24 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], col
     return agg.select(*out)
 
 
+def positions(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
+    """Number all rows from 0 in ``order``, which must tell any two rows apart.
+
+    Rows are cut into ranges, numbered within their range and moved up by the sizes of the
+    ranges before it, so no task holds them all.
+    """
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    # The cuts are drawn from a sample, so they are stored before anything is counted.
+    ranges = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per range, so this window and the broadcast stay small.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.withColumn(name, within - 1).join(F.broadcast(offsets), "_range").withColumn(
+        name, F.col(name) + F.col("_before")).drop("_range", "_before")
+
+
 def value_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Frequency of each non-NULL value of each field, with a 1-based rank by
     count descending, ties by value ascending.

@@ -1,4 +1,4 @@
-"""Consumer-loan jobs: clean applications, roll five child tables up to one row
+"""Consumer-loan jobs: clean applications, roll six child tables up to one row
 per application, encode, and build the wide feature table for scoring.
 
 Every roll-up reduces a child table with one grouped aggregate before any
@@ -7,6 +7,7 @@ join, so joins only ever see one row per applicant on the child side.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from kiln.functions.moments import array_moments
 from kiln.operators import correlation, encoders, rollups
 from kiln.operators.relational import null_safe_ne
 from kiln.operators.sequence import group_median, running_total
+from kiln.session import fresh_path
 from kiln.sources.store import stored
 from kiln.sources.tables import read_table
 
@@ -419,11 +421,144 @@ FROM t CROSS JOIN v LEFT JOIN c ON c.sk_id_curr = t.sk_id_curr AND c.credit_type
 """
 
 
+STATEMENT = ["months_balance", "sk_dpd", "sk_dpd_def"]
+CARD_AMOUNTS = ["amt_balance", "amt_credit_limit_actual", "amt_drawings_current", "amt_payment_current", "cnt_drawings_current"]
+POS_SPEC = {c: ["max", "mean"] for c in STATEMENT}
+CARD_SPEC = {c: ["max", "mean", "sum", "var"] for c in [STATEMENT[0], *CARD_AMOUNTS, *STATEMENT[1:]]}
+
+
+def statement_rollup_of(statements: DataFrame, spec: dict) -> DataFrame:
+    """Monthly statements per applicant: rows, distinct credits, the statistics of ``spec`` and the share of each status."""
+    credits = F.count_distinct("sk_id_prev").alias("credits")
+    stats = rollups.segment_aggregates(statements, KEY, spec, {}, [credits])
+    return stats.join(rollups.share_map(statements, KEY, "name_contract_status"), KEY)
+
+
+def pos_cash_rollup(spark, root):
+    """Per applicant, how earlier point-of-sale and cash loans were repaid, from their monthly statements."""
+    return statement_rollup_of(read_table(spark, root, "pos_cash_balance"), POS_SPEC)
+
+
+def credit_card_rollup(spark, root):
+    """Per applicant, balance, drawings, payments and arrears over all monthly statements of their credit cards."""
+    return statement_rollup_of(read_table(spark, root, "credit_card_balance"), CARD_SPEC)
+
+
+def _statement_sql(table: str, spec: dict) -> str:
+    form = {"max": "max({0})", "mean": "avg({0})", "sum": "coalesce(sum({0}), 0)", "var": "var_samp({0})"}
+    stats = ", ".join(f"CAST({form[s].format(c)} AS DOUBLE) AS {c}_{s}" for c, ss in spec.items() for s in ss)
+    return f"""
+WITH k AS (SELECT sk_id_curr, name_contract_status AS s, count(*) AS k FROM {table} GROUP BY ALL),
+m AS (SELECT sk_id_curr, map_from_entries(list((s, k / n))) AS name_contract_status_share
+      FROM (SELECT *, sum(k) OVER (PARTITION BY sk_id_curr) AS n FROM k) GROUP BY 1)
+SELECT t.*, m.name_contract_status_share FROM
+    (SELECT sk_id_curr, count(*) AS count, count(DISTINCT sk_id_prev) AS credits, {stats} FROM {table} GROUP BY 1) t JOIN m USING (sk_id_curr)
+"""
+
+
+POS_CASH_ROLLUP_SQL = _statement_sql("pos_cash_balance", POS_SPEC)
+CREDIT_CARD_ROLLUP_SQL = _statement_sql("credit_card_balance", CARD_SPEC)
+
+
+def overdue_transitions(spark, root):
+    """How often bureau credits move from one monthly status to the next, to forecast losses."""
+    rows = read_table(spark, root, "bureau_balance", ["sk_id_bureau", "months_balance", "status"])
+    later = rows.select("sk_id_bureau", (F.col("months_balance") - 1).alias("months_balance"), F.col("status").alias("to_status"))
+    moves = rows.join(later, ["sk_id_bureau", "months_balance"]).groupBy(F.col("status").alias("from_status"), "to_status").agg(
+        F.count(F.lit(1)).alias("moves"))
+    totals = moves.groupBy("from_status").agg(F.sum("moves").alias("_all"))
+    return moves.join(totals, "from_status").select("from_status", "to_status", "moves", (F.col("moves") / F.col("_all")).alias("share"))
+
+
+OVERDUE_TRANSITIONS_SQL = """
+WITH m AS (SELECT a.status AS from_status, b.status AS to_status, count(*) AS moves FROM bureau_balance a
+           JOIN bureau_balance b ON a.sk_id_bureau = b.sk_id_bureau AND b.months_balance = a.months_balance + 1 GROUP BY ALL)
+SELECT *, moves / sum(moves) OVER (PARTITION BY from_status) AS share FROM m
+"""
+
+#: Child table: its parent table and the column that links them.
+LINKS = {
+    "bureau_loans": ("loan_applications", KEY), "previous_applications": ("loan_applications", KEY),
+    "bureau_balance": ("bureau_loans", "sk_id_bureau"),
+    **{c: ("previous_applications", "sk_id_prev") for c in ("instalment_payments", "pos_cash_balance", "credit_card_balance")},
+}
+
+
+def link_report(child: DataFrame, parent: DataFrame, link: str) -> tuple[DataFrame, DataFrame]:
+    """Compare a child table with its parent: a row of counts, and the child rows that have no parent
+    or whose parent belongs to another applicant (``reason``). Hot parents are counted before the join."""
+    owned = KEY in child.columns and link != KEY
+    own = [KEY] if owned else []
+    counts = child.groupBy(link, *own).agg(F.count(F.lit(1)).alias("_rows"))
+    owners = parent.select(link, F.lit(True).alias("_known"), *[F.col(c).alias("_owner") for c in own])
+    joined = counts.join(owners, link, "full")
+    orphan = F.col("_rows").isNotNull() & F.col("_known").isNull()
+    conflict = (F.col("_rows").isNotNull() & F.col("_known") & ~F.col(KEY).eqNullSafe(F.col("_owner"))) if owned else F.lit(False)
+    add = lambda holds: F.coalesce(F.sum(F.when(holds, F.col("_rows"))), F.lit(0))
+    report = joined.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("child_rows"), add(orphan).alias("orphans"), add(conflict).alias("conflicts"),
+                        F.count_if(F.col("_rows").isNull()).alias("childless"))
+    bad = joined.filter(orphan | conflict).select(link, *own, F.when(orphan, "orphan").otherwise("conflict").alias("reason"))
+    same = [child[c].eqNullSafe(bad[c]) for c in (link, *own)]
+    return report, child.join(bad, reduce(lambda a, b: a & b, same)).select(child["*"], "reason")
+
+
+def credit_link_check(spark, root):
+    """Check that every child row of the loan tables has its parent and agrees with it.
+
+    Rows that don't are set aside in the shared folder, one table per child.
+    """
+    out = fresh_path(spark, "credit_links")
+    reports = []
+    for name, (parent, link) in LINKS.items():
+        report, bad = link_report(read_table(spark, root, name), read_table(spark, root, parent), link)
+        bad.write.parquet(f"{out}/{name}")
+        reports.append(report.select(F.lit(name).alias("child"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _link_sql(name: str) -> str:
+    parent, link = LINKS[name]
+    conflict = "0" if link == KEY or name == "bureau_balance" else f"count(*) FILTER (WHERE p.{link} IS NOT NULL AND p.{KEY} <> c.{KEY})"
+    return (f"SELECT '{name}' AS child, count(*) AS child_rows, count(*) FILTER (WHERE p.{link} IS NULL) AS orphans, {conflict} AS conflicts, "
+            f"(SELECT count(*) FROM {parent} WHERE {link} NOT IN (SELECT {link} FROM {name})) AS childless "
+            f"FROM {name} c LEFT JOIN {parent} p ON c.{link} = p.{link}")
+
+
+CREDIT_LINK_CHECK_SQL = " UNION ALL ".join(map(_link_sql, LINKS))
+
+
 # --- the wide table ------------------------------------------------------------------------------
 
+#: What the wide table takes from each child table, over all rows and again per status.
+BUREAU_SPEC = {c: ["max", "mean"] for c in (
+    "days_credit", "credit_day_overdue", "days_credit_enddate", "days_credit_update", "amt_credit_max_overdue", "cnt_credit_prolong",
+    "amt_credit_sum", "amt_credit_sum_debt", "amt_credit_sum_limit", "amt_credit_sum_overdue", "amt_annuity")}
+PREVIOUS_SPEC = {c: ["max", "mean"] for c in (
+    "amt_annuity", "amt_application", "amt_credit", "amt_down_payment", "amt_goods_price", "hour_appr_process_start",
+    "rate_down_payment", "days_decision", "cnt_payment")}
+
+
+def child_blocks(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """One row per applicant from each of the six child tables. Categories stay maps of shares, so any number of them fits."""
+    bureau, previous = read_table(spark, root, "bureau_loans"), read_table(spark, root, "previous_applications")
+    depth = lambda df, spec, col, names: rollups.segment_aggregates(df, KEY, spec, {n.lower(): F.col(col) == n for n in names})
+    typed = bureau.withColumn("credit_type", F.coalesce("credit_type", F.lit("missing")))
+    return {
+        "bureau": bureau_rollup_of(bureau),
+        "bureau_all": depth(bureau, BUREAU_SPEC, "credit_active", ["Active", "Closed"]),
+        "bureau_types": rollups.share_map(typed, KEY, "credit_type"),
+        "balance": bureau_balance_rollup_of(read_table(spark, root, "bureau_balance"), bureau.select("sk_id_bureau", KEY)),
+        "prev": previous_rollup_of(previous),
+        "prev_all": depth(previous, PREVIOUS_SPEC, "name_contract_status", ["Approved", "Refused"]),
+        "inst": instalment_rollup_of(read_table(spark, root, "instalment_payments")),
+        "pos": pos_cash_rollup(spark, root),
+        "card": credit_card_rollup(spark, root),
+    }
+
+
 def credit_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per application, those of unknown gender included: cleaned columns, ratios,
-    log ratios, organisation income, one-hot flags and the five child roll-ups.
+    log ratios, organisation income, one-hot flags and roll-ups of the six child tables.
     ``target`` is carried through for training and is never a feature."""
     app = with_ext_mean(without_sentinel(applications(spark, root)))
     values = encoders.category_values(app, CATEGORICAL)
@@ -436,25 +571,12 @@ def credit_feature_table(spark: SparkSession, root: str) -> DataFrame:
     )
     base = encoders.one_hot_wide(base, values, null_category=True, drop=True)
 
-    bureau = read_table(spark, root, "bureau_loans")
-    b = bureau_rollup_of(bureau)
-    b = b.select(KEY, *[F.col(c).alias(f"bureau_{c}") for c in b.columns if c != KEY])
-    bb = bureau_balance_rollup_of(read_table(spark, root, "bureau_balance"), bureau.select("sk_id_bureau", KEY))
-    bb = bb.select(KEY, *[F.col(c).alias(f"balance_{c}") for c in bb.columns if c != KEY])
-    shares = rollups.category_shares(bureau.select(KEY, "credit_type"), KEY, "credit_type")
-    shares_wide = shares.groupBy(KEY).pivot("credit_type").agg(F.first("share"))
-    shares_wide = shares_wide.select(KEY, *[F.col(f"`{c}`").alias("credit_type_share_" + "".join(
-        ch if ch.isalnum() else "_" for ch in (c or "null")).lower()) for c in shares_wide.columns if c != KEY])
-    p = previous_rollup_of(read_table(spark, root, "previous_applications"))
-    p = p.select(KEY, *[F.col(c).alias(f"prev_{c}") for c in p.columns if c != KEY])
-    i = instalment_rollup_of(read_table(spark, root, "instalment_payments"))
-    i = i.select(KEY, *[F.col(c).alias(f"inst_{c}") for c in i.columns if c != KEY])
     out = base
-    for block in (b, bb, shares_wide, p, i):
-        out = out.join(block, KEY, "left")
+    for name, block in child_blocks(spark, root).items():
+        out = out.join(block.select(KEY, *[F.col(c).alias(f"{name}_{c}") for c in block.columns if c != KEY]), KEY, "left")
     return out
 
 
 def credit_risk_features(spark, root):
-    """One wide feature row per loan application from the application and its five child tables."""
+    """One wide feature row per loan application from the application and its six child tables."""
     return credit_feature_table(spark, root)

@@ -735,3 +735,51 @@ def user_sequence_features_long(spark, root):
         part = df.select(USER, F.inline(F.filter(F.array(*cells), lambda x: x["value"].isNotNull())))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+PLACES = ["city", "country", "continent"]
+
+
+def first_seen_place_codes(spark, root):
+    """Each order's city, country and continent as numbers in the order of their first booking.
+
+    Codes stay the same as later orders arrive, unlike codes by name. A missing place is a place.
+    """
+    rows = stored(distinct_orders(spark, root, ("orderid", "order_time", *PLACES)), "distinct_orders")
+    out = rows
+    for c in PLACES:
+        codes = encoders.first_seen_codes(rows, c, ["order_time", "orderid"]).withColumnRenamed("code", f"{c}_code")
+        out = out.join(codes, F.col(c).eqNullSafe(F.col("value"))).drop("value")
+    return out.select("orderid", *[f"{c}_code" for c in PLACES])
+
+
+def _first_seen_sql() -> str:
+    firsts = ", ".join(f"{c}_f AS (SELECT {c}, row_number() OVER (ORDER BY min((order_time, orderid))) - 1 AS code FROM o GROUP BY {c})"
+                       for c in PLACES)
+    joins = " ".join(f"JOIN {c}_f ON o.{c} IS NOT DISTINCT FROM {c}_f.{c}" for c in PLACES)
+    codes = ", ".join(f"CAST({c}_f.code AS INTEGER) AS {c}_code" for c in PLACES)
+    return (f"WITH o AS (SELECT DISTINCT orderid, order_time, {', '.join(PLACES)} FROM order_history), {firsts} "
+            f"SELECT o.orderid, {codes} FROM o {joins}")
+
+
+FIRST_SEEN_PLACE_CODES_SQL = _first_seen_sql()
+
+
+def weekly_retention(spark, root):
+    """How many of the users who started in a given week are still active in later weeks."""
+    week = F.date_trunc("week", F.timestamp_seconds("action_time")).cast("date")
+    seen = read_table(spark, root, "user_actions", [USER, "action_time"]).select(USER, week.alias("seen")).distinct()
+    started = seen.groupBy(USER).agg(F.min("seen").alias("cohort"))
+    cohorts = started.groupBy("cohort").agg(F.count(F.lit(1)).alias("users"))
+    active = seen.join(started, USER).groupBy("cohort", "seen").agg(F.count(F.lit(1)).alias("active"))
+    return active.join(cohorts, "cohort").select(
+        "cohort", F.floor(F.datediff("seen", "cohort") / 7).cast("int").alias("week"), "users", "active",
+        (F.col("active") / F.col("users")).alias("share"))
+
+
+WEEKLY_RETENTION_SQL = """
+WITH s AS (SELECT DISTINCT userid, CAST(date_trunc('week', make_timestamp(action_time * 1000000)) AS DATE) AS seen FROM user_actions),
+c AS (SELECT userid, min(seen) AS cohort FROM s GROUP BY 1), u AS (SELECT cohort, count(*) AS users FROM c GROUP BY 1)
+SELECT cohort, CAST((seen - cohort) // 7 AS INTEGER) AS week, users, count(*) AS active, count(*) / any_value(users) AS share
+FROM s JOIN c USING (userid) JOIN u USING (cohort) GROUP BY cohort, seen, users
+"""

@@ -12,7 +12,7 @@ import pandas as pd
 TABLES = [
     "user_actions", "user_profiles", "order_history", "user_comments", "order_future",
     "loan_applications", "bureau_loans", "bureau_balance", "previous_applications",
-    "instalment_payments", "mouse_tracks", "listings",
+    "instalment_payments", "pos_cash_balance", "credit_card_balance", "mouse_tracks", "listings",
 ]
 
 
@@ -35,6 +35,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, np.generic):

@@ -20,7 +20,7 @@ def test_more_than_ten_thousand_categories(spark):
 
 def test_applications_of_unknown_gender_get_features(spark, data_root):
     source, folder = os.path.join(data_root, "sf0.001"), fresh_path(spark, "tables")
-    for name in ("bureau_loans", "bureau_balance", "previous_applications", "instalment_payments"):
+    for name in ("bureau_loans", "bureau_balance", "previous_applications", "instalment_payments", "pos_cash_balance", "credit_card_balance"):
         spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     rows = spark.read.parquet(f"{source}/loan_applications.parquet")
     rows = rows.withColumn("code_gender", F.when(F.col("sk_id_curr") % 7 == 0, "XNA").otherwise(F.col("code_gender")))
