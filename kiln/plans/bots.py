@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import metrics, models, validation
 from kiln.operators import tracks as T
+from kiln.operators.kernels import fourier_features
 from kiln.plans.tracks import POINTS_SQL, parsed_tracks
 from kiln.session import output_path
 from kiln.sources import store
@@ -121,6 +122,39 @@ def expand_labels(spark, root, low: float = 0.1, high: float = 0.9):
                             probs.filter(F.col("prob") <= low), probs.filter(F.col("prob") >= high))
 
 
+def curved_margins(rows: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+    """Judge every labelled row by a margin classifier with a curved boundary that learned from the other folds.
+
+    ``rows`` hold ``id``, ``label`` and ``features``; ``margin`` is positive on the side of label 1.
+    """
+    folds = store.stored(validation.assign_folds(rows, KEY, LABEL, k, seed), "folds")
+    margins, _ = models.oof_predict(fourier_features(rows), KEY, LABEL, folds,
+                                    lambda: models.classifier("svc", LABEL, regParam=1e-3, maxIter=40), k=k)
+    return margins.join(folds, KEY).join(rows.select(KEY, LABEL), KEY).select(
+        KEY, LABEL, "fold", F.col("pred").alias("margin"), (F.col("pred") > 0).cast("int").alias("pred"))
+
+
+def curved_margin_classifier(spark, root):
+    """Tell humans from bots by track statistics with a margin classifier whose boundary may be curved."""
+    feats = stored_track_features(spark, root).filter(F.col(LABEL).isin(0, 1))
+    return curved_margins(models.assemble(feats, models.numeric_columns(feats, exclude=(KEY, LABEL)), keep=[KEY, LABEL]))
+
+
+def replayed_groups(parsed: DataFrame, least: int = 10) -> DataFrame:
+    """Tracks that take the same steps as another one, from wherever and however fast."""
+    steps = F.zip_with(F.slice("points", 2, F.size("points")), F.slice("points", 1, F.greatest(F.size("points") - 1, F.lit(0))),
+                       lambda b, a: F.concat_ws(",", b["x"] - a["x"], b["y"] - a["y"]))
+    rows = parsed.filter(F.size("points") >= least).select(KEY, LABEL, F.sha2(F.array_join(steps, ";"), 256).alias("steps"))
+    groups = rows.groupBy("steps").agg(F.min(KEY).alias("first_id"), F.count(F.lit(1)).alias("tracks"),
+                                       F.count_if(F.col(LABEL) == 0).alias("bots"), F.count_if(F.col(LABEL) == 1).alias("humans"))
+    return rows.join(groups.filter("tracks > 1"), "steps").select(KEY, "first_id", "tracks", "bots", "humans")
+
+
+def replayed_tracks(spark, root):
+    """Tracks that repeat another track's movement, as bots do when they replay a recording."""
+    return replayed_groups(parsed_tracks(spark, root))
+
+
 def learning_curve(spark, root, sizes=(0.1, 0.325, 0.55, 0.775, 1.0), splits: int = 3):
     """Training and validation AUC of boosted trees at five training sizes, each over
     ``splits`` seeded holdout splits: mean and population std per size."""
@@ -252,6 +286,13 @@ SELECT CAST(g.label AS INTEGER) AS label, g.bin, g.lo_ + (g.bin - 1) * (g.hi_ -
 FROM g LEFT JOIN c ON c.label = g.label AND c.bin = g.bin
 """)
 
+REPLAYED_TRACKS_SQL = _sql_with("""
+, s AS (SELECT id, any_value(label) AS label, list((dx, dy) ORDER BY pos) AS steps FROM d GROUP BY id HAVING count(*) >= 10),
+g AS (SELECT steps, min(id) AS first_id, count(*) AS tracks, count(*) FILTER (WHERE label = 0) AS bots,
+             count(*) FILTER (WHERE label = 1) AS humans FROM s GROUP BY steps HAVING count(*) > 1)
+SELECT id, first_id, tracks, bots, humans FROM s JOIN g USING (steps)
+""")
+
 THRESHOLD_SEPARATION_SQL = _sql_with(_DISTINCT_SQL + """
 , s AS (SELECT avg(CASE WHEN prob > 0.9 THEN 1.0 ELSE 0.0 END) FILTER (WHERE label = 0) AS share_0,
                avg(CASE WHEN prob > 0.9 THEN 1.0 ELSE 0.0 END) FILTER (WHERE label = 1) AS share_1 FROM rs

@@ -1,11 +1,12 @@
 """Small rows built here show that the stack finds a signal and that none is found where none is."""
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.operators import models
+from kiln.operators import models, validation
 from kiln.plans import bots, listings
 
 
@@ -50,3 +51,28 @@ def test_price_baselines_keep_free_listings(spark):
     assert {r.train_id for r in listings.blend([(pred, 0.5), (pred, 0.5)]).collect()} == {1, 2, 3}
     one = listings.rmsle_of(pred.filter("price IS NOT NULL").select(F.col("price").alias("label"), "pred")).first()
     assert one.n == 2
+
+
+def test_curved_margin_tells_a_ring_from_its_middle(spark):
+    rnd = random.Random(8)
+    rows = []
+    for i in range(600):
+        angle, label = rnd.uniform(0, 6.2832), i % 2
+        far = rnd.uniform(0, 1) if label else rnd.uniform(1.6, 2.6)
+        rows.append((i, far * math.cos(angle), far * math.sin(angle), label))
+    data = models.assemble(spark.createDataFrame(rows, "id long, a double, b double, label int"), ["a", "b"], keep=["id", "label"])
+    got = bots.curved_margins(data).collect()
+    assert len(got) == 600 and {r.fold for r in got} == set(range(5)) and all(r.pred == (r.margin > 0) for r in got)
+    assert sum(r.pred == r.label for r in got) > 540
+    folds = validation.assign_folds(data, "id", "label", 5, 42)
+    straight, _ = models.oof_predict(data, "id", "label", folds, lambda: models.classifier("svc", "label", maxIter=20), k=5)
+    labels = {r[0]: r[3] for r in rows}
+    assert sum((r.pred > 0) == labels[r.id] for r in straight.collect()) < 450
+
+
+def test_replayed_tracks_by_hand(spark):
+    path = lambda x, y, pace: [(x + i * i, y - i, float(i * pace)) for i in range(12)]
+    rows = [(1, 0, path(0.0, 0.0, 1)), (2, None, path(30.0, 7.0, 5)), (3, 1, path(0.0, 0.0, 1)[::-1]), (4, 0, path(0.0, 0.0, 1)[:9]),
+            (5, 1, path(-4.0, 2.0, 2)), (6, 0, [])]
+    df = spark.createDataFrame(rows, "id long, label int, points array<struct<x:double,y:double,t:double>>")
+    assert sorted(map(tuple, bots.replayed_groups(df).collect())) == [(i, 1, 3, 1, 1) for i in (1, 2, 5)]
