@@ -50,7 +50,7 @@ def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of 150% of the corpus takes from each document."""
     return mixture(read_table(spark, folder, "documents")).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,14 +50,16 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def mixture(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
             seed: int = 29) -> DataFrame:
-    """How often the mix takes each document.
+    """How much of each document the mix takes.
 
     Takes ``doc_id``, ``text`` and ``source``; other columns are ignored.
     Returns ``doc_id``, ``text_key`` (a hash of the text that tells rows with
     equal ids apart), ``source``, ``size`` in words, ``source_size``,
-    ``target`` and ``copies``. Documents are taken whole, so a source misses its
-    target by half of one document at most. A null text has no words. A source
-    without words costs nothing and is taken once.
+    ``target``, ``taken`` (words, repeats counted), ``copies`` (how often it is taken
+    whole) and ``rest`` (words taken of one more copy). The document at the end of a
+    source's budget is taken in part, so every source gives its target exactly, rounded
+    to a word. A null text has no words. A source without words costs nothing and is
+    taken once.
     """
     n = slices(docs.sparkSession)
     rows = stored(docs.select(
@@ -67,18 +69,30 @@ def mixture(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "source_")
     summed = running_total(rows, hash_slice("shuffle_key", n), ["shuffle_key", "doc_id"], "size", "source").drop("total")
-    whole = F.floor(F.col("target") / F.col("source_size"))
-    rest = F.col("target") - whole * F.col("source_size")
-    copies = F.when(F.col("source_size") == 0, 1).otherwise(
-        whole + (F.col("before") + F.col("size") / 2 < rest).cast("int"))
+    whole = F.floor(F.try_divide("target", "source_size"))
+    # Words wanted of the last, unfinished round through the source.
+    rest = F.round(F.col("target") - whole * F.col("source_size")).cast("long")
+    empty = F.col("source_size") == 0
+    own = F.when(empty, 0).otherwise(F.greatest(F.lit(0), F.least("size", rest - F.col("before"))))
+    full = (F.col("size") > 0) & (own == F.col("size")) | (F.col("size") == 0) & (F.col("before") < rest)
     return (summed.join(targets, F.col("source").eqNullSafe(F.col("source_")))
-            .select("doc_id", "text_key", "source", "size", "source_size", "target", copies.cast("int").alias("copies")))
+            .withColumn("copies", F.when(empty, 1).otherwise(whole + full.cast("int")).cast("int"))
+            .withColumn("rest", F.when(full, 0).otherwise(own).cast("long"))
+            .select("doc_id", "text_key", "source", "size", "source_size", "target",
+                    (F.col("copies") * F.col("size") + F.col("rest")).alias("taken"), "copies", "rest"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, each as many times as it is taken, with the columns of ``docs``."""
-    plan = (mixture(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("id_"), F.col("text_key").alias("key_"))
-            .agg(F.max("copies").alias("copies_")))
+    """The documents of the mix, each as many times as it is taken, with the columns of ``docs``.
+
+    Of a document taken in part the first words stay, with single spaces between them.
+    """
+    plan = (mixture(docs, **options).where("copies > 0 OR rest > 0").groupBy(F.col("doc_id").alias("id_"), F.col("text_key").alias("key_"))
+            .agg(F.max(F.struct("copies", "rest")).alias("plan_")))
     same = F.col("doc_id").eqNullSafe(F.col("id_")) & (F.xxhash64("text") == F.col("key_"))
-    return (docs.join(plan, same).withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("copies_"))))
-            .select(*[docs[c] for c in docs.columns]))
+    copies, rest = F.col("plan_.copies"), F.col("plan_.rest").cast("int")
+    some = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), rest), " ")
+    turns = F.sequence(F.lit(1), copies + (rest > 0).cast("int"))
+    text = F.when(F.col("copy_") > copies, some).otherwise(F.col("text"))
+    taken = docs.join(plan, same).withColumn("copy_", F.explode(turns))
+    return taken.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])

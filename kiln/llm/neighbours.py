@@ -161,18 +161,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, degrees
                        confidence: float = 0.98) -> DataFrame:
     """The ``k`` vectors of largest cosine for each row where ``is_query`` holds.
 
-    Takes ``vec_id`` (long, unique) and ``embedding`` (array of numbers);
+    Takes ``vec_id`` (long) and ``embedding`` (array of numbers);
     ``is_query`` may use any column, the others are ignored.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine
     in double precision; ties go to the smaller id. Each true neighbour is found
     with a probability of at least about ``confidence``. A row is never its own
-    neighbour, nor is one with the same id. Vectors that are null or zero or hold
+    neighbour, nor is one with the same id. Repeated rows count once; an id at several
+    vectors is as near as the nearest pair of them. Vectors that are null or zero or hold
     null or non-finite parts, and rows without an id, take no part. Only vectors of
     equal length are compared.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("is_query")).where("vec_id is not null").where(usable("vector"))
+    # Rows equal in id and vector are one. An id at several vectors may fill as many places of a search.
+    rows = stored(rows.withColumn("same", F.xxhash64("vector")).groupBy("vec_id", "same").agg(
+        F.first("vector").alias("vector"), F.max("is_query").alias("is_query")).drop("same"), "distinct_vectors")
+    places = k * (rows.groupBy("vec_id").count().agg(F.max("count")).first()[0] or 1)
     limit = chi_square_quantile(confidence, degrees)
     sizes = {r.width: r["count"] for r in rows.groupBy(F.size("vector").alias("width")).count().collect()}
     total = sum(sizes.values())
@@ -219,10 +224,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, degrees
         asked = asked.select("cell", F.explode(F.sequence(F.lit(0), of_cell - 1)).alias("part"), F.lit(True).alias("is_query"),
                              "vec_id", "unit", "reach")
         return stored(indexed.unionByName(asked).repartition("cell", "part").sortWithinPartitions("cell", "part", "is_query")
-                      .mapInPandas(_search(k, degrees, limit), "query_id long, vec_id long, score double"), "neighbours")
+                      .mapInPandas(_search(places, degrees, limit), "query_id long, vec_id long, score double"), "neighbours")
 
     def best(found):
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
     near = search(queries.withColumn("reach", F.lit(float("inf"))))

@@ -156,11 +156,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, group_
 
 
 def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """The documents that are the first of their group, each id once, with the columns of ``docs``.
+    """The documents that are the first of their group, with the columns of ``docs``.
 
-    Documents without an id all stay.
+    Rows that repeat an id and its text count once. Where an id stands at different texts, none
+    of them is dropped for the others. Documents without an id all stay.
     """
     later = near_duplicates(docs, **options).where("doc_id != component_id").select("doc_id").distinct()
     alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (docs.join(later, "doc_id", "left_anti").select(*docs.columns).withColumn("alone_", alone)
-            .dropDuplicates(["doc_id", "alone_"]).drop("alone_"))
+    return (docs.join(later, "doc_id", "left_anti").select(*docs.columns).withColumns({"alone_": alone, "text_": F.xxhash64("text")})
+            .dropDuplicates(["doc_id", "text_", "alone_"]).drop("alone_", "text_"))

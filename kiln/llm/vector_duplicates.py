@@ -140,7 +140,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, block_rows: int =
     other columns are ignored. Returns ``vec_id``, ``n_links`` (vectors linked
     directly), ``component_id`` (the smallest id that links lead to, its own
     included) and ``kept`` (true for that one). Equal vectors are compared as
-    one and counted as many. Vectors that are null or zero or hold null or
+    one and counted as many; an id at several vectors has links of its own at each. Vectors that are null or zero or hold null or
     non-finite parts, and rows without a label or id, link with nothing.
     """
     numbers = F.col("embedding").cast("array<double>")
@@ -150,7 +150,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, block_rows: int =
     rows = rows.withColumn("label", F.xxhash64("label")).withColumn("hash_a", F.xxhash64("vector")).withColumn(
         "hash_b", F.xxhash64(F.lit(1), "vector"))
     distinct = stored(rows.where("ok").groupBy(*same).agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct_vectors")
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")).withColumn(
+        "id", F.monotonically_increasing_id()), "distinct_vectors")
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     signs, bands = band_plan(threshold, largest)
     coded = distinct.select("id", "label", "copies", "vector").mapInPandas(
@@ -169,9 +170,11 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, block_rows: int =
                    .sortWithinPartitions("key").mapInPandas(_links(threshold), "id long, links long, near long"), "vector_links")
     counted = links.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(links.selectExpr("id a", "near b")).withColumnRenamed("node", "id")
-    classes = (distinct.drop("vector").join(counted, "id", "left").join(components, "id", "left")
-               .select(*same, (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                       F.coalesce("component", "id").alias("component_id"), F.lit(True).alias("ok")))
+    classes = distinct.drop("vector").join(counted, "id", "left").join(components, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    classes = classes.join(smallest, "component").select(
+        *same, (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id", F.lit(True).alias("ok"))
     return rows.select("vec_id", "ok", *same).join(classes, ["ok", *same], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(

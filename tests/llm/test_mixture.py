@@ -37,15 +37,24 @@ def test_taken_words_meet_the_targets(spark):
     taken, target = defaultdict(int), {}
     for r in out:
         assert 0 <= r.copies <= 2
-        taken[r.source] += r.copies * r.size
+        assert r.taken == r.copies * r.size + r.rest <= 2 * r.size
+        taken[r.source] += r.taken
         target[r.source] = r.target
-    assert all(abs(taken[s] - target[s]) <= 9 for s in target)
+    assert all(abs(taken[s] - target[s]) <= 0.5 for s in target)
     again = sorted(map(tuple, mixture(docs.repartition(7)).collect()), key=repr)
     assert again == sorted(map(tuple, out), key=repr)
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert mixed.count() == sum(r.copies for r in out)
+    assert mixed.count() == sum(r.copies + (r.rest > 0) for r in out)
+    assert sum(len((r.text or '').split()) for r in mixed.collect()) == sum(taken.values())
 
 
 def test_empty_table(spark):
     assert mixture(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_one_long_document_per_source_meets_its_budget(spark):
+    docs = spark.createDataFrame([(i, " ".join(["word"] * 1000), s) for i, s in enumerate("abc")], "doc_id long, text string, source string")
+    taken = {r.source: r.taken for r in mixture(docs).collect()}
+    assert taken == {"a": 2000, "b": 833, "c": 1667}
+    assert sorted(len(r.text.split()) for r in mixed_documents(docs).where("source != 'a'").collect()) == [667, 833, 1000]

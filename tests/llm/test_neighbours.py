@@ -61,3 +61,9 @@ def test_each_length_is_searched(spark, monkeypatch):
 
 def test_chi_square_quantile():
     assert abs(chi_square_quantile(0.95, 8) - 15.5073) < 1e-3 and abs(chi_square_quantile(0.5, 2) - 1.3863) < 1e-3
+
+
+def test_repeated_rows_take_one_place(spark):
+    vectors = [(10, [1.0, 0.0])] * 4 + [(i, [1.0, i / 10]) for i in (1, 1, 1, 1, 1, 1, 2, 2, 3, 4, 5, 6)] + [(1, [0.0, 1.0])]
+    found = nearest_neighbours(spark.createDataFrame([(*v, "x") for v in vectors], SCHEMA), F.col("vec_id") % 10 == 0)
+    assert [(r["rank"], r.vec_id) for r in found.orderBy("rank").collect()] == [(i, i) for i in range(1, 6)]

@@ -88,3 +88,9 @@ def test_components_of_a_long_path(spark, n):
     edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (500, 501), (501, 502), (700, 700)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {**{i: 0 for i in range(1, n)}, 501: 500, 502: 500}
+
+
+def test_no_text_is_dropped_for_another_with_its_id(spark):
+    rows = [(5, "a b c d"), (5, "e f g h i"), (5, "e f g h i"), (7, "e f g h i"), (9, "none of these words")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(5, "a b c d"), (5, "e f g h i"), (9, "none of these words")]

@@ -46,3 +46,9 @@ def test_rare_misses_at_the_threshold():
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_an_id_at_two_vectors_keeps_their_links_apart(spark):
+    rows = [(1, [1.0, 0.0], 0, ""), (1, [0.0, 1.0], 0, ""), (2, [1.0, 0.01], 0, ""), (3, [0.01, 1.0], 0, ""), (4, [0.02, 1.0], 0, ""), (5, [1.0, 0.0], 0, "")]
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 2, 1), (5, 2, 1)]
