@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from kiln.llm.words import pieces
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
-#: Partly filled windows that a task keeps open at most, to bound its memory; beyond, they are closed as at its end.
+#: Partly filled windows that a task keeps open at most, to bound its memory; beyond, the fullest half is filled up.
 OPEN_WINDOWS = 4096
 
 
@@ -118,12 +118,12 @@ class Packer:
         self._count(level + n, 1)
         return None
 
-    def close(self) -> Iterator[list[tuple]]:
-        """Empty the packer: the emptiest windows are cut up to fill the fullest."""
+    def close(self, keep: int = 0) -> Iterator[list[tuple]]:
+        """Cut up the emptiest windows to fill the fullest, until ``keep`` windows are left open."""
         left = [(self.size - level, w) for level in sorted(self.windows, reverse=True) for w in self.windows[level]]
         self.__init__(self.size)
         first, last = 0, len(left) - 1
-        while first <= last:
+        while last - first >= keep:
             gap, window = left[first]
             while gap and first < last:
                 doc, start, ids, total = left[last][1].pop()
@@ -136,6 +136,10 @@ class Packer:
                     last -= 1
             yield window
             first += 1
+        for _, window in left[first:last + 1]:
+            level = sum(len(piece[2]) for piece in window) // 4
+            self.windows[level].append(window)
+            self._count(level, 1)
 
 
 def _pack(path: str, size: int, end_id: int):
@@ -167,7 +171,7 @@ def _pack(path: str, size: int, end_id: int):
                         if full := packer.add((name, start // 4, data[start:start + 4 * size], len(data) // 4)):
                             emit(full)
                 if packer.counts.sum() > OPEN_WINDOWS:
-                    for window in packer.close():
+                    for window in packer.close(OPEN_WINDOWS // 2):
                         emit(window)
                 if held > 1 << 20:
                     yield frame()

@@ -86,7 +86,8 @@ def _anchor_parts(block: int, n_buckets: int):
     def run(frames):
         from pyspark import TaskContext
 
-        serial = TaskContext.get().partitionId() << 24
+        task = TaskContext.get().partitionId()
+        serial = task << 24
         for keys, sizes, hashes in _hashed(_rows(frames, "doc_id", "row_key"), block, CHUNK_WORDS):
             firsts = np.cumsum(sizes) - sizes
             aligned = (np.arange(len(hashes)) - np.repeat(firsts, sizes)) % block == 0
@@ -97,7 +98,8 @@ def _anchor_parts(block: int, n_buckets: int):
             reference = np.logical_or.reduceat(aligned[order], starts) if len(starts) else aligned
             sent, places = hashes[order[starts]], order[starts].astype(np.uint32)
             ids, row_keys = (np.array(x, dtype=np.int64) for x in zip(*keys))
-            out = [(serial % n_buckets, serial, 2, _planes(firsts.astype(np.int64)), _planes(known.astype(np.uint32)),
+            # Tables of chunks are dealt out evenly, whatever the number of buckets.
+            out = [((task + serial - (task << 24)) % n_buckets, serial, 2, _planes(firsts.astype(np.int64)), _planes(known.astype(np.uint32)),
                     _planes(ids), _planes(row_keys))]
             cuts = np.searchsorted(_buckets(sent, n_buckets), np.arange(n_buckets + 1))
             for b in range(n_buckets):

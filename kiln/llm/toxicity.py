@@ -63,25 +63,37 @@ def _document_counts(frames):
     yield pd.DataFrame({"counts": [counts.tobytes()]})
 
 
-def _logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int, penalty: float,
-              steps: int) -> tuple[np.ndarray, float]:
-    """Regularised logistic regression on a sparse matrix, by Adam over all rows."""
-    weights, moment, spread = (np.zeros(width + 1) for _ in range(3))
+def _logistic(texts: list[np.ndarray], ratio: np.ndarray, labels: np.ndarray, penalty: float, steps: int) -> np.ndarray:
+    """Regularised logistic regression by Adam over all texts; returns a weight per feature, the last one without penalty.
+
+    A text is an array of its features, whose values are their ``ratio``. Texts
+    are gone through in parts, so that little is held beside them.
+    """
+    sizes = np.array([len(x) for x in texts])
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) >> 21)) + 1
+    parts = [(np.concatenate(own), n, np.cumsum(n) - n, y) for own, n, y in
+             ((texts[i:j], sizes[i:j], labels[i:j]) for i, j in zip([0, *cuts], [*cuts, len(texts)]))]
+    texts.clear()
+    weights, moment, spread = (np.zeros(len(ratio)) for _ in range(3))
     for step in range(1, steps + 1):
-        score = np.bincount(rows, values * weights[columns], len(labels)) + weights[-1]
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) / len(labels)
-        slope = np.append(np.bincount(columns, values * error[rows], width) + penalty * weights[:-1] / len(labels), error.sum())
+        scaled, slope = weights * ratio, np.zeros(len(ratio))
+        for columns, n, firsts, y in parts:
+            error = 1 / (1 + np.exp(-np.clip(np.add.reduceat(scaled[columns], firsts), -30, 30))) - y
+            slope += np.bincount(columns, np.repeat(error, n), len(ratio))
+        slope = (slope * ratio + penalty * np.append(weights[:-1], 0)) / len(labels)
         moment, spread = 0.9 * moment + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         weights -= 0.05 * moment / (1 - 0.9 ** step) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-9)
-    return weights[:-1], float(weights[-1])
+    return weights
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, features: int = 2_000, penalty: float = 1.0,
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, certainty: float = 3.0, penalty: float = 1.0,
         steps: int = 200) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the texts of ``docs``.
 
     At most about ``max_rows`` labelled texts are used, chosen by a hash of the
-    id. Labels that are null or lack a text are left out. Without examples of
+    id. Every n-gram bucket whose log-count ratio lies at least ``certainty``
+    standard errors from zero is a feature, however many these are.
+    Labels that are null or lack a text are left out. Without examples of
     both kinds the model gives every text the share of toxic labels.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").selectExpr("cast(doc_id as long) doc_id", "cast(toxic as int) label")
@@ -99,10 +111,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, features: in
         return ToxicityModel(np.zeros(1 << BITS, dtype=np.float32), float(np.log(share / (1 - share))))
     clean, toxic = counts + 1
     ratio = np.log(toxic / (sizes[1] + 2)) - np.log(clean / (sizes[0] + 2))
-    strength = np.abs(ratio) / np.sqrt(1 / toxic + 1 / clean)
-    kept = np.sort(np.argsort(-strength, kind="stable")[:features])
-    wanted = np.zeros(1 << BITS, dtype=bool)
-    wanted[kept] = True
+    wanted = np.abs(ratio) >= certainty * np.sqrt(1 / toxic + 1 / clean)
+    kept = np.flatnonzero(wanted)
 
     def sparse(frames):
         for frame in frames:
@@ -112,12 +122,13 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, features: in
                 yield pd.DataFrame({"label": marks, "buckets": [b.astype(np.int32).tobytes() for b in np.split(bucket, cuts)]})
 
     examples = chosen.mapInPandas(sparse, "label int, buckets binary").toPandas()
-    parts = [np.frombuffer(b, np.int32) for b in examples.buckets]
-    rows, columns = np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.searchsorted(kept, np.concatenate(parts))
-    learnt, bias = _logistic(rows, columns, ratio[kept][columns], examples.label.to_numpy(), len(kept), penalty, steps)
+    # The constant feature of every text comes last.
+    place = np.cumsum(wanted, dtype=np.int32) - 1
+    parts = [np.append(place[np.frombuffer(b, np.int32)], np.int32(len(kept))) for b in examples.pop("buckets")]
+    learnt = _logistic(parts, np.append(ratio[kept], 1), examples.label.to_numpy(), penalty, steps)
     weights = np.zeros(1 << BITS, dtype=np.float32)
-    weights[kept] = learnt * ratio[kept]
-    return ToxicityModel(weights, bias)
+    weights[kept] = learnt[:-1] * ratio[kept]
+    return ToxicityModel(weights, float(learnt[-1]))
 
 
 def scores(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:

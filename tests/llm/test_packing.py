@@ -79,3 +79,20 @@ def test_level_with_the_smallest_sum_of_squares():
         best = min(cost(h) for h in range(size - n + 1) if h == 0 or counts[h])
         packer.add((0, 0, b"\0" * 4 * n, n))
         assert int((packer.counts[1:size] ** 2).sum()) == best
+
+
+def test_closing_some_windows_keeps_the_emptiest_and_every_token():
+    rng, packer = random.Random(9), Packer(50)
+    added = closed = 0
+    for i in range(3000):
+        n = rng.randint(1, 50)
+        added += n
+        for window in filter(None, [packer.add((i, 0, b"\0" * 4 * n, n))]):
+            closed += sum(len(p[2]) // 4 for p in window)
+        if packer.counts.sum() > 8:
+            full = [sum(len(p[2]) // 4 for p in window) for window in packer.close(4)]
+            assert set(full) == {50} and packer.counts.sum() <= 4
+            closed += sum(full)
+            assert {level: len(w) for level, w in packer.windows.items() if w} == {i: c for i, c in enumerate(packer.counts) if c}
+    closed += sum(len(p[2]) // 4 for window in packer.close() for p in window)
+    assert closed == added and not packer.counts.sum()
