@@ -4,35 +4,60 @@ per-user pooling of those vectors over the last 50 events.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.operators import events
 from kiln.plans import travel
 
-USER = travel.USER
+USER, TYPE = travel.USER, events.TYPE
 
 
-def learn_type_vectors(sequences: DataFrame, size: int = 300, window: int = 2, seed: int = 42,
-                       partitions: int = 8) -> DataFrame:
-    """Skip-gram vectors per token from ``types`` sentences: ``(token, vector)``.
+def neighbour_counts(seq: DataFrame, window: int = 2, chunk: int = 4096) -> DataFrame:
+    """How often each type has each other type at most ``window`` events away: ``(token, context, n)``.
 
-    Training is split over ``partitions`` tasks whose models MLlib averages, so
-    no single task trains on the whole corpus. The number is part of the
-    model's definition and doesn't follow the size of the cluster.
+    Histories are cut into chunks, so no task holds all events of a user. The
+    first events of a chunk also end the one before, whose last events need them.
     """
-    w2v = Word2Vec(vectorSize=size, windowSize=window, minCount=1, seed=seed, inputCol="types",
-                   outputCol="_v", numPartitions=partitions, maxIter=1)
-    model = w2v.fit(sequences.select("types"))
-    return model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
+    own = F.floor((F.col("pos") - 1) / chunk)
+    early = (own > 0) & ((F.col("pos") - 1) % chunk < window)
+    rows = seq.select(USER, "pos", F.col(TYPE).cast("string").alias("token"), own.alias("own"),
+                      F.explode(F.when(early, F.array(own, own - 1)).otherwise(F.array(own))).alias("chunk"))
+    order = Window.partitionBy(USER, "chunk").orderBy("pos")
+    following = rows.select("token", "own", "chunk", F.array(*[F.lead("token", i + 1).over(order) for i in range(window)]).alias("next"))
+    pairs = following.where("own = chunk").select("token", F.explode("next").alias("context")).where(
+        "token is not null and context is not null").groupBy("token", "context").agg(F.count(F.lit(1)).alias("n"))
+    both = F.explode(F.array(F.struct("token", "context"), F.struct(F.col("context").alias("token"), F.col("token").alias("context"))))
+    return pairs.select(both.alias("pair"), "n").groupBy("pair.token", "pair.context").agg(F.sum("n").alias("n"))
+
+
+def learn_type_vectors(seq: DataFrame, size: int = 300, window: int = 2) -> DataFrame:
+    """A vector per event type of an ordered sequence: ``(token, vector)``.
+
+    A type is described by how much more often than by chance each other type
+    stands near it. Random signs, fixed by a hash, project these descriptions
+    onto ``size`` numbers and nearly keep their distances. The result doesn't depend on
+    partitions or cluster size. A type that never has a neighbour gets zeros.
+    """
+    counts = neighbour_counts(seq, window)
+    totals = counts.groupBy("token").agg(F.sum("n").alias("total"))
+    every = totals.agg(F.sum("total").alias("every"))
+    # The only row of all events' total.
+    lift = (counts.join(totals, "token").join(totals.select(F.col("token").alias("context"), F.col("total").alias("other")), "context")
+            .join(F.broadcast(every), F.lit(True))
+            .select("token", "context", F.log1p(F.col("n") * F.col("every") / F.col("total") / F.col("other")).alias("lift")))
+    sign = F.when(F.xxhash64("context", "at") % 2 == 0, 1.0).otherwise(-1.0)
+    parts = lift.withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(size - 1)))).groupBy("token", "at").agg(
+        (F.sum(sign * F.col("lift")) / size ** 0.5).alias("part"))
+    vectors = parts.groupBy("token").agg(F.array_sort(F.collect_list(F.struct("at", "part"))).alias("parts"))
+    present = seq.select(F.col(TYPE).cast("string").alias("token")).where("token is not null").distinct()
+    return present.join(vectors, "token", "left").select(
+        "token", F.coalesce(F.col("parts.part"), F.array_repeat(F.lit(0.0), size)).alias("vector"))
 
 
 def action_embeddings(spark, root, size: int = 300):
-    """A vector per event type learned from each user's ordered event-type sequence."""
-    seqs = events.event_sequence(travel.seq(spark, root)).select("types")
-    return learn_type_vectors(seqs, size=size)
+    """A vector per event type: types that occur in similar surroundings get similar vectors."""
+    return learn_type_vectors(travel.seq(spark, root), size=size)
 
 
 def pool_sequences(padded: DataFrame, vectors: DataFrame, key: str = USER) -> DataFrame:
@@ -56,5 +81,5 @@ def pool_sequences(padded: DataFrame, vectors: DataFrame, key: str = USER) -> Da
 def pooled_sequence_embeddings(spark, root, size: int = 300):
     """Per user, mean and max pooling of the learned event-type vectors over the last 50 events."""
     seq = travel.seq(spark, root)
-    vectors = learn_type_vectors(events.event_sequence(seq).select("types"), size=size)
+    vectors = learn_type_vectors(seq, size=size)
     return pool_sequences(events.padded_sequences(seq, 50), vectors)
