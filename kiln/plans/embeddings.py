@@ -4,11 +4,14 @@ per-user pooling of those vectors over the last 50 events.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.operators import events
 from kiln.plans import travel
+from kiln.sources import store
 
 USER, TYPE = travel.USER, events.TYPE
 
@@ -63,23 +66,36 @@ def action_embeddings(spark, root, size: int = 300):
 def pool_sequences(padded: DataFrame, vectors: DataFrame, key: str = USER) -> DataFrame:
     """Element-wise mean and max of the token vectors of each row's non-padding tokens.
 
-    The vector table has one row per token (a vocabulary-sized table); each
-    user contributes at most the padded length of vectors, so every group is
-    bounded.
+    ``padded`` has one row per key. Only the vector table, with one row per token, travels to the
+    tasks: a row's vectors are looked up and reduced on the spot, never shuffled. Rows
+    without a known token are left out.
     """
-    toks = padded.select(key, F.explode("seq").alias("t")).filter(F.col("t") != 0)
-    j = toks.join(F.broadcast(vectors), F.col("t").cast("string") == F.col("token")).select(key, "vector")
-    g = j.groupBy(key).agg(F.collect_list("vector").alias("vs"))
-    dim = F.size(F.element_at("vs", 1))
-    zeros = F.array_repeat(F.lit(0.0), dim)
-    total = F.aggregate("vs", zeros, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
-    first = F.element_at("vs", 1)
-    top = F.aggregate("vs", first, lambda acc, v: F.zip_with(acc, v, lambda a, b: F.greatest(a, b)))
-    return g.select(key, F.transform(total, lambda x: x / F.size("vs")).alias("mean_vec"), top.alias("max_vec"))
+    known = vectors.select("token", "vector").collect()
+    at = {r["token"]: i for i, r in enumerate(known)}
+    shared = padded.sparkSession.sparkContext.broadcast((at, np.array([r["vector"] for r in known], dtype=float)))
+
+    def pooled(frames):
+        places, table = shared.value
+        for frame in frames:
+            ids, means, tops = [], [], []
+            for own, seq in zip(frame["key"], frame["seq"]):
+                found = [places[t] for t in seq if t in places]
+                if found:
+                    rows = table[found]
+                    ids.append(own)
+                    means.append(rows.sum(axis=0) / len(rows))
+                    tops.append(rows.max(axis=0))
+            yield pd.DataFrame({"key": ids, "mean_vec": means, "max_vec": tops}, dtype=object)
+
+    tokens = F.transform(F.filter("seq", lambda t: t != 0), lambda t: t.cast("string"))
+    # As text, long keys survive beside missing ones.
+    rows = padded.select(F.col(key).cast("string").alias("key"), tokens.alias("seq")).where("seq is not null")
+    return rows.mapInPandas(pooled, "key string, mean_vec array<double>, max_vec array<double>").select(
+        F.col("key").cast(padded.schema[key].dataType).alias(key), "mean_vec", "max_vec")
 
 
 def pooled_sequence_embeddings(spark, root, size: int = 300):
     """Per user, mean and max pooling of the learned event-type vectors over the last 50 events."""
-    seq = travel.seq(spark, root)
+    seq = store.stored(travel.seq(spark, root).select(USER, TYPE, "pos", "n"), "event_sequence")
     vectors = learn_type_vectors(seq, size=size)
     return pool_sequences(events.padded_sequences(seq, 50), vectors)

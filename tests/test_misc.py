@@ -42,6 +42,14 @@ def test_pooling_with_fixed_vectors(spark):
     assert r["mean_vec"] == pytest.approx([1 / 3, 4 / 3]) and r["max_vec"] == [1.0, 2.0]
 
 
+def test_pooling_moves_no_vectors_between_tasks(spark):
+    vecs = spark.createDataFrame([("1", [1.0, -1.0]), ("2", [0.0, 2.0])], "token string, vector array<double>")
+    pad = spark.createDataFrame([(2 ** 60 + 1, [0, 1, 2]), (None, [0, 0, 2]), (3, [0, 0, 0])], "userid long, seq array<int>")
+    pooled = pool_sequences(pad, vecs)
+    assert {r.userid: (r.mean_vec, r.max_vec) for r in pooled.collect()} == {2 ** 60 + 1: ([0.5, 0.5], [1.0, 2.0]), None: ([0.0, 2.0], [0.0, 2.0])}
+    assert "Exchange" not in pooled._jdf.queryExecution().executedPlan().toString()
+
+
 def test_materialize_builds_once(spark):
     path = tempfile.mkdtemp(prefix="store-", dir="/tmp") + "/t"
     calls = []
