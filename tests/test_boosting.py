@@ -5,10 +5,11 @@ import random
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from kiln.operators import models, validation
+from kiln.operators import boosting, models, validation
 from kiln.operators.boosting import grow_folds, mean_importance
 from kiln.plans import credit_models
 from kiln.session import fresh_path
+from kiln.sources import store
 
 
 def test_folds_stop_and_keep_their_best_round(spark):
@@ -37,12 +38,16 @@ def test_folds_stop_and_keep_their_best_round(spark):
     assert importance["x"] > 0.5 and "same" not in importance and abs(sum(importance.values()) - 1) < 1e-9
 
 
-def test_one_class_keeps_the_last_round(spark):
+def test_one_class_keeps_the_last_round(spark, monkeypatch):
+    copies = []
+    monkeypatch.setattr(boosting, "stored", lambda df, name: copies.append(name) or store.stored(df, name))
     df = spark.createDataFrame([(i, float(i), 1) for i in range(20)], "k long, x double, y int")
     path = fresh_path(spark, "boosting")
     grow_folds(models.assemble(df, ["x"], keep=["k", "y"]), "k", "y", validation.assign_folds(df, "k", "y", 2, 1), 2, path, patience=2, most=5)
     rows = spark.read.parquet(f"{path}/rounds").collect()
     assert all(r.valid_auc is None for r in rows) and all(r.kept == (r.round == max(q.round for q in rows if q.fold == r.fold)) for r in rows)
+    # The rows are stored once, not after every round.
+    assert len(rows) > 2 and len(copies) == 1
 
 
 def test_more_than_ten_thousand_credit_types_fit_a_vector(spark):
