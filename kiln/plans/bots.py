@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,22 +154,30 @@ def replayed_tracks(spark, root):
     return replayed_groups(parsed_tracks(spark, root))
 
 
+def marked_splits(data: DataFrame, splits: int) -> DataFrame:
+    """``data`` with its ``part_<s>`` and its ``place_<s>`` from 0 to 1 in each seeded holdout split ``s``.
+
+    Model fits read their rows many times. Marked once for all splits and stored, the rows need no join
+    or shuffle when they are read again.
+    """
+    marks = [c for s in range(splits) for c in (validation.holdout_part(KEY, 0.2, 100 + s).alias(f"part_{s}"),
+                                                (validation.key_hash(KEY, 200 + s)[1] / F.lit(2.0 ** 32)).alias(f"place_{s}"))]
+    return store.stored(data.join(data.select(KEY, *marks), KEY).hint("rebalance"), "marked_splits")
+
+
 def learning_curve(spark, root, sizes=(0.1, 0.325, 0.55, 0.775, 1.0), splits: int = 3):
     """Training and validation AUC of boosted trees at five training sizes, each over
     ``splits`` seeded holdout splits: mean and population std per size."""
     feats = stored_track_features(spark, root)
     cols = models.numeric_columns(feats, exclude=(KEY, LABEL))
-    data = models.assemble(feats.filter(F.col(LABEL).isNotNull()), cols, keep=[KEY, LABEL]).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    data = models.assemble(feats.filter(F.col(LABEL).isNotNull()), cols, keep=[KEY, LABEL])
+    data = marked_splits(data, splits)
     rows = []
     for s in range(splits):
-        part = validation.holdout_split(data.select(KEY), KEY, 0.2, 100 + s)
-        d = data.join(part, KEY)
-        _, u = validation.key_hash(KEY, 200 + s)
-        train_all = d.filter(F.col("part") == "train").withColumn("_u", u / F.lit(2.0 ** 32))
-        valid = d.filter(F.col("part") == "valid")
+        train_all = data.filter(F.col(f"part_{s}") == "train")
+        valid = data.filter(F.col(f"part_{s}") == "valid")
         for size in sizes:
-            train = train_all.filter(F.col("_u") < size)
+            train = train_all.filter(F.col(f"place_{s}") < size)
             m = models.classifier("gbt", LABEL, maxIter=20).fit(train)
             tr = metrics.roc_auc(models.score_column(m.transform(train)), LABEL, "score").first()["auc"]
             va = metrics.roc_auc(models.score_column(m.transform(valid)), LABEL, "score").first()["auc"]

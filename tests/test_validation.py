@@ -3,6 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from kiln.operators import validation
+from kiln.plans.bots import marked_splits
 
 
 def test_holdout_share_and_determinism(spark):
@@ -23,3 +24,14 @@ def test_folds_are_stratified_and_stable(spark):
     for label in (0, 1):
         sizes = Counter(f1[k] for k, y in rows if y == label)
         assert max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_marked_splits_are_read_again_without_a_shuffle(spark):
+    df = spark.createDataFrame([(i, float(i)) for i in range(200)], "id long, x double")
+    marked = marked_splits(df, 2)
+    for s in (0, 1):
+        valid = marked.filter(F.col(f"part_{s}") == "valid")
+        assert "Exchange" not in valid._jdf.queryExecution().executedPlan().toString()
+        wanted = validation.holdout_split(df, "id", 0.2, 100 + s).filter("part = 'valid'")
+        assert {r.id for r in valid.collect()} == {r.id for r in wanted.collect()}
+    assert marked.count() == 200 and marked.filter("place_0 BETWEEN 0 AND 1 AND place_1 BETWEEN 0 AND 1").count() == 200
