@@ -3,7 +3,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from kiln.operators import validation
+from kiln.operators.models import assemble
 from kiln.plans.bots import marked_splits
+from kiln.sources.store import stored
 
 
 def test_holdout_share_and_determinism(spark):
@@ -26,6 +28,16 @@ def test_folds_are_stratified_and_stable(spark):
         assert max(sizes.values()) - min(sizes.values()) <= 1
 
 
+def test_rows_with_vectors_are_never_sent_to_every_executor(spark):
+    rows = stored(assemble(spark.range(500).select("id", *[(F.col("id") + i).alias(f"x{i}") for i in range(50)]), [f"x{i}" for i in range(50)], ["id"]), "rows")
+    folds = spark.range(400).select("id", (F.col("id") % 3).cast("int").alias("fold"), F.lit("a wide remark " * 50).alias("remark"))
+    joined = validation.with_folds(rows, "id", folds.hint("merge"))
+    assert {r.id: r.fold for r in joined.collect()} == {i: i % 3 if i < 400 else None for i in range(500)}
+    # Even if asked to, Spark can't broadcast the rows.
+    joined = validation.with_folds(rows.hint("broadcast"), "id", folds)
+    assert "BuildLeft" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_marked_splits_are_read_again_without_a_shuffle(spark):
     df = spark.createDataFrame([(i, float(i)) for i in range(200)], "id long, x double")
     marked = marked_splits(df, 2)
