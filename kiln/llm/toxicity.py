@@ -20,6 +20,8 @@ from kiln.llm.words import mix, pieces
 ORDERS = (3, 4, 5)
 BITS = 20
 _FIT_TASKS = 8
+#: Ranges of buckets that are counted apart.
+_RANGES = 16
 
 
 @dataclass
@@ -52,7 +54,7 @@ def _present(texts: list[str | None], wanted: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _document_counts(frames):
-    """How many toxic and other texts of a task hold each bucket."""
+    """How many toxic and other texts of a task hold each bucket, by range of buckets."""
     counts, every = np.zeros((2, 1 << BITS), dtype=np.int32), np.ones(1 << BITS, dtype=bool)
     for frame in frames:
         for labels, texts in pieces(zip(frame.label, frame.text)):
@@ -60,7 +62,23 @@ def _document_counts(frames):
             toxic = np.array(labels)[owner] == 1
             for row, keep in enumerate((~toxic, toxic)):
                 counts[row] += np.bincount(bucket[keep], minlength=1 << BITS).astype(np.int32)
-    yield pd.DataFrame({"counts": [counts.tobytes()]})
+    if counts.any():
+        yield pd.DataFrame({"part": range(_RANGES), "counts": [part.tobytes() for part in np.split(counts, _RANGES, axis=1)]})
+
+
+def telling_buckets(labelled: DataFrame, clean_texts: int, toxic_texts: int, certainty: float) -> DataFrame:
+    """The n-gram buckets whose log-count ratio lies at least ``certainty`` standard errors from zero: ``bucket``, ``ratio``.
+
+    Counts are added up on the executors, range by range; only these buckets are left for the driver.
+    """
+
+    def compared(key, rows):
+        clean, toxic = 1 + sum(np.frombuffer(c, np.int32).reshape(2, -1).astype(np.int64) for c in rows.counts)
+        ratio = np.log(toxic / (toxic_texts + 2)) - np.log(clean / (clean_texts + 2))
+        kept = np.flatnonzero(np.abs(ratio) >= certainty * np.sqrt(1 / toxic + 1 / clean))
+        return pd.DataFrame({"bucket": kept + key[0] * len(ratio), "ratio": ratio[kept]})
+
+    return labelled.mapInPandas(_document_counts, "part int, counts binary").groupBy("part").applyInPandas(compared, "bucket long, ratio double")
 
 
 def _logistic(texts: list[np.ndarray], ratio: np.ndarray, labels: np.ndarray, penalty: float, steps: int) -> np.ndarray:
@@ -102,17 +120,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, certainty: f
     # The chosen labels are bounded by max_rows, so the texts need no shuffle.
     chosen = stored(docs.select("doc_id", "text").join(F.broadcast(labels.where(few)), "doc_id").select("text", "label")
                     .repartition(_FIT_TASKS), "toxicity_sample")
-    counts = np.zeros((2, 1 << BITS), dtype=np.int64)
-    for row in chosen.mapInPandas(_document_counts, "counts binary").collect():
-        counts += np.frombuffer(row.counts, np.int32).reshape(2, -1)
     sizes = {r.label: r["count"] for r in chosen.groupBy("label").count().collect()}
     if len(sizes) < 2:
         share = np.clip(sizes.get(1, 0) / max(1, sum(sizes.values())), 1e-6, 1 - 1e-6)
         return ToxicityModel(np.zeros(1 << BITS, dtype=np.float32), float(np.log(share / (1 - share))))
-    clean, toxic = counts + 1
-    ratio = np.log(toxic / (sizes[1] + 2)) - np.log(clean / (sizes[0] + 2))
-    wanted = np.abs(ratio) >= certainty * np.sqrt(1 / toxic + 1 / clean)
-    kept = np.flatnonzero(wanted)
+    telling = telling_buckets(chosen, sizes[0], sizes[1], certainty).toPandas().sort_values("bucket")
+    kept, ratio = telling.bucket.to_numpy(), telling.ratio.to_numpy()
+    wanted = np.zeros(1 << BITS, dtype=bool)
+    wanted[kept] = True
 
     def sparse(frames):
         for frame in frames:
@@ -125,9 +140,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, certainty: f
     # The constant feature of every text comes last.
     place = np.cumsum(wanted, dtype=np.int32) - 1
     parts = [np.append(place[np.frombuffer(b, np.int32)], np.int32(len(kept))) for b in examples.pop("buckets")]
-    learnt = _logistic(parts, np.append(ratio[kept], 1), examples.label.to_numpy(), penalty, steps)
+    learnt = _logistic(parts, np.append(ratio, 1), examples.label.to_numpy(), penalty, steps)
     weights = np.zeros(1 << BITS, dtype=np.float32)
-    weights[kept] = learnt[:-1] * ratio[kept]
+    weights[kept] = learnt[:-1] * ratio
     return ToxicityModel(weights, float(learnt[-1]))
 
 

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from kiln.llm.toxicity import fit, score_documents, scores, without_toxic
+from kiln.llm.toxicity import BITS, fit, score_documents, scores, telling_buckets, without_toxic
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -37,6 +37,13 @@ def test_held_out_accuracy(spark):
     assert np.allclose(scores(model, texts), [scores(model, [t])[0] for t in texts])
 
 
+def test_only_telling_buckets_reach_the_driver(spark):
+    docs, labels, _ = corpus(spark, 100)
+    known = docs.join(labels, "doc_id").selectExpr("text", "toxic label")
+    one, many = (sorted(map(tuple, telling_buckets(known.repartition(n), 80, 20, 3.0).collect())) for n in (1, 9))
+    assert one == many and 10 < len(one) < 1000 and all(0 <= bucket < 1 << BITS for bucket, _ in one)
+
+
 def test_one_kind_of_label_and_empty_tables(spark):
     docs, labels, _ = corpus(spark, 20)
     clean = fit(docs, labels.where("toxic = 0"))
