@@ -14,13 +14,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.operators.sequence import ordered
 from kiln.sources.store import stored
 from kiln.llm.words import pieces
 
@@ -112,12 +112,14 @@ def _untrained(rng: np.random.Generator) -> SecretModel:
                         rng.normal(0, 0.2, _FILTERS + 1)])
 
 
-def _learn(codes: np.ndarray, labels: np.ndarray, epochs: int, rng: np.random.Generator) -> SecretModel:
-    """Fit the layers; few examples are gone through more often, for at least 200 steps."""
-    model, batches = _untrained(rng), max(1, len(labels) // 64)
+def _learn(codes: np.ndarray, labels: np.ndarray, epochs: int, rng: np.random.Generator, start: SecretModel | None = None,
+           least: int = 200) -> SecretModel:
+    """Fit the layers, from those of ``start`` if given; few examples are gone through more often, for at least ``least`` steps."""
+    model = SecretModel([layer.copy() for layer in start.layers]) if start else _untrained(rng)
+    batches = max(1, len(labels) // 64)
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     moments, step = [(np.zeros_like(x), np.zeros_like(x)) for x in model.layers], 0
-    for _ in range(max(epochs, -(-200 // batches))):
+    for _ in range(max(epochs, -(-least // batches))):
         for batch in np.array_split(rng.permutation(len(labels)), batches):
             columns, peak, pooled, raw = model._forward(codes[batch])
             embed, filters, out = model.layers
@@ -160,14 +162,23 @@ def train(codes: np.ndarray, labels: np.ndarray, recall: float = 0.95, epochs: i
         learnt = ~held if least > 1 else held  # A class with a single example can't be held back.
         raw[held] = _learn(codes[learnt], labels[learnt], epochs, rng).outputs(codes[held])
     model = _learn(codes, labels, epochs, rng)
-    for _ in range(300):  # Calibration: a logistic regression on the network's output.
+    return _calibrate(model, raw, labels, np.ones(len(labels)), recall, unlabelled)
+
+
+def _calibrate(model: SecretModel, raw: np.ndarray, labels: np.ndarray, counts: np.ndarray, recall: float, unlabelled: bool) -> SecretModel:
+    """Set scale and threshold by held-out outputs, each of which stands for ``counts`` examples."""
+    mean = lambda values, of=slice(None): float(np.average(values[of], weights=counts[of]))
+    secret = labels == 1
+    for _ in range(300):  # A logistic regression on the network's output.
         error = model.calibrated(raw) - labels
-        model.scale -= 0.5 * float((error * raw).mean()) / (1 + float((raw ** 2).mean()))
-        model.shift -= 0.5 * float(error.mean())
+        model.scale -= 0.5 * mean(error * raw) / (1 + mean(raw ** 2))
+        model.shift -= 0.5 * mean(error)
     if unlabelled:
-        model.labelled = float(model.calibrated(raw[labels == 1]).mean())
-    secrets = np.sort(model.calibrated(raw[labels == 1]))
-    model.threshold = min(0.5, float(secrets[int((1 - recall) * len(secrets))]))
+        model.labelled = mean(model.calibrated(raw), secret)
+    order = np.argsort(raw[secret] * np.sign(model.scale), kind="stable")
+    upto = np.cumsum(counts[secret][order])
+    lowest = raw[secret][order][np.searchsorted(upto, int((1 - recall) * upto[-1]), side="right")]
+    model.threshold = min(0.5, float(model.calibrated(lowest)))
     return model
 
 
@@ -182,58 +193,97 @@ def _text_examples(text: str):
         yield from ((0, codes.tobytes()) for codes in views(text, start, end))
 
 
-def _examples(most: int):
-    """Map task: the distinct examples of each class, or the ``most`` of smallest hash if there are more."""
+def _examples(frames):
+    """Map task: the examples of each batch of texts, once each."""
+    for frame in frames:
+        rows = {example for text in frame.text for example in _text_examples(text)}
+        yield pd.DataFrame(list(rows), columns=["label", "codes"])
+
+
+def _distinct_examples(docs: DataFrame) -> DataFrame:
+    return docs.where("text is not null").select("text").mapInPandas(_examples, "label int, codes binary").distinct()
 
-    def run(frames):
-        kept = [{}, {}]
-        for frame in frames:
-            for text in frame.text:
-                for label, codes in _text_examples(text):
-                    kept[label][int.from_bytes(blake2b(codes, digest_size=7).digest())] = codes
-                    if len(kept[label]) > 2 * most:
-                        kept[label] = dict(sorted(kept[label].items())[:most])
-        for label, own in enumerate(kept):
-            rows = sorted(own.items())[:most]
-            yield pd.DataFrame({"label": np.full(len(rows), label, np.int32), "place": np.array([p for p, _ in rows], np.int64),
-                                "codes": [c for _, c in rows]})
 
-    return run
+def _arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(rows.codes), np.uint8).reshape(-1, WIDTH), rows.label.to_numpy()
 
 
-def _sample(docs: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` distinct examples of each class from all documents, the same however they are partitioned.
+def _dealt(found: DataFrame, parts: int, size: int, folds: int) -> DataFrame:
+    """Deal all examples to ``parts`` that a task can learn from, the same however they are partitioned.
 
-    Examples are taken in order of their hash, in steps of a twelfth, so that
-    counts per step tell where to stop and no task sorts them all.
+    A part gets about ``size`` examples of each class or all there are, so those of a
+    rare class belong to several parts; ``copy`` is 0 in the first of them.
     """
-    found = stored(docs.where("text is not null").select("text").mapInPandas(
-        _examples(most + 1), "label int, place long, codes binary"), "secret_examples")
-    step = F.floor(8 * F.log2(F.col("place") + 1.0))
-    counts = found.select("label", "place").distinct().groupBy("label", step.alias("step")).count().collect()
-    ends = [0, 0]
-    for label in (0, 1):
-        total = 0
-        for row in sorted((r for r in counts if r.label == label), key=lambda r: r.step):
-            total += row["count"]
-            if total > most:
-                break
-            ends[label] = row.step + 1
-    return found.where(step < F.when(F.col("label") == 1, ends[1]).otherwise(ends[0])).select("label", "codes").distinct()
+    ranked = ordered(found.withColumn("_place", F.xxhash64("codes")), ["label"], ["_place", "codes"], "_place", pos="_rank", n="_total")
+    first = F.floor((F.col("_rank") - 1) * parts / F.col("_total"))
+    copies = F.greatest(F.lit(1), F.least(F.lit(parts), F.floor(F.lit(parts * size) / F.col("_total"))))
+    return ranked.select("label", "codes", ((F.col("_rank") - 1) % folds).cast("int").alias("fold"), first.alias("_first"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)).alias("copy")).select(
+        ((F.col("_first") + F.col("copy")) % parts).cast("int").alias("part"), "copy", "fold", "label", "codes")
+
 
+def _train_in_parts(dealt: DataFrame, folds: int, recall: float = 0.95, epochs: int = 12, seed: int = 1, rounds: int = 4) -> SecretModel:
+    """As :func:`train` without labels, for more examples than one task should hold.
 
-def fit(docs: DataFrame, findings: DataFrame | None = None, max_examples: int = 5_000, **options) -> SecretModel:
+    In every round, each part goes on with the same networks; the means of their weights
+    begin the next round. The last network learns from all examples, each other one from all folds but its own,
+    unless there is only one, since a class with a single example can't be held back.
+    """
+    rng = np.random.Generator(np.random.PCG64(seed))
+    networks = [_untrained(rng) for _ in range(folds + 1)]
+    for turn in range(rounds):
+
+        def learn(key, rows):
+            rows = rows.sort_values(["label", "codes"])
+            codes, labels = _arrays(rows)
+            learnt = []
+            for n, network in enumerate(networks):
+                own, order = (rows.fold.to_numpy() != n) | (folds == 1), np.random.Generator(np.random.PCG64([seed, turn, int(key[0]), n]))
+                learnt.append(_learn(codes[own], labels[own], -(-epochs // rounds), order, network, -(-200 // rounds)))
+            return pd.DataFrame({"network": range(len(learnt)), "weights": [np.concatenate([x.ravel() for x in m.layers]) for m in learnt]})
+
+        means = dealt.groupBy("part").applyInPandas(learn, "network int, weights array<double>").select(
+            "network", F.posexplode("weights")).groupBy("network", "pos").agg(F.avg("col").alias("mean")).toPandas()
+        cuts = np.cumsum([layer.size for layer in networks[0].layers])[:-1]
+        networks = [SecretModel([x.reshape(layer.shape) for x, layer in zip(np.split(own["mean"].to_numpy(), cuts), networks[0].layers)])
+                    for _, own in means.sort_values(["network", "pos"]).groupby("network")]
+
+    def held_out(frames):
+        for rows in frames:
+            codes, labels = _arrays(rows)
+            raw = np.zeros(len(rows))
+            for fold in rows.fold.unique():
+                own = (rows.fold == fold).to_numpy()
+                raw[own] = networks[fold].outputs(codes[own])
+            yield pd.DataFrame({"label": labels, "raw": raw.round(2)})
+
+    # Equal outputs are counted, so their number doesn't grow with the examples.
+    held = dealt.where("copy = 0").select("fold", "label", "codes").mapInPandas(held_out, "label int, raw double").groupBy("label", "raw").count().toPandas()
+    held = held.sort_values(["label", "raw"])
+    return _calibrate(networks[-1], held.raw.to_numpy(), held.label.to_numpy(), held["count"].to_numpy(), recall, True)
+
+
+def fit(docs: DataFrame, findings: DataFrame | None = None, part_size: int = 5_000, **options) -> SecretModel:
     """Train on labelled findings (``text``, ``start``, ``end``, ``label`` 0 or 1) or, without
-    them, on up to ``max_examples`` of each class from what the patterns find in all documents."""
+    them, on all that the patterns find in the documents and all other candidates.
+
+    With more than ``part_size`` distinct examples of a class, several tasks learn together.
+    """
     if findings is None:
-        rows = _sample(docs, max_examples)
+        rows = stored(_distinct_examples(docs), "secret_examples")
+        totals = [r["count"] for r in rows.groupBy("label").count().collect()]
+        parts = -(-max(totals, default=0) // part_size)
+        if len(totals) < 2:  # One class alone teaches nothing.
+            rows = rows.limit(0)
+        elif parts > 1:
+            folds = min(FOLDS, *totals)
+            return _train_in_parts(stored(_dealt(rows, parts, part_size, folds), "secret_parts"), folds, **options)
     else:
         rows = findings.select("text", "start", "end", "label").mapInPandas(lambda frames: (pd.DataFrame(
             [(codes.tobytes(), label) for t, s, e, label in f.itertuples(index=False) for codes in views(t, s, e)],
             columns=["codes", "label"]) for f in frames), "codes binary, label int")
-    rows = rows.toPandas().sort_values(["label", "codes"])
-    codes = np.frombuffer(b"".join(rows.codes), np.uint8).reshape(-1, WIDTH)
-    return train(codes, rows.label.to_numpy(), unlabelled=findings is None, **options)
+    codes, labels = _arrays(rows.toPandas().sort_values(["label", "codes"]))
+    return train(codes, labels, unlabelled=findings is None, **options)
 
 
 def _scanner(docs: DataFrame, model: SecretModel) -> Callable:

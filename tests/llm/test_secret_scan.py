@@ -3,7 +3,8 @@
 import random
 import re
 
-from kiln.llm.secret_scan import _sample, find_secrets, fit, other_candidates, redact, views
+from kiln.llm.secret_scan import (_dealt, _distinct_examples, _text_examples, find_secrets, fit, other_candidates,
+                                  redact, views)
 
 SCHEMA = "doc_id long, text string, findings string"
 
@@ -76,10 +77,26 @@ def test_few_examples_among_many_documents(spark):
 
 
 def test_sample_is_bounded_and_ignores_partitions(spark):
+    """No example is left out: the parts that a task learns from are bounded, not their number."""
     docs = spark.createDataFrame(texts(), SCHEMA)
-    one, many = (sorted(map(tuple, _sample(docs.repartition(n), 100).collect())) for n in (1, 7))
-    assert one == many
-    assert all(50 < sum(label == own for own, _ in one) <= 100 for label in (0, 1))
+    every = sorted({example for _, text, _ in texts() for example in _text_examples(text)})
+    totals = [sum(label == own for own, _ in every) for label in (0, 1)]
+    parts = -(-max(totals) // 100)
+    one, many = (sorted(map(tuple, _dealt(_distinct_examples(docs.repartition(n)), parts, 100, 3).collect())) for n in (1, 7))
+    assert one == many and parts > 1
+    assert sorted((label, bytes(codes)) for _, copy, _, label, codes in one if copy == 0) == every
+    assert len({(label, bytes(codes), fold) for _, _, fold, label, codes in one}) == len(every)
+    for label, total in enumerate(totals):
+        sizes = [sum(r[0] == part and r[3] == label for r in one) for part in range(parts)]
+        assert all(min(50, total) <= size <= 101 for size in sizes)
+
+
+def test_parts_learn_together(spark):
+    hidden = "the entry phrase is 4f9a01c27bd83e5510 they said"
+    model = fit(spark.createDataFrame(texts(unclear=False), SCHEMA), part_size=2_000)
+    rows = spark.createDataFrame([(1, hidden, None), (2, "mail to host12.example-mail.com or reference/2024/annual-report", None)], SCHEMA)
+    found = {r.doc_id: [f.kind for f in r.findings] for r in find_secrets(rows, model).collect()}
+    assert found == {1: ["learnt"], 2: []}
 
 
 def test_short_and_long_candidates_are_seen_whole():
