@@ -55,6 +55,8 @@ def test_more_than_ten_thousand_credit_types_fit_a_vector(spark):
     data, names = models.named_vectors(df, "id")
     assert len(names) == 10_001 and data.count() == 10_001
     assert names[data.filter("id = 77").first().features.indices[0]] == "share=type 77"
+    # Every row makes its own vector: no row and no entry is moved.
+    assert "Exchange" not in data._jdf.queryExecution().executedPlan().toString()
 
 
 def test_score_bands_by_hand(spark):
