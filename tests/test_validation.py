@@ -47,3 +47,11 @@ def test_marked_splits_are_read_again_without_a_shuffle(spark):
         wanted = validation.holdout_split(df, "id", 0.2, 100 + s).filter("part = 'valid'")
         assert {r.id for r in valid.collect()} == {r.id for r in wanted.collect()}
     assert marked.count() == 200 and marked.filter("place_0 BETWEEN 0 AND 1 AND place_1 BETWEEN 0 AND 1").count() == 200
+
+
+def test_folds_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "id long, y int")
+    marked = validation.with_folds(rows, "id", spark.createDataFrame([(1, 0), (2, 1)], "id long, fold int"))
+    assert sorted(map(tuple, marked.collect())) == [(1, 0, 0), (2, 1, 1), (3, 1, None)]
+    # A table this small would be broadcast if Spark were free to choose.
+    assert "Broadcast" not in marked._jdf.queryExecution().executedPlan().toString()
